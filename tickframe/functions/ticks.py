@@ -18,7 +18,7 @@ _DAY_FIRST_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 # Time of day HH:mm:ss with an optional fraction of one to three digits.
 _TIME_OF_DAY = r"^\s*([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,3}))?\s*$"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c) -> Column:
@@ -83,7 +83,7 @@ def event_time(trading_date, trading_time) -> Column:
 
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, read as UTC wall-clock."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
 
 
 def time_bucket_start(ts, width_seconds: int = 300) -> Column:
