@@ -96,7 +96,12 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
 
 def parse_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> DataFrame:
     """Usable ticks of a topic: topic, partition, offset, id, sectype, last, timestamp."""
-    rows = classify_tick_messages(log, topic).where(F.col("reason").isNull())
+    return usable_ticks(classify_tick_messages(log, topic))
+
+
+def usable_ticks(classified: DataFrame) -> DataFrame:
+    """Typed ticks from the rows of ``classify_tick_messages`` that have no reason."""
+    rows = classified.where(F.col("reason").isNull())
     return rows.select(
         *POSITION,
         "id",
@@ -108,5 +113,9 @@ def parse_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> Data
 
 def quarantine_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> DataFrame:
     """Messages that are not usable ticks: position, raw payload text and reason."""
-    rows = classify_tick_messages(log, topic).where(F.col("reason").isNotNull())
-    return rows.select(*POSITION, "payload", "reason")
+    return rejected_messages(classify_tick_messages(log, topic))
+
+
+def rejected_messages(classified: DataFrame) -> DataFrame:
+    """Position, raw payload text and reason of the rows of ``classify_tick_messages`` with a reason."""
+    return classified.where(F.col("reason").isNotNull()).select(*POSITION, "payload", "reason")

@@ -12,3 +12,21 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table of a data folder."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def stream_table(spark: SparkSession, location: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table (a folder, or one ``.parquet`` file) as a stream of its files.
+
+    Spark's streaming file source lists folders, so a single file is read through
+    its folder with a file-name filter.
+    """
+    import posixpath
+
+    reader = spark.readStream.schema(schema)
+    folder = location
+    if location.endswith(".parquet"):
+        folder = posixpath.dirname(location)
+        reader = reader.option("pathGlobFilter", posixpath.basename(location))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
