@@ -49,3 +49,21 @@ SELECT id, sectype, "last",
     PARTITION BY id, sectype ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING)),
     lambda e, p: p * (2::DOUBLE / 39) + e * (1 - 2::DOUBLE / 39)) AS ema, "timestamp"
 FROM bars"""
+
+TICK_TOPIC_DECODED_SQL = """
+SELECT decode("key") AS "key", decode("value") AS "value", topic, "partition", "offset", "timestamp"
+FROM trade_messages WHERE topic = 'tick-feed'"""
+
+TICK_TOPIC_RAW_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType
+FROM trade_messages WHERE topic = 'tick-feed'"""
+
+TICK_TOPIC_KEY_VALUE_SQL = """
+SELECT decode("key") AS "key", decode("value") AS "value" FROM trade_messages WHERE topic = 'tick-feed'"""
+
+STREAM_LAST_PRICE_BARS_SQL = _message_ticks() + """
+, bucketed AS (
+  SELECT *, CAST(floor(epoch_us("timestamp") / 300000000.0) AS BIGINT) * 300 AS bucket_start FROM timed
+)
+SELECT id, sectype, "last", "timestamp", bucket_start FROM bucketed
+QUALIFY row_number() OVER (PARTITION BY id, sectype, bucket_start ORDER BY "timestamp" DESC, "last" DESC) = 1"""

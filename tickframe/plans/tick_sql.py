@@ -155,3 +155,15 @@ WHERE NOT EXISTS (
   SELECT 1 FROM fresh f
   WHERE f.id IS NOT DISTINCT FROM d.id AND f.sectype IS NOT DISTINCT FROM d.sectype
     AND f."timestamp" IS NOT DISTINCT FROM d."timestamp")"""
+
+TICKS_AS_GIVEN_SQL = """
+SELECT * FROM ticks"""
+
+TICKS_CSV_ROUND_TRIP_SQL = """
+SELECT nullif(id, '') AS id, nullif(sectype, '') AS sectype, nullif("date", '') AS "date",
+       nullif("time", '') AS "time", nullif(ask, '') AS ask, nullif(ask_volume, '') AS ask_volume,
+       nullif(bid, '') AS bid, nullif(bid_volume, '') AS bid_volume, nullif("last", '') AS "last",
+       nullif(last_volume, '') AS last_volume, nullif(trading_time, '') AS trading_time,
+       nullif(trading_date, '') AS trading_date, nullif(currency, '') AS currency,
+       nullif(related_indices, '') AS related_indices
+FROM ticks"""
