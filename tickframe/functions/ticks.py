@@ -16,7 +16,7 @@ _NAN = r"^\s*NaN\s*$"
 # Day-first calendar date: two-digit day, two-digit month, four-digit year.
 _DAY_FIRST_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 # Time of day HH:mm:ss with an optional fraction of one to three digits.
-_TIME_OF_DAY = r"^\s*([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,3}))?\s*$"
+_TIME_OF_DAY = r"^\s*((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,3})?)\s*$"
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -25,6 +25,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def finite_price(text) -> Column:
+    """Raw price text as float32 when it is a plain decimal number, else null.
+
+    One regular-expression pass: the number is cut out of any surrounding white
+    space and parsed to the nearest float32 (beyond range: +/- infinity).
+    """
+    return F.regexp_extract(_col(text), _DECIMAL, 1).try_cast("float")
+
+
 def cast_price(text) -> Column:
     """Raw price text as float32.
 
@@ -32,34 +41,35 @@ def cast_price(text) -> Column:
     text ``NaN`` becomes NaN, anything else (empty, letters, null) becomes null.
     """
     t = _col(text)
-    number = F.regexp_extract(t, _DECIMAL, 1)
-    return (
-        F.when(t.rlike(_DECIMAL), number.try_cast("float"))
-        .when(t.rlike(_NAN), F.lit(float("nan")).cast("float"))
-        .otherwise(F.lit(None).cast("float"))
+    return F.coalesce(
+        finite_price(t), F.when(t.rlike(_NAN), F.lit(float("nan")).cast("float"))
     )
 
 
 def is_finite(x) -> Column:
-    """True for a number that is neither null, NaN nor infinite."""
-    c = _col(x)
-    return (
-        c.isNotNull()
-        & ~F.isnan(c)
-        & (c != F.lit(float("inf")))
-        & (c != F.lit(float("-inf")))
-    )
+    """True for a number that is neither null, NaN nor infinite (NaN sorts above infinity)."""
+    return F.coalesce(F.abs(_col(x)) < F.lit(float("inf")), F.lit(False))
 
 
 def parse_trading_date(text) -> Column:
-    """Day-first ``dd-MM-yyyy`` text as a date; null unless it names a real day."""
+    """Day-first ``dd-MM-yyyy`` text as a date; null unless it names a real day.
+
+    The strict shape is checked first; the reordered ISO text then goes through
+    Spark's own date cast, which rejects impossible days such as 31-02.
+    """
     t = _col(text)
-    return F.when(t.rlike(_DAY_FIRST_DATE), F.try_to_date(t, "dd-MM-yyyy"))
+    iso = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2))
+    return F.when(t.rlike(_DAY_FIRST_DATE), iso.try_cast("date"))
+
+
+def time_of_day(text) -> Column:
+    """The ``HH:mm:ss[.f{1,3}]`` core of a time-of-day text, or '' when it is not valid."""
+    return F.regexp_extract(_col(text), _TIME_OF_DAY, 1)
 
 
 def valid_time_of_day(text) -> Column:
     """True when the trimmed text is ``HH:mm:ss`` with an optional 1-3 digit fraction."""
-    return F.coalesce(_col(text).rlike(_TIME_OF_DAY), F.lit(False))
+    return F.coalesce(time_of_day(text) != F.lit(""), F.lit(False))
 
 
 def event_time(trading_date, trading_time) -> Column:
@@ -68,17 +78,9 @@ def event_time(trading_date, trading_time) -> Column:
     Null when the time is not a valid time of day; a blank time never means
     midnight, and a missing date never means today.
     """
-    d = _col(trading_date)
-    t = _col(trading_time)
-    hh = F.regexp_extract(t, _TIME_OF_DAY, 1).try_cast("int")
-    mm = F.regexp_extract(t, _TIME_OF_DAY, 2).try_cast("int")
-    ss = F.regexp_extract(t, _TIME_OF_DAY, 3)
-    frac = F.rpad(F.regexp_extract(t, _TIME_OF_DAY, 4), 3, "0")
-    secs = F.concat(ss, F.lit("."), frac).try_cast("decimal(5,3)")
-    ts = F.try_make_timestamp_ntz(
-        years=F.year(d), months=F.month(d), days=F.dayofmonth(d), hours=hh, mins=mm, secs=secs
-    )
-    return F.when(valid_time_of_day(t) & d.isNotNull(), ts)
+    core = time_of_day(trading_time)
+    stamp = F.concat(_col(trading_date).cast("string"), F.lit(" "), core)
+    return F.when(core != F.lit(""), stamp.try_cast("timestamp_ntz"))
 
 
 def epoch_micros(ts) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.columns import normalize_name
 from tickframe.functions.ticks import (
     cast_price,
+    finite_price,
     event_time,
     is_finite,
     parse_trading_date,
@@ -73,7 +74,7 @@ def rejection_reason(
     """
     return (
         F.when(last.isNull() | trading_time.isNull() | trading_date.isNull(), F.lit(INCOMPLETE))
-        .when(~is_finite(cast_price(last)), F.lit(BAD_PRICE))
+        .when(~is_finite(finite_price(last)), F.lit(BAD_PRICE))
         .when(parse_trading_date(trading_date).isNull(), F.lit(BAD_DATE))
         .when(~valid_time_of_day(trading_time), F.lit(BAD_TIME))
     )
@@ -87,7 +88,7 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
     """
     typed = (
         drop_incomplete_ticks(project_ticks(normalize_columns(raw)))
-        .withColumn("last", cast_price("last"))
+        .withColumn("last", finite_price("last"))
         .withColumn("trading_date", parse_trading_date("trading_date"))
     )
     return typed.filter(is_finite("last") & F.col("trading_date").isNotNull())

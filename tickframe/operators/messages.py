@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.encoding import bytes_to_text
-from tickframe.functions.ticks import cast_price, event_time, is_finite, parse_trading_date, valid_time_of_day
+from tickframe.functions.ticks import event_time, finite_price, is_finite, parse_trading_date, valid_time_of_day
 from tickframe.operators.cleaning import BAD_DATE, BAD_PRICE, BAD_TIME, INCOMPLETE, TICK_COLUMNS
 
 POSITION = ("topic", "partition", "offset")
@@ -73,13 +73,13 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     msgs = log if topic is None else log.where(F.col("topic") == topic)
     text = bytes_to_text("value")
     parsed = msgs.select(*POSITION, text.alias("payload"), F.try_parse_json(text).alias("v"))
-    kind = F.schema_of_variant("v")
+    is_object = F.col("payload").rlike(r"^\s*\{")
     fields = parsed.select(
         *POSITION,
         "payload",
         F.when(F.col("payload").isNull(), F.lit(EMPTY))
         .when(F.col("v").isNull(), F.lit(MALFORMED))
-        .when(~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
+        .when(~is_object, F.lit(NOT_OBJECT))
         .alias("format_error"),
         *[_field(F.col("v"), f).alias(f) for f in TICK_COLUMNS],
     )
@@ -87,7 +87,7 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     reason = F.coalesce(
         F.col("format_error"),
         F.when(last.isNull() | F.col("trading_time").isNull() | F.col("trading_date").isNull(), F.lit(INCOMPLETE))
-        .when(~is_finite(cast_price(last)), F.lit(BAD_PRICE))
+        .when(~is_finite(finite_price(last)), F.lit(BAD_PRICE))
         .when(parse_trading_date("trading_date").isNull(), F.lit(BAD_DATE))
         .when(~valid_time_of_day("trading_time"), F.lit(BAD_TIME)),
     )
@@ -106,7 +106,7 @@ def usable_ticks(classified: DataFrame) -> DataFrame:
         *POSITION,
         "id",
         "sectype",
-        cast_price("last").alias("last"),
+        finite_price("last").alias("last"),
         event_time(parse_trading_date("trading_date"), F.col("trading_time")).alias("timestamp"),
     )
 
