@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -26,7 +26,7 @@ def alpha(span: int) -> float:
     return 2.0 / (span + 1)
 
 
-def _ema_walker(key_cols, price_col, seed_col, names, alphas):
+def _ema_walker(key_cols, price_col, seed_col, names, alphas, previous):
     """Build the per-partition function; a closure so workers need not import this package."""
 
     def walk(batches):
@@ -44,6 +44,8 @@ def _ema_walker(key_cols, price_col, seed_col, names, alphas):
             if n == 0:
                 for name in names:
                     pdf[name] = pd.Series([], dtype="float64")
+                    if previous:
+                        pdf[f"prev_{name}"] = pd.Series([], dtype="float64")
                 yield pdf
                 continue
             key_lists = [
@@ -53,9 +55,11 @@ def _ema_walker(key_cols, price_col, seed_col, names, alphas):
             prices = pdf[price_col].astype("float64").tolist()
             seeds = pdf[seed_col].astype("float64").tolist() if seed_col else None
             outs = [[0.0] * n for _ in range(width)]
+            prevs = [[None] * n for _ in range(width)] if previous else None
             for i in range(n):
                 k = keys[i]
-                if not have_key or k != carry_key:
+                first = not have_key or k != carry_key
+                if first:
                     have_key = True
                     carry_key = k
                     s0 = 0.0
@@ -64,11 +68,15 @@ def _ema_walker(key_cols, price_col, seed_col, names, alphas):
                     state = [s0] * width
                 p = prices[i]
                 for j in range(width):
+                    if previous and not first:
+                        prevs[j][i] = state[j]
                     e = p * alphas[j] + state[j] * betas[j]
                     state[j] = e
                     outs[j][i] = e
             for j, name in enumerate(names):
                 pdf[name] = outs[j]
+                if previous:
+                    pdf[f"prev_{name}"] = pd.Series(prevs[j], dtype="float64")
             yield pdf
 
     return walk
@@ -82,20 +90,29 @@ def ema(
     price: str = "last",
     seed: str | None = None,
     names: Sequence[str] | None = None,
+    previous: bool = False,
 ) -> DataFrame:
     """Add one EMA column per span, computed per series in ``order``.
 
     ``seed`` optionally names a double column holding the state to start a series
     from (read on the series' first row; null means 0). Prices must be finite and
     non-null. Column names default to ``ema`` for one span and ``ema_<span>`` for
-    several. Null keys form their own series; no reset between days, no gap fill.
+    several. With ``previous``, each EMA column also gets ``prev_<name>``: its value
+    at the series' previous row (null on the first), so comparisons with the prior
+    bar need no second shuffle. Null keys form their own series; no reset between
+    days, no gap fill.
     """
     spans = list(spans)
     if names is None:
         names = ["ema"] if len(spans) == 1 else [f"ema_{s}" for s in spans]
     names = list(names)
-    schema = StructType(list(df.schema.fields) + [StructField(n, DoubleType(), True) for n in names])
-    walk = _ema_walker(list(keys), price, seed, names, [alpha(s) for s in spans])
+    added = []
+    for n in names:
+        added.append(StructField(n, DoubleType(), True))
+        if previous:
+            added.append(StructField(f"prev_{n}", DoubleType(), True))
+    schema = StructType(list(df.schema.fields) + added)
+    walk = _ema_walker(list(keys), price, seed, names, [alpha(s) for s in spans], previous)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(walk, schema)
 
@@ -107,23 +124,27 @@ def bar_ema(bars: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     )
 
 
-def multi_span_ema(bars: DataFrame, spans: Sequence[int] = (38, 100)) -> DataFrame:
-    """Several EMAs side by side over the same bars: id, sectype, last, timestamp, ema_<span>..."""
-    out = ema(bars.select("id", "sectype", "last", "timestamp"), spans=spans)
-    return out.select("id", "sectype", "last", "timestamp", *[f"ema_{s}" for s in spans])
+def multi_span_ema(bars: DataFrame, spans: Sequence[int] = (38, 100), previous: bool = False) -> DataFrame:
+    """Several EMAs side by side over the same bars: id, sectype, last, timestamp, ema_<span>...
 
+    With ``previous``, also ``prev_ema_<span>``: the value at the series' previous bar.
+    """
+    out = ema(bars.select("id", "sectype", "last", "timestamp"), spans=spans, previous=previous)
+    cols = [f"ema_{s}" for s in spans]
+    if previous:
+        cols += [f"prev_ema_{s}" for s in spans]
+    return out.select("id", "sectype", "last", "timestamp", *cols)
 
-def crossover_signals(
-    emas: DataFrame, fast: str = "ema_38", slow: str = "ema_100", keys: Sequence[str] = SERIES_KEYS
-) -> DataFrame:
+
+def crossover_signals(emas: DataFrame, fast: str = "ema_38", slow: str = "ema_100", keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Bars where the fast EMA crosses the slow one, compared with the series' previous bar.
 
     'buy' when fast > slow now and fast <= slow before; 'sell' when fast < slow now
-    and fast >= slow before. A series' first bar never signals.
+    and fast >= slow before. A series' first bar never signals. Expects the
+    ``prev_`` columns of ``multi_span_ema(..., previous=True)``; a plain projection
+    and filter, with no shuffle of its own.
     """
-    w = Window.partitionBy(*keys).orderBy("timestamp")
-    prev_fast = F.lag(fast).over(w)
-    prev_slow = F.lag(slow).over(w)
+    prev_fast, prev_slow = F.col(f"prev_{fast}"), F.col(f"prev_{slow}")
     signal = (
         F.when((F.col(fast) > F.col(slow)) & (prev_fast <= prev_slow), F.lit("buy"))
         .when((F.col(fast) < F.col(slow)) & (prev_fast >= prev_slow), F.lit("sell"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.ticks import cast_price, parse_trading_date
@@ -99,7 +99,8 @@ def ema_multi_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ema_crossover_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return crossover_signals(ema_multi_span(spark, folder))
+    bars = last_price_bars_job(spark, folder)
+    return crossover_signals(multi_span_ema(bars, spans=(38, 100), previous=True))
 
 
 def latest_ema_per_series(spark: SparkSession, folder: str) -> DataFrame:
