@@ -162,3 +162,19 @@ def test_pipeline_plan_has_two_exchanges_and_one_python_stage(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 2
     assert "rangepartitioning" not in plan
     assert plan.count("MapInPandas") == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_chunked_ema_equals_sequential_walk(spark, data_root, scale):
+    raw = spark.read.parquet(f"{data_root}/{scale}/ticks.parquet")
+    bars = cleaning.timed_ticks(raw)
+    from tickframe.operators.bars import last_price_bars
+
+    b = last_price_bars(bars).withColumn("seed", F.when(F.col("sectype") == "I", F.lit(3.5)))
+    whole = {(r.id, r.sectype, r.timestamp): (r.ema_38, r.ema_100) for r in ema(b, spans=(38, 100), seed="seed").collect()}
+    split = ema(b, spans=(38, 100), seed="seed", chunk=F.date_trunc("hour", "timestamp"))
+    got = {(r.id, r.sectype, r.timestamp): (r.ema_38, r.ema_100) for r in split.collect()}
+    assert got.keys() == whole.keys()
+    for k, (e38, e100) in whole.items():
+        assert got[k][0] == pytest.approx(e38, rel=1e-12, abs=1e-12)
+        assert got[k][1] == pytest.approx(e100, rel=1e-12, abs=1e-12)

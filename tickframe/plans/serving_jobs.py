@@ -64,9 +64,14 @@ def explode_stored_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_series_ema(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute the 38-span EMA over each stored series (time, then _id order): _id, ema."""
+    """Recompute the 38-span EMA over each stored series (time, then _id order): _id, ema.
+
+    Stored rows are not bounded per series the way bars are (reruns append
+    copies), so the series are split by day and joined by their carried state.
+    """
     docs = documents(spark, folder).where(is_finite("last")).drop("ema")
-    return ema(docs, spans=(38,), order=("timestamp", "_id")).select("_id", "ema")
+    by_day = F.to_date("timestamp")
+    return ema(docs, spans=(38,), order=("timestamp", "_id"), chunk=by_day).select("_id", "ema")
 
 
 def dedupe_ema_store(spark: SparkSession, folder: str) -> DataFrame:
