@@ -54,6 +54,8 @@ CASES = {
     "ema_from_messages": (message_jobs.ema_from_messages, message_sql.EMA_FROM_MESSAGES_SQL),
     "validate_records": (record_jobs.validate_records, record_sql.VALIDATE_RECORDS_SQL),
     "lookup_records": (record_jobs.lookup_records, record_sql.LOOKUP_RECORDS_SQL),
+    "ema_store_drift": (serving_jobs.ema_store_drift, serving_sql.EMA_STORE_DRIFT_SQL),
+    "bar_coverage_report": (tick_jobs.bar_coverage_report, tick_sql.BAR_COVERAGE_SQL),
 }
 
 

@@ -39,3 +39,26 @@ def last_per_bucket(
 def last_price_bars(timed: DataFrame, width_seconds: int = 300) -> DataFrame:
     """Five-minute (by default) last-price bars: id, sectype, last, timestamp, bucket_start."""
     return last_per_bucket(timed, width_seconds)
+
+
+def bar_coverage(bars: DataFrame, width_seconds: int = 300) -> DataFrame:
+    """Per series and day: how many buckets have a bar, and the longest run without one.
+
+    Output: id, sectype, day, bars, first_bar, last_bar, longest_gap_buckets (the
+    most consecutive empty buckets between two bars of the day). The previous bar
+    comes from a window per series and day, so no task holds more than one day of
+    one series.
+    """
+    from pyspark.sql import Window
+
+    day = F.to_date("timestamp")
+    w = Window.partitionBy("id", "sectype", "day").orderBy("bucket_start")
+    gaps = bars.withColumn("day", day).withColumn(
+        "gap", (F.col("bucket_start") - F.lag("bucket_start").over(w)) / F.lit(width_seconds) - F.lit(1)
+    )
+    return gaps.groupBy("id", "sectype", "day").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.min("timestamp").alias("first_bar"),
+        F.max("timestamp").alias("last_bar"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_gap_buckets"),
+    )

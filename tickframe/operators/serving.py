@@ -119,3 +119,24 @@ def upsert_bars(
         "_id", "id", "sectype", F.col("last").cast("double"), F.col("ema").cast("double"), "timestamp"
     )
     return kept.unionByName(fresh_docs)
+
+
+def ema_drift(docs: DataFrame, recomputed: DataFrame, rel: float = 1e-9) -> DataFrame:
+    """Per stored series: how far stored EMA values are from ones recomputed from the
+    stored prices.
+
+    ``recomputed`` holds (_id, ema). Output: id, sectype, documents, checked (rows
+    with a recomputed value), drifted (|stored - recomputed| above ``rel`` of the
+    larger magnitude, at least 1e-12), max_abs_drift. A partial-plus-final aggregate
+    keyed by series.
+    """
+    joined = docs.join(recomputed.withColumnRenamed("ema", "recomputed"), "_id", "left")
+    diff = F.abs(F.col("ema") - F.col("recomputed"))
+    scale = F.greatest(F.abs("ema"), F.abs("recomputed"), F.lit(1e-3))
+    drifted = F.when(diff > scale * F.lit(rel), 1).otherwise(0)
+    return joined.groupBy("id", "sectype").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count("recomputed").alias("checked"),
+        F.sum(F.when(F.col("recomputed").isNotNull(), drifted).otherwise(0)).cast("bigint").alias("drifted"),
+        F.max(diff).alias("max_abs_drift"),
+    )

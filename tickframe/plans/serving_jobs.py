@@ -79,3 +79,9 @@ def dedupe_ema_store(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = serving.dedupe_documents(documents(spark, folder))
     path = write_snapshot(cleaned, run_folder(spark, "dedupe_ema_store"), "ema_documents")
     return scan_documents(spark, path)
+
+
+def ema_store_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored series, how many stored EMA values disagree with a recomputation
+    from the stored prices, and by how much at most."""
+    return serving.ema_drift(documents(spark, folder), stored_series_ema(spark, folder))

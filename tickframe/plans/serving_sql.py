@@ -49,3 +49,15 @@ FROM ema_documents WHERE "last" IS NOT NULL AND isfinite("last")"""
 DEDUPE_EMA_STORE_SQL = """
 SELECT min(_id) AS _id, id, sectype, "last", ema, "timestamp"
 FROM ema_documents GROUP BY id, sectype, "last", ema, "timestamp\""""
+
+EMA_STORE_DRIFT_SQL = """
+WITH recomputed AS (""" + STORED_SERIES_EMA_SQL + """
+), joined AS (
+  SELECT d.id, d.sectype, d.ema, r.ema AS recomputed FROM ema_documents d LEFT JOIN recomputed r USING (_id)
+)
+SELECT id, sectype, count(*) AS documents, count(recomputed) AS checked,
+  CAST(sum(CASE WHEN recomputed IS NOT NULL
+                 AND abs(ema - recomputed) > greatest(abs(ema), abs(recomputed), 1e-3) * 1e-9
+            THEN 1 ELSE 0 END) AS BIGINT) AS drifted,
+  max(abs(ema - recomputed)) AS max_abs_drift
+FROM joined GROUP BY id, sectype"""

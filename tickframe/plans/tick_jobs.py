@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.ticks import cast_price, parse_trading_date
 from tickframe.operators import cleaning, series
-from tickframe.operators.bars import last_per_bucket, last_price_bars
+from tickframe.operators.bars import bar_coverage, last_per_bucket, last_price_bars
 from tickframe.operators.smoothing import bar_ema, crossover_signals, latest_per_series, multi_span_ema
 from tickframe.sources.tables import read_table
 
@@ -105,3 +105,8 @@ def ema_crossover_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_ema_per_series(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_series(tick_ema(spark, folder))
+
+
+def bar_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and trading day: bars, first and last bar time, longest empty stretch."""
+    return bar_coverage(last_price_bars_job(spark, folder), BUCKET_SECONDS)

@@ -167,3 +167,14 @@ SELECT nullif(id, '') AS id, nullif(sectype, '') AS sectype, nullif("date", '')
        nullif(trading_date, '') AS trading_date, nullif(currency, '') AS currency,
        nullif(related_indices, '') AS related_indices
 FROM ticks"""
+
+BAR_COVERAGE_SQL = _TICK_STEPS + _bars(300) + """
+, gaps AS (
+  SELECT *, CAST("timestamp" AS DATE) AS day,
+    (bucket_start - lag(bucket_start) OVER (
+       PARTITION BY id, sectype, CAST("timestamp" AS DATE) ORDER BY bucket_start)) / 300 - 1 AS gap
+  FROM bars
+)
+SELECT id, sectype, day, count(*) AS bars, min("timestamp") AS first_bar, max("timestamp") AS last_bar,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_buckets
+FROM gaps GROUP BY id, sectype, day"""
