@@ -92,3 +92,21 @@ def test_record_changes_stream_restarts_without_loss(spark, data_root, scratch):
     want = replay_changes(books, changes)
     assert _rows(records.current_snapshot(spark, state, initial)) == _rows(want.snapshot)
     assert _rows(records.all_outcomes(spark, state)) == _rows(want.outcomes)
+
+
+def test_ema_stream_state_survives_restart(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    log_path = message_log_path(folder)
+    bars, flushed = f"{scratch}/bars", f"{scratch}/flushed"
+    run_to_end(bar_stream.start_bars(spark, log_path, TOPIC, bars, f"{scratch}/bc", lateness="2 hours"))
+    spark.createDataFrame([], bar_stream.BAR_SCHEMA).write.parquet(flushed)
+    ema_sink, ema_ckpt = f"{scratch}/ema", f"{scratch}/ec"
+    run_to_end(bar_stream.start_ema(spark, [bars, flushed], ema_sink, ema_ckpt))
+    first = spark.read.parquet(ema_sink).count()
+    bar_stream.flush_open_bars(spark, f"{scratch}/bc", flushed)
+    run_to_end(bar_stream.start_ema(spark, [bars, flushed], ema_sink, ema_ckpt))
+    got = sorted((canon(tuple(r)) for r in spark.read.parquet(ema_sink).collect()), key=repr)
+    want = sorted((canon(tuple(r)) for r in message_jobs.ema_from_log(read_log(spark, log_path)).collect()), key=repr)
+    assert 0 < first < len(got)
+    assert len(got) == len(want)
+    assert all(close(g, w) for g, w in zip(got, want))
