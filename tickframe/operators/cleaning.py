@@ -64,6 +64,17 @@ def with_trading_date(df: DataFrame, source: str = "trading_date", target: str =
     return df.withColumn(target, parse_trading_date(source))
 
 
+def with_parsed(df: DataFrame, keep: list[str], **parsed: Column) -> DataFrame:
+    """Keep ``keep`` and add the ``parsed`` columns, each evaluated once per row.
+
+    The parsed values are produced by a one-row generator (``inline`` of a
+    one-element array of structs). Later filters on them cannot be pushed beneath
+    a generator, so a text is parsed once rather than once per check.
+    """
+    one = F.struct(*[c.alias(name) for name, c in parsed.items()])
+    return df.select(*keep, F.inline(F.array(one)))
+
+
 def rejection_reason(
     last: Column, trading_time: Column, trading_date: Column
 ) -> Column:
@@ -86,12 +97,14 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
     Drops rows with a missing price, time or date, a price that is not a finite
     float32 number, or a date that is not a real dd-MM-yyyy day. Repeats are kept.
     """
-    typed = (
-        drop_incomplete_ticks(project_ticks(normalize_columns(raw)))
-        .withColumn("last", finite_price("last"))
-        .withColumn("trading_date", parse_trading_date("trading_date"))
+    rows = drop_incomplete_ticks(project_ticks(normalize_columns(raw)))
+    typed = with_parsed(
+        rows,
+        ["id", "sectype", "trading_time"],
+        last=finite_price("last"),
+        trading_date=parse_trading_date("trading_date"),
     )
-    return typed.filter(is_finite("last") & F.col("trading_date").isNotNull())
+    return typed.filter(is_finite("last") & F.col("trading_date").isNotNull()).select(*TICK_COLUMNS)
 
 
 def with_event_time(clean: DataFrame) -> DataFrame:
@@ -109,15 +122,26 @@ def with_time_bucket(timed: DataFrame, width_seconds: int = 300) -> DataFrame:
 
 
 def timed_ticks(raw: DataFrame) -> DataFrame:
-    """Raw feed rows to usable ticks: id, sectype, last, timestamp."""
-    return with_event_time(clean_ticks(raw))
+    """Raw feed rows to usable ticks: id, sectype, last, timestamp.
+
+    Each text is parsed once; the checks then read the parsed values.
+    """
+    rows = drop_incomplete_ticks(project_ticks(normalize_columns(raw)))
+    day = parse_trading_date("trading_date")
+    typed = with_parsed(
+        rows,
+        ["id", "sectype"],
+        last=finite_price("last"),
+        timestamp=event_time(day, F.col("trading_time")),
+    )
+    return typed.filter(is_finite("last") & F.col("timestamp").isNotNull())
 
 
 def quarantine_ticks(raw: DataFrame) -> DataFrame:
     """Every raw row the EMA job cannot use, with its five raw texts and first failing reason."""
     rows = project_ticks(normalize_columns(raw))
     reason = rejection_reason(F.col("last"), F.col("trading_time"), F.col("trading_date"))
-    return rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return with_parsed(rows, list(TICK_COLUMNS), reason=reason).filter(F.col("reason").isNotNull())
 
 
 def tick_quality_report(raw: DataFrame) -> DataFrame:

@@ -59,29 +59,39 @@ def topic_partition_offsets(log: DataFrame) -> DataFrame:
     )
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
+_PAYLOAD_SCHEMA = ", ".join(f"{c} string" for c in TICK_COLUMNS) + ", _corrupt string"
+# One JSON object: starts with '{' and ends with '}', white space around allowed.
+_OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 
 
 def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> DataFrame:
     """Parse every message of ``topic`` as a tick, keeping position, fields and a reason.
 
-    ``reason`` is null for a usable tick, else the first failing check: empty
-    payload, malformed JSON, not a JSON object, then the tick rules (incomplete,
-    bad_price, bad_date, bad_time). The message key is not used.
+    The payload is parsed once with ``from_json``; the tick fields are read as text
+    (a JSON number keeps its text, an absent field or JSON null is null, extra
+    fields are ignored). ``reason`` is null for a usable tick, else the first
+    failing check: empty payload, malformed JSON, not a JSON object, then the tick
+    rules (incomplete, bad_price, bad_date, bad_time). The message key is not used.
     """
     msgs = log if topic is None else log.where(F.col("topic") == topic)
     text = bytes_to_text("value")
-    parsed = msgs.select(*POSITION, text.alias("payload"), F.try_parse_json(text).alias("v"))
-    is_object = F.col("payload").rlike(r"^\s*\{")
+    # The parse runs inside a generator (one struct per message, lifted to columns):
+    # filters on its output cannot be pushed beneath it, so each payload is parsed
+    # exactly once however many checks read the fields.
+    parsed = msgs.select(
+        *POSITION,
+        text.alias("payload"),
+        F.inline(F.array(F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))),
+    )
+    payload = F.col("payload")
     fields = parsed.select(
         *POSITION,
         "payload",
-        F.when(F.col("payload").isNull(), F.lit(EMPTY))
-        .when(F.col("v").isNull(), F.lit(MALFORMED))
-        .when(~is_object, F.lit(NOT_OBJECT))
+        F.when(payload.isNull(), F.lit(EMPTY))
+        .when(F.col("_corrupt").isNotNull() & payload.rlike(r"^\s*\{"), F.lit(MALFORMED))
+        .when(F.col("_corrupt").isNotNull() | ~payload.rlike(_OBJECT_TEXT), F.lit(NOT_OBJECT))
         .alias("format_error"),
-        *[_field(F.col("v"), f).alias(f) for f in TICK_COLUMNS],
+        *TICK_COLUMNS,
     )
     last = F.col("last")
     reason = F.coalesce(
