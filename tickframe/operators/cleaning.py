@@ -137,6 +137,25 @@ def timed_ticks(raw: DataFrame) -> DataFrame:
     return typed.filter(is_finite("last") & F.col("timestamp").isNotNull())
 
 
+def classify_ticks(raw: DataFrame) -> DataFrame:
+    """Every raw row with its five texts, parsed ``price`` and ``timestamp``, and ``reason``.
+
+    ``reason`` is null for a usable tick. One pass over the raw feed serves both
+    the clean ticks (``reason`` null) and the quarantine (the rest), which is
+    what a job writing both outputs should stage once.
+    """
+    rows = project_ticks(normalize_columns(raw))
+    day = parse_trading_date("trading_date")
+    reason = rejection_reason(F.col("last"), F.col("trading_time"), F.col("trading_date"))
+    return with_parsed(
+        rows,
+        list(TICK_COLUMNS),
+        price=finite_price("last"),
+        timestamp=event_time(day, F.col("trading_time")),
+        reason=reason,
+    )
+
+
 def quarantine_ticks(raw: DataFrame) -> DataFrame:
     """Every raw row the EMA job cannot use, with its five raw texts and first failing reason."""
     rows = project_ticks(normalize_columns(raw))

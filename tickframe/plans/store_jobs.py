@@ -36,11 +36,24 @@ def run_tick_ema_job(
     Rows are appended to ``store`` by the executors (``mode="overwrite"`` replaces
     it). Rejected raw rows, with their reason, go to ``quarantine`` when given.
     Empty input writes an empty result and is not an error.
+
+    With a quarantine, the CSV is parsed once into a staged Parquet table under
+    the checkpoint folder; the quarantine and the EMA both read that table, so
+    the text feed is never scanned twice.
     """
     raw = scan_tick_csv(spark, csv_paths)
-    if quarantine:
-        cleaning.quarantine_ticks(raw).write.mode("overwrite").parquet(quarantine)
-    sink_documents(ema_pipeline(raw), store, fmt=fmt, mode=mode)
+    if not quarantine:
+        sink_documents(ema_pipeline(raw), store, fmt=fmt, mode=mode)
+        return
+    staged_path = f"{run_folder(spark, 'tick_ema_job')}/staged"
+    cleaning.classify_ticks(raw).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    rejected = staged.where(F.col("reason").isNotNull()).select(*cleaning.TICK_COLUMNS, "reason")
+    rejected.write.mode("overwrite").parquet(quarantine)
+    ticks = staged.where(F.col("reason").isNull()).select(
+        "id", "sectype", F.col("price").alias("last"), "timestamp"
+    )
+    sink_documents(bar_ema(last_price_bars(ticks)), store, fmt=fmt, mode=mode)
 
 
 def tick_ema_from_csv(spark: SparkSession, csv_paths: str | Sequence[str], work: str) -> DataFrame:
