@@ -136,3 +136,11 @@ def test_tick_feed_payloads_round_trip(spark, data_root):
     )
     have = sorted((repr(r.key), json.dumps(json.loads(r.value), sort_keys=True)) for r in got)
     assert have == want
+
+
+def test_json_document_store_round_trip(spark, scratch):
+    rows = _docs(spark, 7)
+    store = f"{scratch}/json_store"
+    sink_documents(rows, store, fmt="json")
+    back = scan_documents(spark, store, fmt="json")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
