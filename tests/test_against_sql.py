@@ -56,6 +56,7 @@ CASES = {
     "lookup_records": (record_jobs.lookup_records, record_sql.LOOKUP_RECORDS_SQL),
     "ema_store_drift": (serving_jobs.ema_store_drift, serving_sql.EMA_STORE_DRIFT_SQL),
     "bar_coverage_report": (tick_jobs.bar_coverage_report, tick_sql.BAR_COVERAGE_SQL),
+    "ema_signal_returns": (tick_jobs.ema_signal_returns, tick_sql.EMA_SIGNAL_RETURNS_SQL),
 }
 
 

@@ -283,3 +283,31 @@ def chunked_ema(
         d = F.lit(1.0 - alpha(span))
         joined = joined.withColumn(n, F.col(f"_local_{n}") + F.pow(d, F.col("_k")) * F.col(f"_carry_{n}"))
     return joined.drop("_chunk", "_k", *local_names, *[f"_carry_{n}" for n in names])
+
+
+def signal_trades(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Pair each buy signal with the series' next signal when that is a sell.
+
+    One row per closed trade: keys, bought_at, buy_price, sold_at, sell_price and
+    trade_return (sell / buy - 1, null for a zero buy price). The next signal comes
+    from a window per series over the signals alone, which are far fewer than bars.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy("timestamp")
+    paired = (
+        signals.withColumn("next_signal", F.lead("signal").over(w))
+        .withColumn("sold_at", F.lead("timestamp").over(w))
+        .withColumn("sell_price", F.lead("last").over(w))
+    )
+    trades = paired.where((F.col("signal") == "buy") & (F.col("next_signal") == "sell"))
+    return trades.select(
+        *keys,
+        F.col("timestamp").alias("bought_at"),
+        F.col("last").alias("buy_price"),
+        "sold_at",
+        "sell_price",
+        (F.try_divide(F.col("sell_price").cast("double"), F.col("last").cast("double")) - F.lit(1.0)).alias(
+            "trade_return"
+        ),
+    )

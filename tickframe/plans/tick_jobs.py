@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.ticks import cast_price, parse_trading_date
 from tickframe.operators import cleaning, series
 from tickframe.operators.bars import bar_coverage, last_per_bucket, last_price_bars
-from tickframe.operators.smoothing import bar_ema, crossover_signals, latest_per_series, multi_span_ema
+from tickframe.operators.smoothing import bar_ema, crossover_signals, latest_per_series, multi_span_ema, signal_trades
 from tickframe.sources.tables import read_table
 
 BUCKET_SECONDS = 300
@@ -110,3 +110,8 @@ def latest_ema_per_series(spark: SparkSession, folder: str) -> DataFrame:
 def bar_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per series and trading day: bars, first and last bar time, longest empty stretch."""
     return bar_coverage(last_price_bars_job(spark, folder), BUCKET_SECONDS)
+
+
+def ema_signal_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each closed trade of the 38/100 crossover rule: buy at a buy signal, sell at the next sell."""
+    return signal_trades(ema_crossover_signals(spark, folder))

@@ -178,3 +178,14 @@ BAR_COVERAGE_SQL = _TICK_STEPS + _bars(300) + """
 SELECT id, sectype, day, count(*) AS bars, min("timestamp") AS first_bar, max("timestamp") AS last_bar,
        CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_buckets
 FROM gaps GROUP BY id, sectype, day"""
+
+EMA_SIGNAL_RETURNS_SQL = """
+WITH signals AS (""" + EMA_CROSSOVER_SQL + """
+), paired AS (
+  SELECT *, lead(signal) OVER w AS next_signal, lead("timestamp") OVER w AS sold_at,
+         lead("last") OVER w AS sell_price
+  FROM signals WINDOW w AS (PARTITION BY id, sectype ORDER BY "timestamp")
+)
+SELECT id, sectype, "timestamp" AS bought_at, "last" AS buy_price, sold_at, sell_price,
+       CASE WHEN "last" = 0 THEN NULL ELSE sell_price::DOUBLE / "last"::DOUBLE - 1 END AS trade_return
+FROM paired WHERE signal = 'buy' AND next_signal = 'sell'"""
