@@ -11,6 +11,7 @@ from tickframe.operators import messages, serving
 from tickframe.plans import message_jobs, serving_jobs, store_jobs
 from tickframe.sources import message_log
 from tickframe.sources.document_store import scan_documents, sink_documents
+from tickframe.functions.ticks import ntz_literal
 
 DOC_SCHEMA = "_id string, id string, sectype string, last double, ema double, timestamp timestamp_ntz"
 
@@ -99,7 +100,7 @@ def test_incremental_update_twice_changes_nothing(spark, data_root, scratch):
     cutoff = dt.datetime(2031, 3, 10)
     store = f"{scratch}/store"
     full = store_jobs.ema_pipeline(raw)
-    prior = full.where(F.col("timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
+    prior = full.where(F.col("timestamp") < ntz_literal(cutoff))
     sink_documents(prior, store)
     store_jobs.extend_ema_store(raw, store, cutoff)
     first = scan_documents(spark, store).count()

@@ -6,6 +6,8 @@ instead of raising, whatever the session's ANSI setting.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ _DAY_FIRST_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 # Time of day HH:mm:ss with an optional fraction of one to three digits.
 _TIME_OF_DAY = r"^\s*((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,3})?)\s*$"
 
-_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c) -> Column:
@@ -84,8 +85,21 @@ def event_time(trading_date, trading_time) -> Column:
 
 
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, read as UTC wall-clock."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, read as UTC wall-clock.
+
+    Built from the calendar day and the time-of-day fields, which for a
+    ``timestamp_ntz`` never involve the session time zone.
+    """
+    t = _col(ts)
+    days = F.unix_date(F.to_date(t)).cast("bigint")
+    minutes = days * 1440 + F.hour(t) * 60 + F.minute(t)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def time_bucket_start(ts, width_seconds: int = 300) -> Column:

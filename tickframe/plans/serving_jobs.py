@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import serving
 from tickframe.operators.series import explode_series, zip_series
 from tickframe.operators.smoothing import ema
-from tickframe.functions.ticks import is_finite
+from tickframe.functions.ticks import is_finite, ntz_literal
 from tickframe.sources.document_store import scan_documents
 from tickframe.sources.snapshots import write_snapshot
 from tickframe.sources.tables import table_path
@@ -49,8 +49,8 @@ def chart_series_between(
     spark: SparkSession, folder: str, start: dt.datetime = CHART_START, end: dt.datetime = CHART_END
 ) -> DataFrame:
     """Chart series over events with start <= timestamp < end (pushed into the scan)."""
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = ntz_literal(start)
+    hi = ntz_literal(end)
     events = trade_events(spark, folder).where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
     return serving.chart_series(events)
 

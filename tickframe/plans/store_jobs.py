@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.ticks import time_bucket_start
+from tickframe.functions.ticks import ntz_literal, time_bucket_start
 from tickframe.operators import cleaning, serving
 from tickframe.operators.bars import last_price_bars
 from tickframe.operators.smoothing import bar_ema, ema
@@ -103,7 +103,7 @@ def extend_ema_store(
     ``cutoff`` should fall on a bucket edge.
     """
     spark = raw.sparkSession
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     bars = last_price_bars(cleaning.timed_ticks(raw), width_seconds).where(
         F.col("bucket_start") >= time_bucket_start(cut, width_seconds)
     )
@@ -138,7 +138,7 @@ def ema_incremental_update(spark: SparkSession, folder: str, cutoff: dt.datetime
     """
     store = f"{run_folder(spark, 'ema_incremental_update')}/store"
     raw = raw_ticks(spark, folder)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     bars = last_price_bars(cleaning.timed_ticks(raw)).where(
         F.col("bucket_start") < time_bucket_start(cut, BUCKET_SECONDS)
     )
