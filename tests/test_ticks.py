@@ -178,3 +178,16 @@ def test_chunked_ema_equals_sequential_walk(spark, data_root, scale):
     for k, (e38, e100) in whole.items():
         assert got[k][0] == pytest.approx(e38, rel=1e-12, abs=1e-12)
         assert got[k][1] == pytest.approx(e100, rel=1e-12, abs=1e-12)
+
+
+def test_batch_job_on_empty_and_golden_csv(spark, scratch):
+    from tickframe.plans.store_jobs import tick_ema_from_csv
+
+    empty = _write(scratch, "empty.csv", "# no rows today\nID,SecType,Last,Trading time,Trading date\n")
+    assert tick_ema_from_csv(spark, empty, f"{scratch}/run_empty").count() == 0
+    golden = _write(scratch, "golden.csv", GOLDEN_CSV)
+    rows = tick_ema_from_csv(spark, golden, f"{scratch}/run_golden")
+    assert rows.columns == ["id", "sectype", "last", "ema", "timestamp"]
+    assert rows.count() == 7
+    rejects = spark.read.parquet(f"{scratch}/run_golden/quarantine")
+    assert sorted(r.reason for r in rejects.collect()) == ["incomplete", "incomplete", "incomplete"]
