@@ -191,3 +191,15 @@ def test_batch_job_on_empty_and_golden_csv(spark, scratch):
     assert rows.count() == 7
     rejects = spark.read.parquet(f"{scratch}/run_golden/quarantine")
     assert sorted(r.reason for r in rejects.collect()) == ["incomplete", "incomplete", "incomplete"]
+
+
+def test_column_rules(spark):
+    from pyspark.errors import AnalysisException
+
+    # Invented feed header with odd spacing.
+    df = spark.createDataFrame([("x", "E", "1", "09:00:00", "01-01-2031")], "`I D` string, `Sec  Type` string, `Last ` string, `Trading time` string, `Trading date` string")
+    once = cleaning.normalize_columns(df)
+    assert once.columns == ["i_d", "sec__type", "last_", "trading_time", "trading_date"]
+    assert cleaning.normalize_columns(once).columns == once.columns
+    with pytest.raises(AnalysisException):
+        cleaning.project_ticks(once).collect()
