@@ -203,3 +203,11 @@ def test_column_rules(spark):
     assert cleaning.normalize_columns(once).columns == once.columns
     with pytest.raises(AnalysisException):
         cleaning.project_ticks(once).collect()
+
+
+def test_csv_files_with_another_layout_fail_loudly(spark, scratch):
+    first = _write(scratch, "a.csv", "ID,SecType,Last,Trading time,Trading date\nA,E,1,09:00:00.000,08-11-2021\n")
+    second = _write(scratch, "b.csv", "SecType,ID,Last,Trading time,Trading date\nE,B,2,09:00:00.000,08-11-2021\n")
+    assert scan_tick_csv(spark, first).count() == 1
+    with pytest.raises(Exception):
+        scan_tick_csv(spark, [first, second]).collect()

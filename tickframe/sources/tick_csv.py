@@ -13,9 +13,12 @@ def scan_tick_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read one or more tick CSV files (any Hadoop-compatible URI: local, HDFS, object store).
 
     Column names come from the header and are normalised (spaces to ``_``, lower
-    case); nothing is inferred, so every column is a string and columns bind by
-    name, not position. Lines starting with ``#`` are skipped; an empty field reads
-    as null. CSV cannot push filters into the scan, so keep the projection early.
+    case); nothing is inferred, so every column is a string and later steps select
+    columns by name, not position. Every file's header is checked against the
+    first one, so files with another column layout fail loudly instead of being
+    read by position; read such files separately and combine with
+    ``unionByName``. Lines starting with ``#`` are skipped; an empty field reads as
+    null. CSV cannot push filters into the scan, so keep the projection early.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -23,20 +26,9 @@ def scan_tick_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         spark.read.option("header", True)
         .option("comment", "#")
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .option("multiLine", False)
         .csv(list(paths))
     )
     return normalize_columns(raw)
-
-
-def write_tick_csv(df: DataFrame, path: str, header_names: Sequence[str] | None = None) -> None:
-    """Write ticks as CSV with a header (optionally renamed to the feed's own names).
-
-    Null fields are written empty and text is quoted where needed, so a round trip
-    through ``scan_tick_csv`` gives the same rows.
-    """
-    out = df.toDF(*header_names) if header_names else df
-    out.write.mode("errorifexists").option("header", True).option("quoteAll", False).option(
-        "emptyValue", '""'
-    ).csv(path)
