@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tickframe.workspace import ensure_checkpoint_root
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -29,8 +31,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickframe-tests-"))
+    ensure_checkpoint_root(session, tempfile.mkdtemp(prefix="tickframe-tests-"))
     yield session
 
 

@@ -14,10 +14,16 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Read from ``spark.checkpoint.dir``, or from the folder given to
+    ``SparkContext.setCheckpointDir``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; name a shared folder for job outputs"
@@ -25,6 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
+    """The configured checkpoint folder, or ``fallback`` when none is configured.
+
+    Meant for local runs such as tests; a cluster should configure its own.
+    """
+    try:
+        return checkpoint_root(spark)
+    except ValueError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return checkpoint_root(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tickframe/{job}/{uuid.uuid4().hex}"
