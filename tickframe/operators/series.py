@@ -67,22 +67,28 @@ def explode_series(packed: DataFrame, keys: Sequence[str] = SERIES_KEYS, points:
 def sort_series(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Bars in one global order by id, sectype, timestamp (nulls first), numbered by ``pos``.
 
-    The position is computed without a single-task window: series sizes are
-    counted per key (small), their running offsets come from a window over that
-    small table, and each bar adds its rank inside its own series. The final
-    ``orderBy`` is a range-partitioned sort.
+    The position is computed without a single-task window over the bars: one
+    window per series gives each bar its rank and the series its size; the first
+    bar of every series carries that size into a small table (one row per series)
+    whose running sum gives each series' offset. Both branches share the same
+    shuffle of the bars, so the bars are computed once. The final ``orderBy`` is a
+    range-partitioned sort.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
-    sizes = bars.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.select(
-        *keys,
-        (F.sum("n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"),
-    ).fillna(0, subset=["offset"])
+    per_series = Window.partitionBy(*keys)
     within = bars.withColumn(
-        "rank_in_series", F.row_number().over(Window.partitionBy(*keys).orderBy("timestamp"))
+        "rank_in_series", F.row_number().over(per_series.orderBy("timestamp"))
+    ).withColumn("series_size", F.count(F.lit(1)).over(per_series))
+    firsts = within.where(F.col("rank_in_series") == 1).select(
+        *[F.col(k).alias(f"o_{k}") for k in keys], "series_size"
+    )
+    running = Window.orderBy(*[F.col(f"o_{k}").asc_nulls_first() for k in keys]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = firsts.select(
+        *[f"o_{k}" for k in keys], F.coalesce(F.sum("series_size").over(running), F.lit(0)).alias("offset")
     )
-    cond = [within[k].eqNullSafe(offsets[k]) for k in keys]
+    cond = [within[k].eqNullSafe(offsets[f"o_{k}"]) for k in keys]
     joined = within.join(offsets, cond, "inner")
     return joined.select(
         (F.col("offset") + F.col("rank_in_series")).cast("bigint").alias("pos"),
@@ -90,4 +96,4 @@ def sort_series(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
         "last",
         "timestamp",
         "bucket_start",
-    ).orderBy("pos")
+    ).orderBy(*order, "timestamp")

@@ -96,29 +96,40 @@ def document_id(*cols: str) -> F.Column:
     return F.substring(F.sha2(F.concat_ws("\u0001", *parts), 256), 1, 24)
 
 
-def upsert_bars(
-    store: DataFrame, fresh: DataFrame, keys: Sequence[str] = BAR_KEYS
-) -> DataFrame:
-    """Merge fresh EMA rows into stored ones: every fresh row once, plus stored rows
-    whose bar key (nulls equal) no fresh row has, their repeats included.
-
-    Stored rows keep their document id; fresh rows get one derived from their key,
-    so merging the same rows again gives the same store. The anti-join is a
-    null-safe equi-join that Spark plans as a hash or sort-merge join.
-    """
-    fresh_docs = fresh.select(
+def fresh_documents(fresh: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:
+    """Fresh EMA rows in the stored shape, with a document id derived from the bar key."""
+    return fresh.select(
         document_id(*keys).alias("_id"),
         *[F.col(c) for c in ("id", "sectype")],
         F.col("last").cast("double").alias("last"),
         F.col("ema").cast("double").alias("ema"),
         F.col("timestamp"),
     )
-    fresh_keys = fresh_docs.select(*[F.col(k).alias(f"k_{k}") for k in keys]).distinct()
+
+
+def unmatched_documents(store: DataFrame, fresh_docs: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:
+    """Stored rows whose bar key (nulls equal) no fresh row has, their repeats included.
+
+    A null-safe anti-join, which Spark plans as a hash or sort-merge join.
+    """
+    fresh_keys = fresh_docs.select(*[F.col(k).alias(f"k_{k}") for k in keys])
     cond = [store[k].eqNullSafe(fresh_keys[f"k_{k}"]) for k in keys]
-    kept = store.join(fresh_keys, cond, "left_anti").select(
+    return store.join(fresh_keys, cond, "left_anti").select(
         "_id", "id", "sectype", F.col("last").cast("double"), F.col("ema").cast("double"), "timestamp"
     )
-    return kept.unionByName(fresh_docs)
+
+
+def upsert_bars(store: DataFrame, fresh: DataFrame, keys: Sequence[str] = BAR_KEYS) -> DataFrame:
+    """Merge fresh EMA rows into stored ones: every fresh row once, plus stored rows
+    whose bar key (nulls equal) no fresh row has, their repeats included.
+
+    Stored rows keep their document id; fresh rows get one derived from their key,
+    so merging the same rows again gives the same store. ``fresh`` is read twice
+    (keys and rows): pass a stored table, not a long plan, or write the fresh
+    documents first as ``upsert_ema_store`` does.
+    """
+    fresh_docs = fresh_documents(fresh, keys)
+    return unmatched_documents(store, fresh_docs, keys).unionByName(fresh_docs)
 
 
 def ema_drift(docs: DataFrame, recomputed: DataFrame, rel: float = 1e-9) -> DataFrame:

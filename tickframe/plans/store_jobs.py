@@ -14,7 +14,6 @@ from tickframe.operators.bars import last_price_bars
 from tickframe.operators.smoothing import bar_ema, ema
 from tickframe.plans.tick_jobs import BUCKET_SECONDS, SPAN, ema_pipeline, raw_ticks
 from tickframe.sources.document_store import scan_documents, sink_documents
-from tickframe.sources.snapshots import write_snapshot
 from tickframe.sources.tables import table_path
 from tickframe.sources.tick_csv import scan_tick_csv
 from tickframe.workspace import run_folder
@@ -80,12 +79,18 @@ def chart_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_ema_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Fresh EMA rows merged into the stored documents, written as a new store version."""
-    fresh = ema_pipeline(raw_ticks(spark, folder))
+    """Fresh EMA rows merged into the stored documents, written as a new store version.
+
+    The fresh documents are written into the new version first; the stored rows
+    they do not replace are then appended next to them. The EMA job thus runs
+    once, and the anti-join reads the fresh keys back from files.
+    """
+    version = f"{run_folder(spark, 'upsert_ema_store')}/ema_documents"
+    serving.fresh_documents(ema_pipeline(raw_ticks(spark, folder))).write.parquet(version)
+    written = scan_documents(spark, version)
     store = scan_documents(spark, table_path(folder, "ema_documents"))
-    merged = serving.upsert_bars(store, fresh)
-    path = write_snapshot(merged, run_folder(spark, "upsert_ema_store"), "ema_documents")
-    return scan_documents(spark, path).select(*EMA_COLUMNS)
+    serving.unmatched_documents(store, written).write.mode("append").parquet(version)
+    return scan_documents(spark, version).select(*EMA_COLUMNS)
 
 
 def extend_ema_store(
