@@ -119,6 +119,8 @@ def ema(
     ``chunked_ema``.
     """
     if chunk is not None:
+        if previous or position:
+            raise ValueError("previous values and positions come from the sequential walk only")
         return chunked_ema(df, chunk, spans, keys, order, price, seed, names)
     spans = list(spans)
     if names is None:
@@ -129,10 +131,9 @@ def ema(
         added.append(StructField(n, DoubleType(), True))
         if previous:
             added.append(StructField(f"prev_{n}", DoubleType(), True))
-    schema = StructType(list(df.schema.fields) + added)
     if position:
         added.append(StructField(position, LongType(), True))
-        schema = StructType(list(df.schema.fields) + added)
+    schema = StructType(list(df.schema.fields) + added)
     walk = _ema_walker(list(keys), price, seed, names, [alpha(s) for s in spans], previous, position)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(walk, schema)
