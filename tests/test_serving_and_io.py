@@ -145,3 +145,13 @@ def test_json_document_store_round_trip(spark, scratch):
     sink_documents(rows, store, fmt="json")
     back = scan_documents(spark, store, fmt="json")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
+    from tickframe.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "tick_quality_report" in capsys.readouterr().out
+    out = f"{scratch}/report"
+    assert main(["tick_quality_report", "--data", f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() >= 1
