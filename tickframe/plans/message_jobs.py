@@ -30,26 +30,41 @@ def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return messages.topic_partition_offsets(message_log.read_log(spark, log_location(folder)))
 
 
+def stage_tick_messages(log: DataFrame, work: str, topic: str = TICK_TOPIC) -> tuple[DataFrame, DataFrame]:
+    """Parse the topic's payloads once into a staged table under ``work``; write the
+    failing messages (position, payload, reason) to ``work/quarantine`` and return
+    (usable ticks, quarantine) read back from files."""
+    spark = log.sparkSession
+    messages.classify_tick_messages(log, topic).write.parquet(f"{work}/classified")
+    staged = spark.read.parquet(f"{work}/classified")
+    messages.rejected_messages(staged).write.parquet(f"{work}/quarantine")
+    return messages.usable_ticks(staged), spark.read.parquet(f"{work}/quarantine")
+
+
 def parse_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.parse_tick_messages(message_log.read_log(spark, log_location(folder)), TICK_TOPIC)
+    """Usable ticks of the tick topic; failing messages go to a quarantine table."""
+    ticks, _ = stage_tick_messages(
+        message_log.read_log(spark, log_location(folder)), run_folder(spark, "parse_tick_messages")
+    )
+    return ticks
 
 
-def ema_from_log(log: DataFrame, quarantine_path: str | None = None, topic: str = TICK_TOPIC) -> DataFrame:
+def ema_from_log(log: DataFrame, work: str | None = None, topic: str = TICK_TOPIC) -> DataFrame:
     """Bars and the 38-span EMA from a message log's tick payloads.
 
-    Messages that are not valid ticks are written to ``quarantine_path`` with their
-    position and reason when one is given. Producer retries repeat a tick exactly
-    and so never change a bar.
+    With ``work``, payloads are parsed once into a staged table there and the
+    messages that are not valid ticks are written to ``work/quarantine``.
+    Producer retries repeat a tick exactly and so never change a bar.
     """
-    if quarantine_path:
-        messages.quarantine_tick_messages(log, topic).write.mode("overwrite").parquet(quarantine_path)
-    ticks = messages.parse_tick_messages(log, topic).select("id", "sectype", "last", "timestamp")
-    return bar_ema(last_price_bars(ticks))
+    if work:
+        ticks, _ = stage_tick_messages(log, work, topic)
+    else:
+        ticks = messages.parse_tick_messages(log, topic)
+    return bar_ema(last_price_bars(ticks.select("id", "sectype", "last", "timestamp")))
 
 
 def ema_from_messages(spark: SparkSession, folder: str) -> DataFrame:
-    quarantine = f"{run_folder(spark, 'ema_from_messages')}/quarantine"
-    return ema_from_log(message_log.read_log(spark, log_location(folder)), quarantine)
+    return ema_from_log(message_log.read_log(spark, log_location(folder)), run_folder(spark, "ema_from_messages"))
 
 
 def _published(spark: SparkSession, job: str, rows: DataFrame, topic: str, order_by=None) -> DataFrame:

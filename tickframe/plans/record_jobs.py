@@ -40,19 +40,34 @@ def record_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    return records.validate_records(changes(spark, folder, "insert"))
+    """Insert requests labelled with their missing fields; the invalid ones, with
+    the request itself, are also written to a rejects table."""
+    inserts = changes(spark, folder, "insert")
+    labels = records.validate_records(inserts)
+    rejects = inserts.join(labels.where(~F.col("valid")).select("seq", "missing"), "seq")
+    rejects.write.parquet(f"{run_folder(spark, 'validate_records')}/rejects")
+    return labels
+
+
+def _outcomes_with_snapshot(spark: SparkSession, folder: str, op: str) -> DataFrame:
+    """Replay one kind of request; write the new snapshot to a fresh location and
+    return the per-request outcomes. Generated keys are derived from ``seq``, so
+    snapshot and outcomes agree."""
+    replay = _replay(spark, folder, op)
+    write_snapshot(replay.snapshot, run_folder(spark, f"{op}_records"), "books")
+    return replay.outcomes.select("seq", "_id", "outcome")
 
 
 def insert_records(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder, "insert").outcomes.select("seq", "_id", "outcome")
+    return _outcomes_with_snapshot(spark, folder, "insert")
 
 
 def patch_records(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder, "patch").outcomes.select("seq", "_id", "outcome")
+    return _outcomes_with_snapshot(spark, folder, "patch")
 
 
 def delete_records(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder, "delete").outcomes.select("seq", "_id", "outcome")
+    return _outcomes_with_snapshot(spark, folder, "delete")
 
 
 def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
