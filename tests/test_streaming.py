@@ -110,3 +110,11 @@ def test_ema_stream_state_survives_restart(spark, data_root, scratch):
     assert 0 < first < len(got)
     assert len(got) == len(want)
     assert all(close(g, w) for g, w in zip(got, want))
+
+
+def test_batch_quarantine_counts_match_stream(spark, data_root):
+    log = read_log(spark, message_log_path(f"{data_root}/odd"))
+    bad = messages.quarantine_tick_messages(log, TOPIC)
+    good = messages.parse_tick_messages(log, TOPIC)
+    assert bad.count() + good.count() == log.where(F.col("topic") == TOPIC).count()
+    assert bad.columns == ["topic", "partition", "offset", "payload", "reason"]

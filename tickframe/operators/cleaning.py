@@ -54,16 +54,6 @@ def drop_incomplete_ticks(df: DataFrame) -> DataFrame:
     )
 
 
-def with_price(df: DataFrame, source: str = "last", target: str = "last") -> DataFrame:
-    """Parse the price text into float32 (see ``cast_price``)."""
-    return df.withColumn(target, cast_price(source))
-
-
-def with_trading_date(df: DataFrame, source: str = "trading_date", target: str = "trading_date") -> DataFrame:
-    """Parse the day-first trading date text into a date."""
-    return df.withColumn(target, parse_trading_date(source))
-
-
 def with_parsed(df: DataFrame, keep: list[str], **parsed: Column) -> DataFrame:
     """Keep ``keep`` and add the ``parsed`` columns, each evaluated once per row.
 
@@ -107,15 +97,6 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
     return typed.filter(is_finite("last") & F.col("trading_date").isNotNull()).select(*TICK_COLUMNS)
 
 
-def with_event_time(clean: DataFrame) -> DataFrame:
-    """Combine trading date and time into ``timestamp``; ticks with invalid times drop."""
-    return (
-        clean.withColumn("timestamp", event_time("trading_date", "trading_time"))
-        .filter(F.col("timestamp").isNotNull())
-        .select("id", "sectype", "last", "timestamp")
-    )
-
-
 def with_time_bucket(timed: DataFrame, width_seconds: int = 300) -> DataFrame:
     """Add ``bucket_start``: epoch second of the bucket holding each tick's timestamp."""
     return timed.withColumn("bucket_start", time_bucket_start("timestamp", width_seconds))
