@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.columns import normalize_name
 from tickframe.functions.ticks import (
-    cast_price,
     finite_price,
     event_time,
     is_finite,
