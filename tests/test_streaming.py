@@ -118,3 +118,38 @@ def test_batch_quarantine_counts_match_stream(spark, data_root):
     good = messages.parse_tick_messages(log, TOPIC)
     assert bad.count() + good.count() == log.where(F.col("topic") == TOPIC).count()
     assert bad.columns == ["topic", "partition", "offset", "payload", "reason"]
+
+
+def _two_part_source(spark, folder, scratch):
+    """Copy the log into a source folder in two steps, for a run before and after."""
+    log = read_log(spark, message_log_path(folder))
+    source = f"{scratch}/source"
+    return log, source, lambda part: log.where(
+        F.col("partition") <= 1 if part == 0 else F.col("partition") > 1
+    ).write.parquet(f"{source}/{part}")
+
+
+def test_parse_ticks_stream_restarts_without_loss(spark, data_root, scratch):
+    log, source, add = _two_part_source(spark, f"{data_root}/odd", scratch)
+    add(0)
+    args = (spark, source + "/*", TOPIC, f"{scratch}/t", f"{scratch}/q", f"{scratch}/c")
+    run_to_end(ticks.start_parse_ticks(*args))
+    first = ticks.read_batches(spark, f"{scratch}/t").count()
+    add(1)
+    run_to_end(ticks.start_parse_ticks(*args))
+    got = ticks.read_batches(spark, f"{scratch}/t")
+    assert 0 < first < got.count()
+    assert _rows(got) == _rows(messages.parse_tick_messages(log, TOPIC))
+
+
+def test_bars_stream_restarts_without_loss(spark, data_root, scratch):
+    log, source, add = _two_part_source(spark, f"{data_root}/sf0.001", scratch)
+    add(0)
+    bars, ckpt = f"{scratch}/bars", f"{scratch}/bc"
+    run_to_end(bar_stream.start_bars(spark, source + "/*", TOPIC, bars, ckpt, lateness="100 days"))
+    add(1)
+    run_to_end(bar_stream.start_bars(spark, source + "/*", TOPIC, bars, ckpt, lateness="100 days"))
+    bar_stream.flush_open_bars(spark, ckpt, f"{scratch}/flushed")
+    got = spark.read.parquet(bars).unionByName(spark.read.parquet(f"{scratch}/flushed"))
+    parsed = messages.parse_tick_messages(log, TOPIC).select("id", "sectype", "last", "timestamp")
+    assert _rows(got) == _rows(last_price_bars(parsed))

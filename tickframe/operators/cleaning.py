@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.columns import normalize_name
 from tickframe.functions.ticks import (
-    finite_price,
     event_time,
+    finite_price,
     is_finite,
     parse_trading_date,
     time_bucket_start,
