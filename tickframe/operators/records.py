@@ -109,7 +109,11 @@ def replay_changes(
     keyed = req.where(F.col("key").isNotNull())
     unkeyed = req.where(F.col("key").isNull())
 
-    initial = table.select(
+    # Only stored records that some request names take part in the replay: a
+    # semi-join against the requested keys (small next to the collection, so
+    # adaptive execution can broadcast them) keeps the collection unshuffled.
+    requested = keyed.select(F.col("key").alias("r_key")).distinct()
+    initial = table.join(requested, table[KEY] == requested["r_key"], "left_semi").select(
         F.col(KEY).alias("b_key"), F.lit(True).alias("b_exists"), *[F.col(f).alias(f"b_{f}") for f in fields]
     )
     keyed = keyed.join(initial, keyed["key"] == initial["b_key"], "left").drop("b_key")
@@ -154,22 +158,23 @@ def replay_changes(
     )
     outcomes = keyed_out.unionByName(unkeyed_out)
 
-    # Final state per touched key: last presence and last write of each field.
-    final = last_value(keyed, "key", "seq", ["presence", *[f"w_{f}" for f in fields]])
-    base = keyed.groupBy("key").agg(
-        F.first("b_exists").alias("b_exists"), *[F.first(f"b_{f}").alias(f"b_{f}") for f in fields]
+    # Final state per touched key (one row per key): last presence, last write of
+    # each field, and whether the key was stored before.
+    final = last_value(keyed, "key", "seq", ["presence", *[f"w_{f}" for f in fields]]).join(
+        keyed.groupBy("key").agg(F.max("b_exists").alias("was_stored")), "key"
     )
-    touched = final.join(base, "key").where(F.coalesce("presence_last", "b_exists"))
-    touched_rows = touched.select(
-        F.col("key").alias(KEY),
-        *[F.coalesce(F.col(f"w_{f}_last"), F.col(f"b_{f}")).alias(f) for f in fields],
+    # Stored records: kept unless finally absent, each field its last write if any.
+    stored = table.join(final, table[KEY] == final["key"], "left").where(
+        F.coalesce(F.col("presence_last"), F.lit(True))
     )
-    untouched = table.join(
-        keyed.select(F.col("key").alias("_touched")).distinct(),
-        table[KEY] == F.col("_touched"),
-        "left_anti",
-    ).select(KEY, *fields)
-    snapshot = untouched.unionByName(touched_rows)
+    stored_rows = stored.select(
+        table[KEY], *[F.coalesce(F.col(f"w_{f}_last"), table[f]).alias(f) for f in fields]
+    )
+    # New records: keys not stored before that end up present (all fields written).
+    new_rows = final.where(~F.col("was_stored") & F.coalesce(F.col("presence_last"), F.lit(False))).select(
+        F.col("key").alias(KEY), *[F.col(f"w_{f}_last").alias(f) for f in fields]
+    )
+    snapshot = stored_rows.unionByName(new_rows)
     return Replay(outcomes=outcomes, snapshot=snapshot)
 
 
