@@ -19,6 +19,7 @@ from tickframe.plans.catalog import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job, or list the jobs."""
     parser = argparse.ArgumentParser(prog="python -m tickframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--data", help="folder holding the input tables")

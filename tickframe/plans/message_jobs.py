@@ -23,10 +23,12 @@ def log_location(folder: str) -> str:
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the log with key and value as text."""
     return messages.decode_messages(message_log.read_log(spark, log_location(folder)))
 
 
 def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Message count, offset range and broker time range per topic partition."""
     return messages.topic_partition_offsets(message_log.read_log(spark, log_location(folder)))
 
 
@@ -64,6 +66,7 @@ def ema_from_log(log: DataFrame, work: str | None = None, topic: str = TICK_TOPI
 
 
 def ema_from_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars and the 38-span EMA from the tick topic; bad payloads go to a quarantine table."""
     return ema_from_log(message_log.read_log(spark, log_location(folder)), run_folder(spark, "ema_from_messages"))
 
 
@@ -81,11 +84,13 @@ def tick_feed_messages(raw_ticks: DataFrame) -> DataFrame:
 
 
 def publish_tick_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw tick published as one message keyed by instrument, read back as text."""
     rows = tick_feed_messages(read_table(spark, folder, "ticks"))
     return _published(spark, "publish_tick_feed", rows, "tick-feed-replay")
 
 
 def sink_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The tick topic's (key, value) pairs republished to a new topic, read back as text."""
     decoded = messages.decode_messages(message_log.read_log(spark, log_location(folder), TICK_TOPIC))
     return _published(
         spark, "sink_messages", decoded.select("key", "value", "partition", "offset"), "tick-feed-copy",
@@ -100,4 +105,5 @@ def encode_trade_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_ema_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trade events published as messages keyed by symbol, read back as text."""
     return _published(spark, "publish_ema_messages", encode_trade_events(spark, folder), "trade-events")

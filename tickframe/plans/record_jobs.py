@@ -12,10 +12,12 @@ from tickframe.workspace import run_folder
 
 
 def books(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed record collection of a data folder."""
     return read_table(spark, folder, "books")
 
 
 def changes(spark: SparkSession, folder: str, op: str | None = None) -> DataFrame:
+    """The change requests of a data folder, optionally of one kind only."""
     df = read_table(spark, folder, "book_changes")
     return df if op is None else df.where(F.col("op") == op)
 
@@ -36,6 +38,7 @@ def apply_record_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """One outcome per request of the whole change log, replayed in sequence order."""
     return _replay(spark, folder, None).outcomes
 
 
@@ -59,20 +62,25 @@ def _outcomes_with_snapshot(spark: SparkSession, folder: str, op: str) -> DataFr
 
 
 def insert_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of each insert request; the new snapshot is written to a fresh location."""
     return _outcomes_with_snapshot(spark, folder, "insert")
 
 
 def patch_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of each patch request; the new snapshot is written to a fresh location."""
     return _outcomes_with_snapshot(spark, folder, "patch")
 
 
 def delete_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of each delete request; the new snapshot is written to a fresh location."""
     return _outcomes_with_snapshot(spark, folder, "delete")
 
 
 def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored records named by any request of the change log."""
     return records.lookup_records(books(spark, folder), changes(spark, folder))
 
 
 def records_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored record as a JSON object."""
     return records.records_json(books(spark, folder))

@@ -28,22 +28,27 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents in the trade-event shape, with missing fields named."""
     return serving.trade_event_view(documents(spark, folder))
 
 
 def trade_event_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents in the trade-event shape, with missing fields named."""
     return trade_events(spark, folder)
 
 
 def trade_events_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored trade event as a JSON object."""
     return serving.trade_events_json(trade_events(spark, folder).drop("invalid"))
 
 
 def list_trade_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 trade events by symbol, security type, time and id."""
     return serving.list_trade_events(trade_events(spark, folder), limit=100)
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One chart series per symbol over all stored trade events."""
     return serving.chart_series(trade_events(spark, folder))
 
 
@@ -58,10 +63,12 @@ def chart_series_between(
 
 
 def zip_stored_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored series packed into one array of (last, ema, timestamp) points."""
     return zip_series(documents(spark, folder))
 
 
 def explode_stored_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed stored series unpacked back into rows."""
     return explode_series(zip_series(documents(spark, folder)))
 
 

@@ -19,12 +19,14 @@ from tickframe.workspace import run_folder
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The tick topic ingested by a stream, decoded to text, read back from its sink."""
     work = run_folder(spark, "stream_ingest")
     run_to_end(ingest.start_ingest(spark, log_location(folder), TICK_TOPIC, f"{work}/sink", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/sink")
 
 
 def scan_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The tick topic captured by a stream with its seven source columns."""
     work = run_folder(spark, "scan_message_stream")
     run_to_end(
         ingest.start_raw_capture(spark, log_location(folder), TICK_TOPIC, f"{work}/sink", f"{work}/checkpoint")
@@ -33,6 +35,7 @@ def scan_message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_parse_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks parsed from the tick topic by a stream; bad payloads go to a quarantine sink."""
     work = run_folder(spark, "stream_parse_ticks")
     run_to_end(
         ticks.start_parse_ticks(
@@ -52,12 +55,14 @@ def _bars_to_end(spark: SparkSession, folder: str, work: str) -> list[str]:
 
 
 def stream_last_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars emitted by a watermarked stream, plus the buckets still open at the end."""
     work = run_folder(spark, "stream_last_price_bars")
     closed, flushed = _bars_to_end(spark, folder, work)
     return spark.read.parquet(closed).unionByName(spark.read.parquet(flushed))
 
 
 def stream_ema(spark: SparkSession, folder: str) -> DataFrame:
+    """EMA rows kept up to date by a stream with per-series state."""
     work = run_folder(spark, "stream_ema")
     bar_folders = _bars_to_end(spark, folder, work)
     run_to_end(bar_stream.start_ema(spark, bar_folders, f"{work}/ema", f"{work}/ema_checkpoint"))
@@ -65,6 +70,7 @@ def stream_ema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_apply_record_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The record collection after a stream has applied the whole change log."""
     work = run_folder(spark, "stream_apply_record_changes")
     initial = table_path(folder, "books")
     run_to_end(

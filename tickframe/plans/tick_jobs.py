@@ -16,6 +16,7 @@ SPAN = 38
 
 
 def raw_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw tick feed of a data folder (text columns, normalised names)."""
     return read_table(spark, folder, "ticks")
 
 
@@ -45,34 +46,42 @@ def parse_trading_date_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The five tick columns of the raw feed, text unchanged."""
     return cleaning.project_ticks(cleaning.normalize_columns(raw_ticks(spark, folder)))
 
 
 def drop_incomplete_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticks that have a price, trading time and trading date."""
     return cleaning.drop_incomplete_ticks(project_ticks(spark, folder))
 
 
 def clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ticks with a finite float32 price and a real trading date."""
     return cleaning.clean_ticks(raw_ticks(spark, folder))
 
 
 def build_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean ticks with a valid time, combined into one event timestamp."""
     return cleaning.timed_ticks(raw_ticks(spark, folder))
 
 
 def time_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed ticks with the start of their five-minute bucket."""
     return cleaning.with_time_bucket(build_event_time(spark, folder), BUCKET_SECONDS)
 
 
 def quarantine_bad_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticks the EMA job cannot use, with the first reason each fails."""
     return cleaning.quarantine_ticks(raw_ticks(spark, folder))
 
 
 def tick_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tick count per outcome: kept or the first rejection reason."""
     return cleaning.tick_quality_report(raw_ticks(spark, folder))
 
 
 def last_price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' last price in every non-empty five-minute bucket."""
     return last_price_bars(build_event_time(spark, folder), BUCKET_SECONDS)
 
 
@@ -82,10 +91,12 @@ def last_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars in one global order with their position."""
     return series.sort_series(last_price_bars_job(spark, folder))
 
 
 def collect_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' bars packed into price and time arrays in time order."""
     return series.collect_series(last_price_bars_job(spark, folder))
 
 
@@ -95,15 +106,18 @@ def tick_ema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ema_multi_span(spark: SparkSession, folder: str) -> DataFrame:
+    """The 38- and 100-span EMAs side by side over the five-minute bars."""
     return multi_span_ema(last_price_bars_job(spark, folder), spans=(38, 100))
 
 
 def ema_crossover_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars where the 38-span EMA crosses the 100-span EMA, as buy or sell."""
     bars = last_price_bars_job(spark, folder)
     return crossover_signals(multi_span_ema(bars, spans=(38, 100), previous=True))
 
 
 def latest_ema_per_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' newest bar with its EMA and the series' bar count."""
     return latest_per_series(tick_ema(spark, folder))
 
 

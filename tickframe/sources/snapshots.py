@@ -19,4 +19,5 @@ def write_snapshot(df: DataFrame, root: str, name: str, version: str | None = No
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read one snapshot version."""
     return spark.read.parquet(path)

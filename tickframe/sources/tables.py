@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` of a data folder is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -24,6 +24,7 @@ CHANGE_SCHEMA = (
 
 
 def snapshot_version(state_root: str, batch_id: int) -> str:
+    """Folder of the snapshot written by micro-batch ``batch_id``."""
     return f"{state_root}/snapshots/v={batch_id}"
 
 
@@ -84,4 +85,5 @@ def current_snapshot(spark: SparkSession, state_root: str, initial: str) -> Data
 
 
 def all_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every outcome the record stream has written, across micro-batches."""
     return spark.read.parquet(f"{state_root}/outcomes").drop("batch")
