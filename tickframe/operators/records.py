@@ -160,8 +160,9 @@ def replay_changes(
 
     # Final state per touched key (one row per key): last presence, last write of
     # each field, and whether the key was stored before.
-    final = last_value(keyed, "key", "seq", ["presence", *[f"w_{f}" for f in fields]]).join(
-        keyed.groupBy("key").agg(F.max("b_exists").alias("was_stored")), "key"
+    final = last_value(
+        keyed, "key", "seq", ["presence", *[f"w_{f}" for f in fields]],
+        extra=[F.max("b_exists").alias("was_stored")],
     )
     # Stored records: kept unless finally absent, each field its last write if any.
     stored = table.join(final, table[KEY] == final["key"], "left").where(

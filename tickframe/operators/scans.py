@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 16
@@ -64,11 +64,22 @@ def last_before(
     return joined.drop(*drop)
 
 
-def last_value(df: DataFrame, key: str, order: str, cols: Sequence[str], suffix: str = "_last") -> DataFrame:
-    """Per key, the last non-null value of each column in ``order`` (a partial aggregate)."""
+def last_value(
+    df: DataFrame,
+    key: str,
+    order: str,
+    cols: Sequence[str],
+    suffix: str = "_last",
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Per key, the last non-null value of each column in ``order`` (a partial aggregate).
+
+    ``extra`` adds further aggregate expressions to the same grouping.
+    """
     return df.groupBy(key).agg(
         *[
             F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"{c}{suffix}")
             for c in cols
-        ]
+        ],
+        *extra,
     )
