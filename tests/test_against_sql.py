@@ -57,6 +57,7 @@ CASES = {
     "ema_store_drift": (serving_jobs.ema_store_drift, serving_sql.EMA_STORE_DRIFT_SQL),
     "bar_coverage_report": (tick_jobs.bar_coverage_report, tick_sql.BAR_COVERAGE_SQL),
     "ema_signal_returns": (tick_jobs.ema_signal_returns, tick_sql.EMA_SIGNAL_RETURNS_SQL),
+    "ema_store_state": (store_jobs.ema_store_state, serving_sql.EMA_STORE_STATE_SQL),
 }
 
 

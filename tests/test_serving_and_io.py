@@ -155,3 +155,19 @@ def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
     out = f"{scratch}/report"
     assert main(["tick_quality_report", "--data", f"{data_root}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() >= 1
+
+
+def test_incremental_update_from_a_state_table(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    raw = spark.read.parquet(f"{folder}/ticks.parquet")
+    cutoff = dt.datetime(2031, 3, 10)
+    full = store_jobs.ema_pipeline(raw)
+    store = f"{scratch}/store"
+    sink_documents(full.where(F.col("timestamp") < ntz_literal(cutoff)), store)
+    state = store_jobs.series_state(scan_documents(spark, store))
+    state.write.parquet(f"{scratch}/state")
+    store_jobs.extend_ema_store(raw, store, cutoff, state=spark.read.parquet(f"{scratch}/state"))
+    got = {(r.id, r.sectype, r.timestamp): r.ema for r in scan_documents(spark, store).collect()}
+    want = {(r.id, r.sectype, r.timestamp): r.ema for r in full.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == want[k] for k in want)

@@ -29,6 +29,7 @@ JOBS: dict[str, tuple[Job, str]] = {
     "sink_documents": (store_jobs.sink_ema_documents, "EMA rows appended to a fresh store and read back"),
     "upsert_ema_store": (store_jobs.upsert_ema_store, "fresh EMA rows merged into the stored documents"),
     "ema_incremental_update": (store_jobs.ema_incremental_update, "EMA store extended past a cutoff"),
+    "ema_store_state": (store_jobs.ema_store_state, "each stored series' latest bar time and EMA"),
     "chart_from_ticks": (store_jobs.chart_from_ticks, "EMA rows shaped into per-instrument charts"),
     "scan_documents": (serving_jobs.documents, "stored EMA documents"),
     "trade_event_view": (serving_jobs.trade_event_view, "stored documents as trade events"),

@@ -61,3 +61,11 @@ SELECT id, sectype, count(*) AS documents, count(recomputed) AS checked,
             THEN 1 ELSE 0 END) AS BIGINT) AS drifted,
   max(abs(ema - recomputed)) AS max_abs_drift
 FROM joined GROUP BY id, sectype"""
+
+EMA_STORE_STATE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, sectype ORDER BY "timestamp" DESC NULLS LAST, ema DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY id, sectype) AS documents
+  FROM ema_documents
+)
+SELECT id, sectype, "timestamp", ema, documents FROM ranked WHERE rn = 1"""

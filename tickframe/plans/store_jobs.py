@@ -93,19 +93,39 @@ def upsert_ema_store(spark: SparkSession, folder: str) -> DataFrame:
     return scan_documents(spark, version).select(*EMA_COLUMNS)
 
 
+def series_state(stored: DataFrame, before=None) -> DataFrame:
+    """Per series, the latest stored bar (optionally before a time): id, sectype, timestamp, seed.
+
+    One row per series, from a partial-plus-final aggregate. Keeping this table
+    next to the store lets an incremental update skip the store's history.
+    """
+    rows = stored if before is None else stored.where(F.col("timestamp") < before)
+    return rows.groupBy("id", "sectype").agg(_newest()).select(
+        "id", "sectype", F.col("s.timestamp").alias("timestamp"), F.col("s.ema").alias("seed")
+    )
+
+
+def _newest() -> F.Column:
+    """The row with the latest time; among equal times the greatest EMA (nulls lowest)."""
+    return F.max(F.struct("timestamp", "ema")).alias("s")
+
+
 def extend_ema_store(
     raw: DataFrame,
     store: str,
     cutoff: dt.datetime,
     width_seconds: int = BUCKET_SECONDS,
     span: int = SPAN,
+    state: DataFrame | None = None,
 ) -> None:
     """Append EMA rows for the bars at or after ``cutoff``, continuing each series.
 
     Each series starts from the EMA of its latest stored bar before the cutoff (0
-    for a new series), so history is never recomputed. Bars already in the store
-    are not appended again, so rerunning for the same cutoff changes nothing.
-    ``cutoff`` should fall on a bucket edge.
+    for a new series), so history is never recomputed. ``state`` may supply those
+    latest bars (``series_state`` of the store before the cutoff); otherwise they
+    are read from the store. Bars already in the store are not appended again, so
+    rerunning for the same cutoff changes nothing. ``cutoff`` should fall on a
+    bucket edge.
     """
     spark = raw.sparkSession
     cut = ntz_literal(cutoff)
@@ -113,11 +133,9 @@ def extend_ema_store(
         F.col("bucket_start") >= time_bucket_start(cut, width_seconds)
     )
     stored = scan_documents(spark, store)
-    state = (
-        stored.where(F.col("timestamp") < cut)
-        .groupBy("id", "sectype")
-        .agg(F.max_by("ema", "timestamp").alias("seed"))
-    )
+    if state is None:
+        state = series_state(stored, before=cut)
+    state = state.select("id", "sectype", "seed")
     cond = [bars["id"].eqNullSafe(state["id"]), bars["sectype"].eqNullSafe(state["sectype"])]
     seeded = bars.join(state, cond, "left").select(
         bars["id"], bars["sectype"], "last", "timestamp", "seed"
@@ -151,3 +169,10 @@ def ema_incremental_update(spark: SparkSession, folder: str, cutoff: dt.datetime
     extend_ema_store(raw, store, cutoff)
     rows = scan_documents(spark, store).where(F.col("timestamp") >= cut)
     return rows.select("id", "sectype", F.col("last").cast("float").alias("last"), "ema", "timestamp")
+
+
+def ema_store_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored series, the latest stored bar time and its EMA, with the series' document count."""
+    stored = scan_documents(spark, table_path(folder, "ema_documents"))
+    state = stored.groupBy("id", "sectype").agg(_newest(), F.count(F.lit(1)).alias("documents"))
+    return state.select("id", "sectype", "s.timestamp", "s.ema", "documents")
