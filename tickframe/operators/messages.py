@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.encoding import bytes_to_text
-from tickframe.functions.ticks import event_time, finite_price, is_finite, parse_trading_date, valid_time_of_day
-from tickframe.operators.cleaning import BAD_DATE, BAD_PRICE, BAD_TIME, INCOMPLETE, TICK_COLUMNS
+from tickframe.functions.ticks import event_time, finite_price, parse_trading_date
+from tickframe.operators.cleaning import TICK_COLUMNS, rejection_reason
 
 POSITION = ("topic", "partition", "offset")
 MALFORMED = "malformed_json"
@@ -68,7 +68,7 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     """Parse every message of ``topic`` as a tick, keeping position, fields and a reason.
 
     The payload is parsed once with ``from_json``; the tick fields are read as text
-    (a JSON number keeps its text, an absent field or JSON null is null, extra
+    (a JSON number is read as its decimal text, an absent field or JSON null is null, extra
     fields are ignored). ``reason`` is null for a usable tick, else the first
     failing check: empty payload, malformed JSON, not a JSON object, then the tick
     rules (incomplete, bad_price, bad_date, bad_time). The message key is not used.
@@ -93,13 +93,9 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
         .alias("format_error"),
         *TICK_COLUMNS,
     )
-    last = F.col("last")
     reason = F.coalesce(
         F.col("format_error"),
-        F.when(last.isNull() | F.col("trading_time").isNull() | F.col("trading_date").isNull(), F.lit(INCOMPLETE))
-        .when(~is_finite(finite_price(last)), F.lit(BAD_PRICE))
-        .when(parse_trading_date("trading_date").isNull(), F.lit(BAD_DATE))
-        .when(~valid_time_of_day("trading_time"), F.lit(BAD_TIME)),
+        rejection_reason(F.col("last"), F.col("trading_time"), F.col("trading_date")),
     )
     return fields.withColumn("reason", reason)
 
