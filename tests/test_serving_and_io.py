@@ -171,3 +171,27 @@ def test_incremental_update_from_a_state_table(spark, data_root, scratch):
     want = {(r.id, r.sectype, r.timestamp): r.ema for r in full.collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == want[k] for k in want)
+
+
+def test_incremental_updates_chain_through_state_tables(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    raw = spark.read.parquet(f"{folder}/ticks.parquet")
+    full = store_jobs.ema_pipeline(raw)
+    first_cut, second_cut = dt.datetime(2031, 3, 7), dt.datetime(2031, 3, 12)
+    store = f"{scratch}/store"
+    sink_documents(full.where(F.col("timestamp") < ntz_literal(first_cut)), store)
+    store_jobs.series_state(scan_documents(spark, store)).write.parquet(f"{scratch}/s0")
+    early = raw.where(~F.col("trading_date").isin("12-03-2031", "13-03-2031", "14-03-2031"))
+    for _ in range(2):  # a rerun for the same cutoff changes nothing
+        store_jobs.extend_ema_store(
+            early, store, first_cut, state=spark.read.parquet(f"{scratch}/s0"), state_out=f"{scratch}/s1_{_}"
+        )
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/s1_0").collect()), key=repr) == sorted(
+        map(tuple, spark.read.parquet(f"{scratch}/s1_1").collect()), key=repr
+    )
+    store_jobs.extend_ema_store(raw, store, second_cut, state=spark.read.parquet(f"{scratch}/s1_1"), state_out=f"{scratch}/s2")
+    got = {(r.id, r.sectype, r.timestamp): r.ema for r in scan_documents(spark, store).collect()}
+    want = {(r.id, r.sectype, r.timestamp): r.ema for r in full.collect()}
+    assert got == want
+    final_state = sorted(map(tuple, spark.read.parquet(f"{scratch}/s2").collect()), key=repr)
+    assert final_state == sorted(map(tuple, store_jobs.series_state(scan_documents(spark, store)).collect()), key=repr)

@@ -117,6 +117,7 @@ def extend_ema_store(
     width_seconds: int = BUCKET_SECONDS,
     span: int = SPAN,
     state: DataFrame | None = None,
+    state_out: str | None = None,
 ) -> None:
     """Append EMA rows for the bars at or after ``cutoff``, continuing each series.
 
@@ -126,6 +127,12 @@ def extend_ema_store(
     are read from the store. Bars already in the store are not appended again, so
     rerunning for the same cutoff changes nothing. ``cutoff`` should fall on a
     bucket edge.
+
+    With ``state_out``, the rows at or after the cutoff are staged once under the
+    checkpoint folder, the missing ones appended from there, and the state after
+    this update (the incoming state advanced by those rows) is written to
+    ``state_out`` for the next run, whose cutoff must come after every bar of
+    this one; a rerun writes the same state.
     """
     spark = raw.sparkSession
     cut = ntz_literal(cutoff)
@@ -135,12 +142,16 @@ def extend_ema_store(
     stored = scan_documents(spark, store)
     if state is None:
         state = series_state(stored, before=cut)
-    state = state.select("id", "sectype", "seed")
-    cond = [bars["id"].eqNullSafe(state["id"]), bars["sectype"].eqNullSafe(state["sectype"])]
-    seeded = bars.join(state, cond, "left").select(
+    seeds = state.select("id", "sectype", "seed")
+    cond = [bars["id"].eqNullSafe(seeds["id"]), bars["sectype"].eqNullSafe(seeds["sectype"])]
+    seeded = bars.join(seeds, cond, "left").select(
         bars["id"], bars["sectype"], "last", "timestamp", "seed"
     )
     extended = ema(seeded, spans=(span,), seed="seed").select(*EMA_COLUMNS)
+    if state_out:
+        staging = f"{run_folder(spark, 'extend_ema_store')}/rows"
+        extended.write.parquet(staging)
+        extended = spark.read.parquet(staging)
     present = stored.where(F.col("timestamp") >= cut).select(
         F.col("id").alias("p_id"), F.col("sectype").alias("p_sectype"), F.col("timestamp").alias("p_ts")
     )
@@ -152,6 +163,10 @@ def extend_ema_store(
         "left_anti",
     )
     sink_documents(fresh, store, mode="append")
+    if state_out:
+        before = state.select("id", "sectype", "timestamp", F.col("seed").alias("ema"))
+        after = before.unionByName(extended.select("id", "sectype", "timestamp", "ema"))
+        series_state(after).write.parquet(state_out)
 
 
 def ema_incremental_update(spark: SparkSession, folder: str, cutoff: dt.datetime = INCREMENT_CUTOFF) -> DataFrame:
