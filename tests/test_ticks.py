@@ -223,3 +223,15 @@ def test_only_hot_series_are_split(spark, data_root):
     assert some_hot.keys() == exact.keys()
     for k, v in exact.items():
         assert some_hot[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+def test_batch_job_writes_series_state(spark, scratch):
+    from tickframe.plans.store_jobs import run_tick_ema_job, series_state
+    from tickframe.sources.document_store import scan_documents
+
+    golden = _write(scratch, "golden.csv", GOLDEN_CSV)
+    store, state = f"{scratch}/store", f"{scratch}/state"
+    run_tick_ema_job(spark, golden, store, quarantine=f"{scratch}/q", state_out=state)
+    got = sorted(map(repr, map(tuple, spark.read.parquet(state).collect())))
+    want = sorted(map(repr, map(tuple, series_state(scan_documents(spark, store)).collect())))
+    assert got == want and len(got) == 4

@@ -29,6 +29,7 @@ def run_tick_ema_job(
     quarantine: str | None = None,
     mode: str = "append",
     fmt: str = "parquet",
+    state_out: str | None = None,
 ) -> None:
     """The batch job: tick CSV -> clean ticks -> 5-minute bars -> 38-span EMA -> store.
 
@@ -38,21 +39,28 @@ def run_tick_ema_job(
 
     With a quarantine, the CSV is parsed once into a staged Parquet table under
     the checkpoint folder; the quarantine and the EMA both read that table, so
-    the text feed is never scanned twice.
+    the text feed is never scanned twice. With ``state_out``, the EMA rows are
+    staged too and the per-series state of this run (``series_state``) is written
+    there, ready for ``extend_ema_store``.
     """
     raw = scan_tick_csv(spark, csv_paths)
-    if not quarantine:
-        sink_documents(ema_pipeline(raw), store, fmt=fmt, mode=mode)
-        return
-    staged_path = f"{run_folder(spark, 'tick_ema_job')}/staged"
-    cleaning.classify_ticks(raw).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    rejected = staged.where(F.col("reason").isNotNull()).select(*cleaning.TICK_COLUMNS, "reason")
-    rejected.write.mode("overwrite").parquet(quarantine)
-    ticks = staged.where(F.col("reason").isNull()).select(
-        "id", "sectype", F.col("price").alias("last"), "timestamp"
-    )
-    sink_documents(bar_ema(last_price_bars(ticks)), store, fmt=fmt, mode=mode)
+    work = run_folder(spark, "tick_ema_job")
+    if quarantine:
+        cleaning.classify_ticks(raw).write.parquet(f"{work}/staged")
+        staged = spark.read.parquet(f"{work}/staged")
+        rejected = staged.where(F.col("reason").isNotNull()).select(*cleaning.TICK_COLUMNS, "reason")
+        rejected.write.mode("overwrite").parquet(quarantine)
+        ticks = staged.where(F.col("reason").isNull()).select(
+            "id", "sectype", F.col("price").alias("last"), "timestamp"
+        )
+        rows = bar_ema(last_price_bars(ticks))
+    else:
+        rows = ema_pipeline(raw)
+    if state_out:
+        rows.write.parquet(f"{work}/rows")
+        rows = spark.read.parquet(f"{work}/rows")
+        series_state(rows).write.parquet(state_out)
+    sink_documents(rows, store, fmt=fmt, mode=mode)
 
 
 def tick_ema_from_csv(spark: SparkSession, csv_paths: str | Sequence[str], work: str) -> DataFrame:
