@@ -47,3 +47,9 @@ def test_stored_series_scan_reads_needed_columns_only(spark, data_root, capsys):
     plan = _plan(serving_jobs.chart_series(spark, f"{data_root}/sf0.001"), capsys)
     read = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
     assert "last" not in read
+
+
+def test_time_range_reaches_the_scan(spark, data_root, capsys):
+    plan = _plan(serving_jobs.chart_series_between(spark, f"{data_root}/sf0.001"), capsys)
+    pushed = re.search(r"PushedFilters: \[([^\n]*)\]", plan).group(1)
+    assert "GreaterThanOrEqual(timestamp," in pushed and "LessThan(timestamp," in pushed
