@@ -11,7 +11,7 @@ from tickframe.operators import records
 from tickframe.operators.smoothing import alpha, ema
 
 T0 = dt.datetime(2031, 3, 3, 8)
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 series_rows = st.lists(
     st.tuples(
