@@ -117,9 +117,10 @@ def publish(
     """Publish (key, value) text rows to ``topic`` in one batch, from the executors.
 
     Equal non-null keys land in one partition (a hash of the key, like Kafka's
-    default partitioner); keyless messages spread by value. With ``order_by``, the
-    messages of each partition take offsets in that order. Publishing twice appends
-    everything twice.
+    default partitioner); keyless messages spread by value. Each topic partition
+    is its own folder, so a reader of one partition skips the rest. With
+    ``order_by``, the messages of each partition take offsets in that order.
+    Publishing twice appends everything twice.
     """
     if fmt == "kafka":
         (
@@ -144,7 +145,7 @@ def publish(
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )
-    out.write.mode("append").parquet(target)
+    out.write.mode("append").partitionBy("partition").parquet(target)
 
 
 def _next_offset(spark: SparkSession, target: str) -> int:
