@@ -195,3 +195,11 @@ def test_incremental_updates_chain_through_state_tables(spark, data_root, scratc
     assert got == want
     final_state = sorted(map(tuple, spark.read.parquet(f"{scratch}/s2").collect()), key=repr)
     assert final_state == sorted(map(tuple, store_jobs.series_state(scan_documents(spark, store)).collect()), key=repr)
+
+
+def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
+    from tickframe.workspace import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    a, b = run_folder(spark, "job"), run_folder(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
