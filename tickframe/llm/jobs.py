@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.language_id import fit_language_model, identify_language
 from tickframe.llm.near_dedup import near_duplicate_groups
 from tickframe.llm.packing import pack_documents
+from tickframe.llm.quality_classifier import fit_quality_model, score_quality
 from tickframe.llm.substring_dedup import remove_repeated_passages
+from tickframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from tickframe.sources.tables import read_table
 
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -20,6 +23,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _fold(folds: int) -> Column:
+    """A stable fold number per document."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _words_digest(text: Column) -> Column:
     """SHA-256 of the words joined by one space; of nothing for a null text."""
     return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _SPACES, " ")), 256)
@@ -39,3 +47,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its shingle set and its group of near copies."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score per document, learned from two of three folds of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(3) == 1
+    model = fit_toxicity_model(docs.where(~held_out), read_table(spark, folder, "labels"))
+    scored = score_toxicity(docs, model, "doc_id", held_out.alias("held_out"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_matches")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language per document, learned from four of five folds."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
+    return identify_language(docs, fit_language_model(docs.where(~held_out)), "doc_id", held_out.alias("held_out"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score per document, learned from four of five folds of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
+    model = fit_quality_model(docs.where(~held_out), read_table(spark, folder, "labels"))
+    scored = score_quality(docs, model, "doc_id", held_out.alias("held_out"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
