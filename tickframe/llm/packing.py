@@ -9,12 +9,14 @@ pieces, one record per side of each cut. Only the last sequence can be short.
 
 from __future__ import annotations
 
-import os
+import functools
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,6 @@ from tickframe.llm.words import chunks
 
 WIDTH = 1024
 END_TOKEN = 0
-CACHE_ENTRIES = 400_000
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -32,65 +33,37 @@ PIECE_SCHEMA = (
 )
 
 
-class CachedTokenizer:
-    """Byte-level BPE ids of whole texts, remembering the ids of each space-separated part.
+#: How byte-level BPE vocabularies of this family split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_names() -> dict[str, int]:
+    """The printable character that stands for each byte in a vocabulary file."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-    A single space or line feed between two non-space characters always starts a new
-    pre-token, so a text made only of such parts can be encoded part by part. Any other
-    text is encoded in one piece. Ids are little-endian unsigned 32-bit integers.
-    """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._parts: dict[str, bytes | None] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _learn(self, parts: set[str]) -> None:
-        if len(self._parts) + len(parts) > CACHE_ENTRIES:
-            self._parts.clear()
-        plain = []
-        for part in parts:
-            body = part[1:] if part[:1] == "\n" else part
-            if body and body == body.strip():
-                plain.append(part)
-            else:
-                self._parts[part] = None
-        texts = [p if p[0] == "\n" else " " + p for p in plain]
-        for part, found in zip(plain, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self._parts[part] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode_many(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [t.replace("\n", " \n").split(" ") if t else [] for t in texts]
-        wanted = {p for parts in split for p in parts[1:]}
-        if missing := wanted.difference(self._parts):
-            self._learn(missing)
-            if len(missing) < len(wanted) and (lost := wanted.difference(self._parts)):
-                self._learn(lost)
-        known = self._parts
-        for text, parts in zip(texts, split, strict=True):
-            if not text:
-                yield b""
-                continue
-            ids = [known[p] for p in parts[1:]]
-            if None in ids or not parts[0] or parts[0] != parts[0].strip():
-                yield self._encode(text)
-            else:
-                yield self._encode(parts[0]) + b"".join(ids)
+@functools.lru_cache(maxsize=2)
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """A byte-level BPE vocabulary in the `tokenizers` JSON format, whose ids follow its merges."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    names = _byte_names()
+    ranks = {bytes(names[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, part, part_start, n_tokens, ids: token streams with their place in the partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, end = CachedTokenizer(tokenizer_path), np.array([END_TOKEN], dtype="<u4").tobytes()
+        encoding = load_encoding(tokenizer_path)
         part, at = TaskContext.get().partitionId(), 0
         for batch in chunks(batches):
-            ids = [x + end for x in tokenizer.encode_many(batch.column("text").to_pylist())]
+            texts = batch.column("text").to_pylist()
+            ids = [np.array([*encoding.encode(t or "", allowed_special="all"), END_TOKEN], dtype="<u4").tobytes() for t in texts]
             counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             starts = at + np.cumsum(counts) - counts
             at += int(counts.sum())
