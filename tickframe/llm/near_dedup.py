@@ -35,11 +35,15 @@ SKETCH = TREES * PREFIX
 REGION, REGION_APART = 48, 1024
 NEIGHBOURS = 4
 BEST = 2
-#: Estimates from 64 minima may fall this far below the threshold (about four deviations).
-SLACK = 0.18
+#: Minima for a closer estimate, taken only of documents that have a candidate.
+FINE = 256
+#: Estimates may fall this far below the threshold (about four deviations) with either number.
+SLACK, SLACK_FINE = 0.18, 0.09
+#: Up to this many ids (a few dozen MB) may be broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TERMS = np.random.default_rng(8).integers(1, 2**63, SKETCH, dtype=np.uint64)
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_TERMS = np.random.default_rng(8).integers(1, 2**63, FINE, dtype=np.uint64)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -66,20 +70,25 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.n
     return (np.concatenate(sets) if sets else values), offsets
 
 
+def minima_of(values: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
+    """The first `n` MinHash values of each set (zeros for an empty one)."""
+    full = np.flatnonzero(np.diff(offsets))
+    out = np.zeros((len(offsets) - 1, n), dtype=np.uint64)
+    for k in range(n) if len(full) else ():
+        out[full, k] = np.minimum.reduceat(values * _FACTORS[k] + _TERMS[k], offsets[full])
+    return mix(out)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         values, offsets = shingle_sets(batch.column("text"))
         sizes = np.diff(offsets)
         full = np.flatnonzero(sizes)
-        minima = np.zeros((batch.num_rows, SKETCH), dtype=np.uint64)
         prints = np.zeros((batch.num_rows, 2), dtype=np.uint64)
         if len(full):
-            begins = offsets[full]
-            for k in range(SKETCH):
-                minima[full, k] = np.minimum.reduceat(values * _FACTORS[k] + _TERMS[k], begins)
-            prints[full, 0] = np.add.reduceat(values, begins)
-            prints[full, 1] = np.add.reduceat(mix(values), begins)
-        mixed = mix(minima)
+            prints[full, 0] = np.add.reduceat(values, offsets[full])
+            prints[full, 1] = np.add.reduceat(mix(values), offsets[full])
+        mixed = minima_of(values, offsets, SKETCH)
         trees = mix((mixed.reshape(-1, TREES, PREFIX) * np.array([3, 5, 7, 11], dtype=np.uint64)).sum(axis=2, dtype=np.uint64))
         sketch = (mixed & np.uint64(0xFF)).astype(np.uint8)
         cells = [batch.column("doc_id"), pa.array(sizes.astype(np.int64))]
@@ -102,10 +111,11 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketch = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint8).reshape(n, SKETCH)
             trees = np.frombuffer(b"".join(part.column("trees").to_pylist()), np.uint8).reshape(n, TREES, 8)
             for t in range(TREES):
+                # Rows of different trees never share a prefix, so one sort serves all orders.
                 keys = np.hstack([trees[:, t], np.roll(sketch, -PREFIX * (t + 1), axis=1)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, t, np.int32)), pa.array([k.tobytes() for k in keys], pa.binary()), part.column("node"), part.column("label")],
-                    names=["tree", "key", "node", "label"],
+                    [pa.array([k.tobytes() for k in keys], pa.binary()), *(part.column(c) for c in ("node", "label", "fine"))],
+                    names=["key", "node", "label", "fine"],
                 )
 
 
@@ -128,7 +138,7 @@ def _regions(keys: np.ndarray, low: int, high: int, most: int) -> Iterator[tuple
 def _candidates(limit: float, apart: bool):
     """Pairs of neighbours that may reach the threshold: the best of each, or all that are apart."""
 
-    def pairs(keys: np.ndarray, nodes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(keys: np.ndarray, nodes: np.ndarray, labels: np.ndarray, fine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         prefix = keys[:, :8].copy().view(">u8").ravel()
         sketch = np.ascontiguousarray(keys[:, 8:])
         cut = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1], [True])))
@@ -140,7 +150,7 @@ def _candidates(limit: float, apart: bool):
                 if whole and apart:
                     for c in range(a, b, 32):
                         rows = slice(c, min(c + 32, b))
-                        like = (sketch[rows, None, :] == sketch[None, a:b, :]).mean(axis=2)
+                        like = (fine[rows, None, :] == fine[None, a:b, :]).mean(axis=2)
                         i, j = np.nonzero((like >= limit) & (labels[rows, None] != labels[None, a:b]))
                         left.append(nodes[c + i])
                         right.append(nodes[a + j])
@@ -154,7 +164,7 @@ def _candidates(limit: float, apart: bool):
                 else:
                     for step in range(1, NEIGHBOURS + 1):
                         i = np.arange(a, b - step)
-                        ok = (sketch[i] == sketch[i + step]).mean(axis=1) >= limit
+                        ok = (fine[i] == fine[i + step]).mean(axis=1) >= limit
                         if apart:
                             ok &= labels[i] != labels[i + step]
                         left.append(nodes[i[ok]])
@@ -168,7 +178,8 @@ def _candidates(limit: float, apart: bool):
         def flush(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(rows)
             keys = np.frombuffer(b"".join(table.column("key").to_pylist()), np.uint8).reshape(table.num_rows, -1)
-            a, b = pairs(keys, table.column("node").to_numpy(), table.column("label").to_numpy())
+            fine = np.frombuffer(b"".join(table.column("fine").to_pylist()), np.uint8).reshape(table.num_rows, -1) if apart else keys[:, 8:]
+            a, b = pairs(keys, table.column("node").to_numpy(), table.column("label").to_numpy(), fine)
             if len(a):
                 both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], names=["a", "b"])
@@ -193,8 +204,8 @@ def _candidates(limit: float, apart: bool):
 
 
 def _forest_pairs(nodes: DataFrame, limit: float, apart: bool) -> DataFrame:
-    """a, b: candidate pairs among rows of node, label, sketch and trees."""
-    grown = nodes.select("node", "label", "sketch", "trees").mapInArrow(_grow, "tree int, key binary, node long, label long")
+    """a, b: candidate pairs among rows of node, label, sketch, trees and (if apart) fine."""
+    grown = nodes.select("node", "label", "sketch", "trees", "fine").mapInArrow(_grow, "key binary, node long, label long, fine binary")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Ranges of the whole key: even a region with most documents is shared by several tasks.
     ordered = grown.repartitionByRange(parts, "key", "node").sortWithinPartitions("key", "node")
@@ -205,7 +216,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         values, offsets = shingle_sets(batch.column("text"))
         sets = [values[a:b].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
+        fine = (minima_of(values, offsets, FINE) & np.uint64(0xFF)).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary()), pa.array([f.tobytes() for f in fine], pa.binary())], names=["node", "shingles", "fine"])
 
 
 def _confirm(percent: int):
@@ -238,20 +250,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     each gets its own result row. Rows without an id have a null group and are kept. Other
     columns are ignored; an empty table gives an empty result.
     """
-    limit = percent / 100 - SLACK
     known = staged(signatures(docs))
     # Equal sets are one node, named by the smallest document.
     prints = known.where("print is not null and doc_id is not null").groupBy("print").agg(F.min(F.struct("doc_id", "sketch", "trees")).alias("s"))
-    nodes = prints.select("print", F.col("s.doc_id").alias("node"), F.col("s.doc_id").alias("label"), "s.sketch", "s.trees")
-    near = staged(_forest_pairs(nodes, limit, apart=False))
-    involved = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+    nodes = prints.select("print", F.col("s.doc_id").alias("node"), F.col("s.doc_id").alias("label"), "s.sketch", "s.trees", F.lit(None).cast("binary").alias("fine"))
+    near = staged(_forest_pairs(nodes, percent / 100 - SLACK, apart=False))
+    involved = staged(near.select(F.col("a").alias("node")).union(near.select("b")).distinct())
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(involved, "node", "left_semi")
-    sets = staged(texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+    sets = staged(texts.mapInArrow(_sets, "node long, shingles binary, fine binary").dropDuplicates(["node"]))
     links = _confirmed(near, sets, percent)
     groups = staged(connected_components(links))
-    members = nodes.drop("label").join(involved, "node", "left_semi").join(groups, "node", "left")
-    apart = members.select("node", F.coalesce("component", "node").alias("label"), "sketch", "trees")
-    more = _confirmed(_forest_pairs(apart, limit, apart=True), sets, percent)
+    members = nodes.select("node", "sketch", "trees").join(involved, "node", "left_semi").join(sets.select("node", "fine"), "node").join(groups, "node", "left")
+    apart = members.select("node", F.coalesce("component", "node").alias("label"), "sketch", "trees", "fine")
+    more = _confirmed(_forest_pairs(apart, percent / 100 - SLACK_FINE, apart=True), sets, percent)
     group_links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(more.unionByName(group_links))
     named = nodes.select("print", "node").join(final, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
