@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.language_id import fit_language_model, identify_language
+from tickframe.llm.language_model import score_texts
 from tickframe.llm.near_dedup import near_duplicate_groups
 from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality_classifier import fit_quality_model, score_quality
@@ -69,3 +70,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality_model(docs.where(~held_out), read_table(spark, folder, "labels"))
     scored = score_quality(docs, model, "doc_id", held_out.alias("held_out"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability per document under a model of nine of ten folds."""
+    held_out = _fold(10) == 0
+    return score_texts(read_table(spark, folder, "documents"), held_out, "doc_id", held_out.alias("held_out"))
