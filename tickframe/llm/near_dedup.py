@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.staging import staged
+from tickframe.llm.staging import joinable, staged
 from tickframe.llm.words import chunks, hash_words, mix, window_rows, windows
 
 SHINGLE = 5
@@ -32,15 +32,13 @@ TREES = 16
 PREFIX = 4
 SKETCH = TREES * PREFIX
 #: Largest regions compared whole: on the first pass, and between documents still apart.
-REGION, REGION_APART = 48, 1024
+REGION, REGION_APART = 48, 4096
 NEIGHBOURS = 4
 BEST = 2
 #: Minima for a closer estimate, taken only of documents that have a candidate.
 FINE = 256
 #: Estimates may fall this far below the threshold (about four deviations) with either number.
 SLACK, SLACK_FINE = 0.18, 0.09
-#: Up to this many ids (a few dozen MB) may be broadcast; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = np.random.default_rng(8).integers(1, 2**63, FINE, dtype=np.uint64)
@@ -113,8 +111,13 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for t in range(TREES):
                 # Rows of different trees never share a prefix, so one sort serves all orders.
                 keys = np.hstack([trees[:, t], np.roll(sketch, -PREFIX * (t + 1), axis=1)])
+                marks = part.column("fine")
+                if not marks.null_count:
+                    prefixes = trees[:, :, 4:].copy()
+                    prefixes[:, t:] = part.column("node").to_numpy().astype("<u4").view(np.uint8).reshape(n, 1, 4)
+                    marks = pa.array([f + p.tobytes() for f, p in zip(marks.to_pylist(), prefixes, strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k.tobytes() for k in keys], pa.binary()), *(part.column(c) for c in ("node", "label", "fine"))],
+                    [pa.array([k.tobytes() for k in keys], pa.binary()), part.column("node"), part.column("label"), marks],
                     names=["key", "node", "label", "fine"],
                 )
 
@@ -141,6 +144,8 @@ def _candidates(limit: float, apart: bool):
     def pairs(keys: np.ndarray, nodes: np.ndarray, labels: np.ndarray, fine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         prefix = keys[:, :8].copy().view(">u8").ravel()
         sketch = np.ascontiguousarray(keys[:, 8:])
+        # The prefixes of earlier orders come behind the fine minima; others are unique fillers.
+        earlier, fine = fine[:, FINE:].copy().view("<u4"), fine[:, :FINE]
         cut = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1], [True])))
         left, right = [], []
         for low, high in zip(cut[:-1][np.diff(cut) > 1], cut[1:][np.diff(cut) > 1], strict=True):
@@ -151,7 +156,11 @@ def _candidates(limit: float, apart: bool):
                     for c in range(a, b, 32):
                         rows = slice(c, min(c + 32, b))
                         like = (fine[rows, None, :] == fine[None, a:b, :]).mean(axis=2)
-                        i, j = np.nonzero((like >= limit) & (labels[rows, None] != labels[None, a:b]))
+                        i, j = np.nonzero((like >= limit) & (labels[rows, None] < labels[None, a:b]))
+                        if 2 * (high - low) <= REGION_APART:
+                            # A pair that an earlier order also brings together was found there.
+                            first = ~(earlier[c + i] == earlier[a + j]).any(axis=1)
+                            i, j = i[first], j[first]
                         left.append(nodes[c + i])
                         right.append(nodes[a + j])
                 elif whole:
@@ -255,9 +264,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     prints = known.where("print is not null and doc_id is not null").groupBy("print").agg(F.min(F.struct("doc_id", "sketch", "trees")).alias("s"))
     nodes = prints.select("print", F.col("s.doc_id").alias("node"), F.col("s.doc_id").alias("label"), "s.sketch", "s.trees", F.lit(None).cast("binary").alias("fine"))
     near = staged(_forest_pairs(nodes, percent / 100 - SLACK, apart=False))
-    involved = staged(near.select(F.col("a").alias("node")).union(near.select("b")).distinct())
-    if involved.count() <= BROADCAST_IDS:
-        involved = F.broadcast(involved)
+    involved = joinable(near.select(F.col("a").alias("node")).union(near.select("b")).distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(involved, "node", "left_semi")
     sets = staged(texts.mapInArrow(_sets, "node long, shingles binary, fine binary").dropDuplicates(["node"]))
     links = _confirmed(near, sets, percent)

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe.workspace import run_folder
 
 
+#: Up to this many short rows (a few dozen MB) may be broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
 def staged(df: DataFrame, codec: str = "zstd") -> DataFrame:
     """Write the rows once to a fresh folder under the checkpoint folder and read them from there."""
     path = run_folder(df.sparkSession, "llm")
     df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def joinable(df: DataFrame) -> DataFrame:
+    """Short rows (ids or hashes), staged, and marked for a broadcast only if they are few."""
+    rows = staged(df)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
