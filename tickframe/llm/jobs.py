@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.decontamination import contaminated_pairs
 from tickframe.llm.language_id import fit_language_model, identify_language
 from tickframe.llm.language_model import score_texts
+from tickframe.llm.line_rules import clean_lines
 from tickframe.llm.near_dedup import near_duplicate_groups
 from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality_classifier import fit_quality_model, score_quality
@@ -76,3 +78,15 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability per document under a model of nine of ten folds."""
     held_out = _fold(10) == 0
     return score_texts(read_table(spark, folder, "documents"), held_out, "doc_id", held_out.alias("held_out"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item found."""
+    return contaminated_pairs(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def line_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts of its text and whether line-first cleaning keeps it."""
+    return clean_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
