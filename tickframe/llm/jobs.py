@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.decontamination import contaminated_pairs
 from tickframe.llm.language_id import fit_language_model, identify_language
 from tickframe.llm.language_model import score_texts
+from tickframe.llm.licences import fit_licence_model, licence_notices
 from tickframe.llm.line_rules import clean_lines
 from tickframe.llm.near_dedup import near_duplicate_groups
 from tickframe.llm.packing import pack_documents
@@ -90,3 +91,9 @@ def line_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in the documents, one row per line and family."""
+    docs = read_table(spark, folder, "documents")
+    return licence_notices(docs, fit_licence_model(docs))
