@@ -48,17 +48,15 @@ def brute_force(books: list[dict], changes: list[dict], gen_key):
     return table, outcomes
 
 
-def _keys_of(spark, seqs):
-    df = spark.createDataFrame([(s,) for s in seqs], "seq bigint").select(
-        "seq", records.generated_key("seq").alias("k")
-    )
+def _keys_of(changes_df):
+    df = changes_df.select("seq", records.generated_key("seq").alias("k"))
     return {r.seq: r.k for r in df.collect()}
 
 
 def _check(spark, books_df, changes_df, block):
     books = [r.asDict() for r in books_df.collect()]
     changes = [r.asDict() for r in changes_df.collect()]
-    keys = _keys_of(spark, [c["seq"] for c in changes])
+    keys = _keys_of(changes_df)
     want_table, want_out = brute_force(books, changes, keys.__getitem__)
     replay = records.replay_changes(books_df, changes_df, block=block)
     got_out = {
@@ -167,3 +165,14 @@ def test_records_json_keeps_text(spark):
     books = spark.createDataFrame([("k1", " Étoile ", None, "ñ")], "_id string, title string, author string, synopsis string")
     (row,) = records.records_json(books).collect()
     assert json.loads(row.json) == {"_id": "k1", "title": " Étoile ", "synopsis": "ñ"}
+
+
+def test_logs_with_the_same_numbers_get_their_own_keys(spark):
+    table = spark.createDataFrame([], "_id string, title string, author string, synopsis string")
+    columns = "seq long, op string, _id string, title string, author string, synopsis string, requested_at timestamp"
+    for title in ("First", "Second"):
+        log = spark.createDataFrame([(1, "insert", None, title, "Someone", "Text", None)], columns)
+        replay = records.replay_changes(table, log)
+        assert [r.outcome for r in replay.outcomes.collect()] == ["inserted"]
+        table = spark.createDataFrame(replay.snapshot.collect(), replay.snapshot.schema)
+    assert {r.title for r in table.collect()} == {"First", "Second"}

@@ -153,3 +153,15 @@ def test_bars_stream_restarts_without_loss(spark, data_root, scratch):
     got = spark.read.parquet(bars).unionByName(spark.read.parquet(f"{scratch}/flushed"))
     parsed = messages.parse_tick_messages(log, TOPIC).select("id", "sectype", "last", "timestamp")
     assert _rows(got) == _rows(last_price_bars(parsed))
+
+
+def test_only_one_complete_object_is_a_tick(spark):
+    from tickframe.operators.messages import classify_tick_messages
+
+    # Made up for this test: one good payload and ways to spoil it.
+    good = '{"id":"A","sectype":"E","last":"1","trading_time":"09:00:00.000","trading_date":"03-03-2031"}'
+    payloads = [good, f" {good} ", good + good, good + "}", good.replace('"', "'"), f'{good},"v":{good}', f"[{good}]", "5"]
+    rows = [(None, bytearray(p.encode()), "tick-feed", 0, i) for i, p in enumerate(payloads)]
+    log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    reasons = [r.reason for r in classify_tick_messages(log).orderBy("offset").collect()]
+    assert reasons == [None, None, *["malformed_json"] * 4, "not_an_object", "not_an_object"]

@@ -213,16 +213,14 @@ def test_csv_files_with_another_layout_fail_loudly(spark, scratch):
         scan_tick_csv(spark, [first, second]).collect()
 
 
-def test_only_hot_series_are_split(spark, data_root):
+def test_day_chunks_match_the_sequential_walk(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/ema_documents.parquet").where("last IS NOT NULL").drop("ema")
     exact = {r._id: r.ema for r in ema(docs, order=("timestamp", "_id")).collect()}
     day = F.to_date("timestamp")
-    none_hot = {r._id: r.ema for r in ema(docs, order=("timestamp", "_id"), chunk=day, split_above=10**9).collect()}
-    assert none_hot == exact
-    some_hot = {r._id: r.ema for r in ema(docs, order=("timestamp", "_id"), chunk=day, split_above=20).collect()}
-    assert some_hot.keys() == exact.keys()
+    chunked = {r._id: r.ema for r in ema(docs, order=("timestamp", "_id"), chunk=day).collect()}
+    assert chunked.keys() == exact.keys()
     for k, v in exact.items():
-        assert some_hot[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
+        assert chunked[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
 
 
 def test_batch_job_writes_series_state(spark, scratch):

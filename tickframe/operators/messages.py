@@ -60,8 +60,8 @@ def topic_partition_offsets(log: DataFrame) -> DataFrame:
 
 
 _PAYLOAD_SCHEMA = ", ".join(f"{c} string" for c in TICK_COLUMNS) + ", _corrupt string"
-# One JSON object: starts with '{' and ends with '}', white space around allowed.
-_OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
+_PARSING = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+_OBJECT_START = r"^\s*\{"
 
 
 def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> DataFrame:
@@ -81,15 +81,18 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     parsed = msgs.select(
         *POSITION,
         text.alias("payload"),
-        F.inline(F.array(F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))),
+        F.inline(F.array(F.from_json(text, _PAYLOAD_SCHEMA, _PARSING))),
     )
     payload = F.col("payload")
+    # The parser stops after the first value; as the one element of an array, a payload
+    # with anything behind its object is not valid JSON.
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
     fields = parsed.select(
         *POSITION,
         "payload",
         F.when(payload.isNull(), F.lit(EMPTY))
-        .when(F.col("_corrupt").isNotNull() & payload.rlike(r"^\s*\{"), F.lit(MALFORMED))
-        .when(F.col("_corrupt").isNotNull() | ~payload.rlike(_OBJECT_TEXT), F.lit(NOT_OBJECT))
+        .when(~payload.rlike(_OBJECT_START), F.lit(NOT_OBJECT))
+        .when(F.col("_corrupt").isNotNull() | ~single, F.lit(MALFORMED))
         .alias("format_error"),
         *TICK_COLUMNS,
     )

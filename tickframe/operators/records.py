@@ -38,13 +38,15 @@ DELETED = "deleted"
 NOT_FOUND = "not_found"
 
 
-def generated_key(seq) -> F.Column:
-    """A lower-case UUID-shaped key derived from a request's sequence number.
+def generated_key(seq, fields: Sequence[str] = FIELDS) -> F.Column:
+    """A lower-case UUID-shaped key derived from a request's sequence number and content.
+
+    Another log that numbers its requests alike gets other keys for other records.
 
     Deterministic, so every query over the same log (snapshot and outcomes, or a
     rerun after a failure) agrees on it without materialising anything first.
     """
-    h = F.sha2(F.concat(F.lit("tickframe-record:"), F.col(seq).cast("string")), 256)
+    h = F.sha2(F.to_json(F.struct(F.col(seq).alias("seq"), *fields)), 256)
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),
@@ -101,7 +103,7 @@ def replay_changes(
     req = req.withColumn("valid_insert", is_insert & valid)
     req = req.withColumn(
         "key",
-        F.when(F.col("valid_insert") & F.col("given_key").isNull(), generated_key("seq")).otherwise(
+        F.when(F.col("valid_insert") & F.col("given_key").isNull(), generated_key("seq", fields)).otherwise(
             F.col("given_key")
         ),
     )

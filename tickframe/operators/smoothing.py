@@ -102,7 +102,6 @@ def ema(
     previous: bool = False,
     position: str | None = None,
     chunk=None,
-    split_above: int | None = None,
 ) -> DataFrame:
     """Add one EMA column per span, computed per series in ``order``.
 
@@ -117,15 +116,12 @@ def ema(
 
     ``chunk`` (a column expression that never decreases along ``order``, e.g. the
     day) splits each series so that no task has to walk a whole series: see
-    ``chunked_ema``. With ``split_above`` as well, only series of more rows than
-    that are split; all others take the exact sequential walk.
+    ``chunked_ema``.
     """
     if chunk is not None:
         if previous or position:
             raise ValueError("previous values and positions come from the sequential walk only")
-        if split_above is None:
-            return chunked_ema(df, chunk, spans, keys, order, price, seed, names)
-        return _split_hot_series(df, chunk, split_above, spans, keys, order, price, seed, names)
+        return chunked_ema(df, chunk, spans, keys, order, price, seed, names)
     spans = list(spans)
     if names is None:
         names = ["ema"] if len(spans) == 1 else [f"ema_{s}" for s in spans]
@@ -316,21 +312,3 @@ def signal_trades(signals: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
             "trade_return"
         ),
     )
-
-
-def _split_hot_series(df, chunk, split_above, spans, keys, order, price, seed, names) -> DataFrame:
-    """Sequential walk for ordinary series, chunked walk for series above ``split_above`` rows.
-
-    The hot series are found with a partial-plus-final count per series; there are
-    at most (rows / split_above) of them. Each row goes to exactly one path through
-    a null-safe semi- or anti-join on the series key.
-    """
-    keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > F.lit(split_above)).select(*[F.col(k).alias(f"_hot_{k}") for k in keys])
-    cond = [df[k].eqNullSafe(hot[f"_hot_{k}"]) for k in keys]
-    hot_rows = df.join(hot, cond, "left_semi")
-    cold_rows = df.join(hot, cond, "left_anti")
-    walked = ema(cold_rows, spans, keys, order, price, seed, names)
-    split = chunked_ema(hot_rows, chunk, spans, keys, order, price, seed, names)
-    return walked.unionByName(split)

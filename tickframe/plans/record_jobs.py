@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.encoding import missing_fields
 from tickframe.operators import records
 from tickframe.sources.snapshots import read_snapshot, write_snapshot
 from tickframe.sources.tables import read_table
@@ -47,7 +48,7 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     the request itself, are also written to a rejects table."""
     inserts = changes(spark, folder, "insert")
     labels = records.validate_records(inserts)
-    rejects = inserts.join(labels.where(~F.col("valid")).select("seq", "missing"), "seq")
+    rejects = inserts.withColumn("missing", missing_fields(records.FIELDS)).where(F.size("missing") > 0)
     rejects.write.parquet(f"{run_folder(spark, 'validate_records')}/rejects")
     return labels
 

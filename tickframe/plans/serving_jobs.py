@@ -16,8 +16,6 @@ from tickframe.sources.snapshots import write_snapshot
 from tickframe.sources.tables import table_path
 from tickframe.workspace import run_folder
 
-# Series with more stored rows than this are split into daily chunks for the EMA.
-HOT_SERIES_ROWS = 2_000_000
 CHART_START = dt.datetime(2031, 3, 5)
 CHART_END = dt.datetime(2031, 3, 7)
 
@@ -76,14 +74,14 @@ def stored_series_ema(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the 38-span EMA over each stored series (time, then _id order): _id, ema.
 
     Stored rows are not bounded per series the way bars are (reruns append
-    copies), so a series of more than ``HOT_SERIES_ROWS`` rows is split by day and
-    joined by its carried state; all others take the exact sequential walk.
+    copies), so every series is walked day by day and joined by its carried state.
     """
-    docs = documents(spark, folder).where(is_finite("last")).drop("ema")
-    by_day = F.to_date("timestamp")
-    return ema(
-        docs, spans=(38,), order=("timestamp", "_id"), chunk=by_day, split_above=HOT_SERIES_ROWS
-    ).select("_id", "ema")
+    return _recomputed(documents(spark, folder))
+
+
+def _recomputed(docs: DataFrame) -> DataFrame:
+    prices = docs.where(is_finite("last")).drop("ema")
+    return ema(prices, spans=(38,), order=("timestamp", "_id"), chunk=F.to_date("timestamp")).select("_id", "ema")
 
 
 def dedupe_ema_store(spark: SparkSession, folder: str) -> DataFrame:

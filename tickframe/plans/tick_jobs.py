@@ -10,6 +10,7 @@ from tickframe.operators import cleaning, series
 from tickframe.operators.bars import bar_coverage, last_per_bucket, last_price_bars
 from tickframe.operators.smoothing import bar_ema, crossover_signals, latest_per_series, multi_span_ema, signal_trades
 from tickframe.sources.tables import read_table
+from tickframe.workspace import run_folder
 
 BUCKET_SECONDS = 300
 SPAN = 38
@@ -71,8 +72,14 @@ def time_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw ticks the EMA job cannot use, with the first reason each fails."""
-    return cleaning.quarantine_ticks(raw_ticks(spark, folder))
+    """Raw ticks the EMA job cannot use, with the first reason each fails.
+
+    They are written to a quarantine table next to the clean ticks, in a fresh folder.
+    """
+    raw, path = raw_ticks(spark, folder), run_folder(spark, "quarantine_bad_ticks")
+    cleaning.timed_ticks(raw).write.parquet(f"{path}/clean")
+    cleaning.quarantine_ticks(raw).write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def tick_quality_report(spark: SparkSession, folder: str) -> DataFrame:
