@@ -17,7 +17,7 @@ Rules, applied in ascending ``seq``, each request seeing earlier effects:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -88,9 +88,13 @@ def replay_changes(
     changes: DataFrame,
     fields: Sequence[str] = FIELDS,
     block: int = DEFAULT_BLOCK,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Replay:
     """Replay ``changes`` against ``table`` in ascending ``seq``.
 
+    Both results come from the same replayed requests. A caller that uses both passes
+    ``stage``, which writes those requests once and reads them back.
+
     ``outcomes``: seq, op, _id (given, or generated for an accepted keyless insert),
     outcome, missing. ``snapshot``: the final collection with the table's columns.
     """
@@ -136,6 +140,8 @@ def replay_changes(
     for f in fields:
         keyed = keyed.withColumn(f"w_{f}", F.when(writes_all | writes_patch, F.col(f)))
     keyed = last_before(keyed, "key", "seq", [f"w_{f}" for f in fields], block=block)
+    if stage:
+        keyed = stage(keyed)
     for f in fields:
         keyed = keyed.withColumn(f"cur_{f}", F.coalesce(F.col(f"w_{f}_before"), F.col(f"b_{f}")))
 

@@ -9,7 +9,7 @@ from tickframe.functions.encoding import missing_fields
 from tickframe.operators import records
 from tickframe.sources.snapshots import read_snapshot, write_snapshot
 from tickframe.sources.tables import read_table
-from tickframe.workspace import run_folder
+from tickframe.workspace import run_folder, staged
 
 
 def books(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +55,11 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _outcomes_with_snapshot(spark: SparkSession, folder: str, op: str) -> DataFrame:
     """Replay one kind of request; write the new snapshot to a fresh location and
-    return the per-request outcomes. Generated keys are derived from ``seq``, so
-    snapshot and outcomes agree."""
-    replay = _replay(spark, folder, op)
+    return the per-request outcomes. The replayed requests are staged once, and both
+    come from there."""
+    replay = records.replay_changes(
+        books(spark, folder), changes(spark, folder, op), stage=lambda df: staged(df, f"{op}_records")
+    )
     write_snapshot(replay.snapshot, run_folder(spark, f"{op}_records"), "books")
     return replay.outcomes.select("seq", "_id", "outcome")
 

@@ -1,60 +1,84 @@
-"""Streaming record changes: each micro-batch is replayed onto the current snapshot.
+"""Streaming record changes: each micro-batch writes only the records it touched.
 
-The snapshot is versioned by micro-batch: batch ``b`` reads version ``b-1`` (or the
-starting table) and writes version ``b``; its outcomes go to their own folder. A
-replayed batch rewrites exactly its own outputs, so restarts neither skip nor
-reapply a request. Each version is a full copy of the collection; on a table
-format with MERGE the same replay would update it in place.
+The collection is its starting table plus a table of changed records that batches append
+to. A record's newest version counts; a deleted record leaves a marker. A batch counts once
+its commit row is written, as its last step. What an interrupted attempt left behind has no
+commit row and is never read, so a restart neither skips nor reapplies a request, and no
+file is replaced.
+
+To shorten the table of changes, write ``current_snapshot`` to a new place and start from it
+with a new state folder.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.operators.records import replay_changes
+from tickframe.operators.records import FIELDS, KEY, generated_key, replay_changes
+from tickframe.sources.snapshots import read_if_written
 from tickframe.sources.tables import stream_table
 from tickframe.streaming.common import with_trigger
+from tickframe.workspace import staged
 
 CHANGE_SCHEMA = (
     "seq bigint, op string, _id string, title string, author string, synopsis string, requested_at timestamp"
 )
+COMMIT_SCHEMA = "batch bigint, attempt string"
+CHANGED_SCHEMA = f"_id string, title string, author string, synopsis string, deleted boolean, {COMMIT_SCHEMA}"
+OUTCOME_SCHEMA = f"seq bigint, op string, _id string, outcome string, missing array<string>, {COMMIT_SCHEMA}"
 
 
-def snapshot_version(state_root: str, batch_id: int) -> str:
-    """Folder of the snapshot written by micro-batch ``batch_id``."""
-    return f"{state_root}/snapshots/v={batch_id}"
+def _commits(spark: SparkSession, state_root: str) -> DataFrame:
+    return read_if_written(spark, f"{state_root}/committed", COMMIT_SCHEMA)
 
 
-def latest_snapshot(spark: SparkSession, state_root: str, before: int, initial: str) -> DataFrame:
-    """The newest committed snapshot version older than ``before``, or the starting table.
+def _committed(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
+    """Rows of one of the stream's tables that belong to a committed batch."""
+    rows = read_if_written(spark, f"{state_root}/{name}", schema)
+    return rows.join(_commits(spark, state_root), ["batch", "attempt"], "left_semi")
 
-    Versions are found through one-row commit markers, so only a single number
-    reaches the driver.
-    """
-    try:
-        markers = spark.read.parquet(f"{state_root}/committed")
-    except AnalysisException:
-        return spark.read.parquet(initial)
-    top = markers.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    if top is None:
-        return spark.read.parquet(initial)
-    return spark.read.parquet(snapshot_version(state_root, int(top)))
+
+def current_snapshot(
+    spark: SparkSession, state_root: str, initial: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """The collection after every committed batch, or only its records named by ``keys``."""
+    stored = spark.read.parquet(initial).select(KEY, *FIELDS)
+    changed = _committed(spark, state_root, "changed", CHANGED_SCHEMA)
+    if keys is not None:
+        stored, changed = (df.join(keys, KEY, "left_semi") for df in (stored, changed))
+    newest_first = Window.partitionBy(KEY).orderBy(F.col("batch").desc())
+    newest = changed.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+    untouched = stored.join(newest.select(KEY), KEY, "left_anti")
+    return untouched.unionByName(newest.where("not deleted").select(KEY, *FIELDS))
+
+
+def all_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every outcome the record stream has written, across micro-batches."""
+    return _committed(spark, state_root, "outcomes", OUTCOME_SCHEMA).drop("batch", "attempt")
 
 
 def _apply_batch(initial: str, state_root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = latest_snapshot(spark, state_root, batch_id, initial).select(
-            "_id", "title", "author", "synopsis"
-        )
-        replay = replay_changes(current, batch)
-        replay.snapshot.write.mode("overwrite").parquet(snapshot_version(state_root, batch_id))
-        replay.outcomes.write.mode("overwrite").parquet(f"{state_root}/outcomes/batch={batch_id}")
-        marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("version"))
-        marker.write.mode("overwrite").parquet(f"{state_root}/committed/batch={batch_id}")
+        if not _commits(spark, state_root).where(F.col("batch") == batch_id).isEmpty():
+            return
+        commit = [F.lit(batch_id).cast("bigint").alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt")]
+
+        def append(rows: DataFrame, name: str) -> None:
+            rows.select("*", *commit).write.mode("append").parquet(f"{state_root}/{name}")
+
+        named = batch.select(F.coalesce(KEY, generated_key("seq")).alias(KEY)).distinct()
+        before = staged(current_snapshot(spark, state_root, initial, named), "record_changes")
+        replay = replay_changes(before, batch, stage=lambda df: staged(df, "record_changes"))
+        after = replay.snapshot.withColumn("deleted", F.lit(False))
+        touched = after.join(before.select(KEY).distinct(), KEY, "full")
+        append(touched.withColumn("deleted", F.coalesce("deleted", F.lit(True))), "changed")
+        append(replay.outcomes, "outcomes")
+        append(spark.range(1).select(), "committed")
 
     return apply
 
@@ -70,20 +94,10 @@ def start_record_changes(
 ) -> StreamingQuery:
     """Apply change requests arriving as Parquet files at ``changes`` to the collection.
 
-    ``initial`` is the starting snapshot; versions and outcomes go under ``state_root``.
+    ``initial`` is the starting table; changed records and outcomes go under ``state_root``.
     """
     stream = stream_table(spark, changes, CHANGE_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _apply_batch(initial, state_root)
     )
     return with_trigger(writer, trigger).start()
-
-
-def current_snapshot(spark: SparkSession, state_root: str, initial: str) -> DataFrame:
-    """The newest committed snapshot."""
-    return latest_snapshot(spark, state_root, 1 << 62, initial)
-
-
-def all_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every outcome the record stream has written, across micro-batches."""
-    return spark.read.parquet(f"{state_root}/outcomes").drop("batch")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,3 +46,10 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tickframe/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, so that later steps share its work."""
+    path = f"{run_folder(df.sparkSession, job)}/staged"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
