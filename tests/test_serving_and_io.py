@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import messages, serving
 from tickframe.plans import message_jobs, serving_jobs, store_jobs
 from tickframe.sources import message_log
-from tickframe.sources.document_store import scan_documents, sink_documents
+from tickframe.sources.document_store import scan_bars, scan_documents, sink_documents
 from tickframe.functions.ticks import ntz_literal
 
 DOC_SCHEMA = "_id string, id string, sectype string, last double, ema double, timestamp timestamp_ntz"
@@ -184,16 +184,15 @@ def test_incremental_updates_chain_through_state_tables(spark, data_root, scratc
     early = raw.where(~F.col("trading_date").isin("12-03-2031", "13-03-2031", "14-03-2031"))
     for _ in range(2):  # a rerun for the same cutoff changes nothing
         store_jobs.extend_ema_store(
-            early, store, first_cut, state=spark.read.parquet(f"{scratch}/s0"), state_out=f"{scratch}/s1_{_}"
+            early, store, first_cut, state=spark.read.parquet(f"{scratch}/s0"), state_out=f"{scratch}/s1"
         )
-    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/s1_0").collect()), key=repr) == sorted(
-        map(tuple, spark.read.parquet(f"{scratch}/s1_1").collect()), key=repr
-    )
-    store_jobs.extend_ema_store(raw, store, second_cut, state=spark.read.parquet(f"{scratch}/s1_1"), state_out=f"{scratch}/s2")
+    store_jobs.extend_ema_store(raw, store, second_cut, state=spark.read.parquet(f"{scratch}/s1"), state_out=f"{scratch}/s2")
     got = {(r.id, r.sectype, r.timestamp): r.ema for r in scan_documents(spark, store).collect()}
     want = {(r.id, r.sectype, r.timestamp): r.ema for r in full.collect()}
     assert got == want
-    final_state = sorted(map(tuple, spark.read.parquet(f"{scratch}/s2").collect()), key=repr)
+    final_state = sorted(
+        map(tuple, store_jobs.latest_state(spark.read.parquet(f"{scratch}/s2")).collect()), key=repr
+    )
     assert final_state == sorted(map(tuple, store_jobs.series_state(scan_documents(spark, store)).collect()), key=repr)
 
 
@@ -203,3 +202,51 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_a_late_tick_replaces_the_bars_it_changes(spark, scratch):
+    # Made-up ticks: the last one is reported after the first update.
+    columns = "id string, sectype string, last string, trading_time string, trading_date string"
+    ticks = [("A", "E", str(i), f"09:{5 * i:02d}:00.000", f"{day}-03-2031") for day in ("07", "10") for i in range(6)]
+    late = [("A", "E", "50", "09:11:00.000", "10-03-2031")]
+    cutoff, store, state = dt.datetime(2031, 3, 10), f"{scratch}/store", f"{scratch}/state"
+    day_one = spark.createDataFrame(ticks[:6], columns)
+    sink_documents(store_jobs.ema_pipeline(day_one), store, partition_by_date=False)
+    store_jobs.series_state(scan_documents(spark, store)).write.parquet(state)
+    for rows in (ticks, ticks + late, ticks + late):
+        raw = spark.createDataFrame(rows, columns)
+        store_jobs.extend_ema_store(raw, store, cutoff, state=spark.read.parquet(state), state_out=state)
+        got = {(r.id, r.timestamp): r.ema for r in scan_bars(spark, store, 300).collect()}
+        assert got == {(r.id, r.timestamp): r.ema for r in store_jobs.ema_pipeline(raw).collect()}
+    assert scan_documents(spark, store).count() == 12 + 4
+    (newest,) = store_jobs.latest_state(spark.read.parquet(state)).collect()
+    assert newest.seed == got["A", newest.timestamp]
+
+
+def test_a_time_filter_skips_the_folders_of_earlier_days(spark, scratch):
+    rows = _docs(spark, 2000)
+    sink_documents(rows, f"{scratch}/by_day", partition_by_date=True)
+    since = dt.datetime(2031, 3, 4, 3)
+    found = scan_documents(spark, f"{scratch}/by_day", since=since)
+    assert found.count() == rows.where(F.col("timestamp") >= ntz_literal(since)).count() > 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "trading_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_repeated_documents_are_no_drift_and_state_continues_a_store(spark, scratch):
+    docs = _docs(spark, 6).withColumn("id", F.lit("S")).drop("ema")
+    from tickframe.operators.smoothing import ema
+
+    right = ema(docs).select("_id", "id", "sectype", "last", "ema", "timestamp")
+    repeat = right.where("last = 2").withColumn("_id", F.lit("f" * 24))
+    right.unionByName(repeat).write.parquet(f"{scratch}/ema_documents.parquet")
+    (series,) = serving_jobs.ema_store_drift(spark, scratch).collect()
+    assert (series.documents, series.drifted) == (6, 0)
+    state = store_jobs.ema_store_state(spark, scratch)
+    columns = "id string, sectype string, last string, trading_time string, trading_date string"
+    raw = spark.createDataFrame([("S", "E", "8", "10:00:00.000", "04-03-2031")], columns)
+    store = f"{scratch}/new"
+    sink_documents(right.limit(0), store)
+    store_jobs.extend_ema_store(raw, store, dt.datetime(2031, 3, 4), state=state)
+    (row,) = scan_documents(spark, store).collect()
+    assert row.ema == 8 * (2 / 39) + state.first().seed * (1 - 2 / 39)

@@ -60,6 +60,12 @@ def test_parse_ticks_stream_equals_batch(spark, data_root, scratch):
     }
 
 
+def _emas_so_far(spark, scratch):
+    closed = spark.read.schema(bar_stream.EMA_SCHEMA).parquet(f"{scratch}/ema")
+    still_open = bar_stream.open_ema(spark.read.parquet(f"{scratch}/flushed"), closed)
+    return _rows(closed.unionByName(still_open))
+
+
 def test_bars_and_ema_streams_equal_batch(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     log_path = message_log_path(folder)
@@ -70,8 +76,8 @@ def test_bars_and_ema_streams_equal_batch(spark, data_root, scratch):
     want = last_price_bars(parsed)
     assert _rows(got) == _rows(want)
 
-    run_to_end(bar_stream.start_ema(spark, [f"{scratch}/bars", f"{scratch}/flushed"], f"{scratch}/ema", f"{scratch}/ec"))
-    ema_got = sorted((canon(tuple(r)) for r in spark.read.parquet(f"{scratch}/ema").collect()), key=repr)
+    run_to_end(bar_stream.start_ema(spark, f"{scratch}/bars", f"{scratch}/ema", f"{scratch}/ec"))
+    ema_got = _emas_so_far(spark, scratch)
     ema_want = sorted((canon(tuple(r)) for r in message_jobs.ema_from_log(read_log(spark, log_path)).collect()), key=repr)
     assert len(ema_got) == len(ema_want)
     assert all(close(g, w) for g, w in zip(ema_got, ema_want))
@@ -94,21 +100,22 @@ def test_record_changes_stream_restarts_without_loss(spark, data_root, scratch):
     assert _rows(records.all_outcomes(spark, state)) == _rows(want.outcomes)
 
 
-def test_ema_stream_state_survives_restart(spark, data_root, scratch):
-    folder = f"{data_root}/sf0.001"
-    log_path = message_log_path(folder)
-    bars, flushed = f"{scratch}/bars", f"{scratch}/flushed"
-    run_to_end(bar_stream.start_bars(spark, log_path, TOPIC, bars, f"{scratch}/bc", lateness="2 hours"))
-    spark.createDataFrame([], bar_stream.BAR_SCHEMA).write.parquet(flushed)
-    ema_sink, ema_ckpt = f"{scratch}/ema", f"{scratch}/ec"
-    run_to_end(bar_stream.start_ema(spark, [bars, flushed], ema_sink, ema_ckpt))
-    first = spark.read.parquet(ema_sink).count()
-    bar_stream.flush_open_bars(spark, f"{scratch}/bc", flushed)
-    run_to_end(bar_stream.start_ema(spark, [bars, flushed], ema_sink, ema_ckpt))
-    got = sorted((canon(tuple(r)) for r in spark.read.parquet(ema_sink).collect()), key=repr)
-    want = sorted((canon(tuple(r)) for r in message_jobs.ema_from_log(read_log(spark, log_path)).collect()), key=repr)
-    assert 0 < first < len(got)
-    assert len(got) == len(want)
+def test_ema_stream_goes_on_after_open_bars_were_read(spark, data_root, scratch):
+    log = read_log(spark, message_log_path(f"{data_root}/sf0.001"), TOPIC)
+    early = F.col("timestamp") < "2031-03-10"
+    source, counts = f"{scratch}/source", []
+    for name, part in (("a", early), ("b", ~early)):
+        log.where(part).write.parquet(f"{source}/{name}")
+        bars = bar_stream.start_bars(
+            spark, source + "/*", TOPIC, f"{scratch}/bars", f"{scratch}/bc", lateness="2 hours"
+        )
+        run_to_end(bars)
+        bar_stream.flush_open_bars(spark, f"{scratch}/bc", f"{scratch}/flushed")
+        run_to_end(bar_stream.start_ema(spark, f"{scratch}/bars", f"{scratch}/ema", f"{scratch}/ec"))
+        got = _emas_so_far(spark, scratch)
+        counts.append(len(got))
+    want = _rows(message_jobs.ema_from_log(log))
+    assert 0 < counts[0] < counts[1] == len(want)
     assert all(close(g, w) for g, w in zip(got, want))
 
 

@@ -205,12 +205,13 @@ def test_column_rules(spark):
         cleaning.project_ticks(once).collect()
 
 
-def test_csv_files_with_another_layout_fail_loudly(spark, scratch):
+def test_csv_files_are_read_by_their_own_header(spark, scratch):
     first = _write(scratch, "a.csv", "ID,SecType,Last,Trading time,Trading date\nA,E,1,09:00:00.000,08-11-2021\n")
-    second = _write(scratch, "b.csv", "SecType,ID,Last,Trading time,Trading date\nE,B,2,09:00:00.000,08-11-2021\n")
-    assert scan_tick_csv(spark, first).count() == 1
-    with pytest.raises(Exception):
-        scan_tick_csv(spark, [first, second]).collect()
+    second = _write(scratch, "b.csv", "SecType,ID,Last,Note,Trading date\nE,B,2,x,08-11-2021\n")
+    rows = scan_tick_csv(spark, [first, second]).collect()
+    assert {(r.id, r.sectype, r["last"], r.trading_time, r.note) for r in rows} == {
+        ("A", "E", "1", "09:00:00.000", None), ("B", "E", "2", None, "x")
+    }
 
 
 def test_day_chunks_match_the_sequential_walk(spark, data_root):
@@ -224,12 +225,32 @@ def test_day_chunks_match_the_sequential_walk(spark, data_root):
 
 
 def test_batch_job_writes_series_state(spark, scratch):
-    from tickframe.plans.store_jobs import run_tick_ema_job, series_state
+    from tickframe.plans.store_jobs import latest_state, run_tick_ema_job, series_state
     from tickframe.sources.document_store import scan_documents
 
     golden = _write(scratch, "golden.csv", GOLDEN_CSV)
     store, state = f"{scratch}/store", f"{scratch}/state"
     run_tick_ema_job(spark, golden, store, quarantine=f"{scratch}/q", state_out=state)
-    got = sorted(map(repr, map(tuple, spark.read.parquet(state).collect())))
+    got = sorted(map(repr, map(tuple, latest_state(spark.read.parquet(state)).collect())))
     want = sorted(map(repr, map(tuple, series_state(scan_documents(spark, store)).collect())))
     assert got == want and len(got) == 4
+
+
+def test_batch_job_takes_other_parameters_and_keeps_earlier_rejects(spark, scratch):
+    from tickframe.operators.bars import last_price_bars
+    from tickframe.plans.store_jobs import run_tick_ema_job
+    from tickframe.sources.document_store import scan_documents
+
+    golden = _write(scratch, "golden.csv", GOLDEN_CSV)
+    for run in (1, 2):
+        run_tick_ema_job(
+            spark, golden, f"{scratch}/store{run}", quarantine=f"{scratch}/q", width_seconds=60, span=3, seed=10.0
+        )
+    assert spark.read.parquet(f"{scratch}/q").count() == 6
+    bars = last_price_bars(cleaning.timed_ticks(scan_tick_csv(spark, golden)), 60).orderBy("timestamp").collect()
+    state, want = {}, {}
+    for bar in bars:
+        series = (bar.id, bar.sectype)
+        state[series] = (bar.last + state.get(series, 10.0)) / 2
+        want[*series, bar.timestamp] = pytest.approx(state[series])
+    assert {(r.id, r.sectype, r.timestamp): r.ema for r in scan_documents(spark, f"{scratch}/store1").collect()} == want

@@ -150,6 +150,19 @@ def bar_ema(bars: DataFrame, span: int = DEFAULT_SPAN, chunk: Column | None = No
     )
 
 
+def continued_ema(bars: DataFrame, state: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
+    """EMA rows of new bars, each series starting from its ``seed`` in ``state``, or from 0.
+
+    ``state`` holds at most one row per series.
+    """
+    seeds = state.select(F.col("id").alias("s_id"), F.col("sectype").alias("s_sectype"), "seed")
+    same_series = F.col("id").eqNullSafe(F.col("s_id")) & F.col("sectype").eqNullSafe(F.col("s_sectype"))
+    seeded = bars.select("id", "sectype", "last", "timestamp").join(seeds, same_series, "left")
+    return ema(seeded.drop("s_id", "s_sectype"), spans=(span,), seed="seed").select(
+        "id", "sectype", "last", "ema", "timestamp"
+    )
+
+
 def multi_span_ema(bars: DataFrame, spans: Sequence[int] = (38, 100), previous: bool = False) -> DataFrame:
     """Several EMAs side by side over the same bars: id, sectype, last, timestamp, ema_<span>...
 

@@ -93,5 +93,6 @@ def dedupe_ema_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def ema_store_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored series, how many stored EMA values disagree with a recomputation
-    from the stored prices, and by how much at most."""
-    return serving.ema_drift(documents(spark, folder), stored_series_ema(spark, folder))
+    from the stored prices, and by how much at most. Repeated documents count once."""
+    docs = serving.dedupe_documents(documents(spark, folder))
+    return serving.ema_drift(docs, _recomputed(docs))

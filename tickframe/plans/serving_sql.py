@@ -51,9 +51,10 @@ SELECT min(_id) AS _id, id, sectype, "last", ema, "timestamp"
 FROM ema_documents GROUP BY id, sectype, "last", ema, "timestamp\""""
 
 EMA_STORE_DRIFT_SQL = """
-WITH recomputed AS (""" + STORED_SERIES_EMA_SQL + """
+WITH stored AS (""" + DEDUPE_EMA_STORE_SQL + """
+), recomputed AS (""" + STORED_SERIES_EMA_SQL.replace("FROM ema_documents", "FROM stored") + """
 ), joined AS (
-  SELECT d.id, d.sectype, d.ema, r.ema AS recomputed FROM ema_documents d LEFT JOIN recomputed r USING (_id)
+  SELECT d.id, d.sectype, d.ema, r.ema AS recomputed FROM stored d LEFT JOIN recomputed r USING (_id)
 )
 SELECT id, sectype, count(*) AS documents, count(recomputed) AS checked,
   CAST(sum(CASE WHEN recomputed IS NOT NULL
@@ -68,4 +69,4 @@ WITH ranked AS (
          count(*) OVER (PARTITION BY id, sectype) AS documents
   FROM ema_documents
 )
-SELECT id, sectype, "timestamp", ema, documents FROM ranked WHERE rn = 1"""
+SELECT id, sectype, "timestamp", ema AS seed, documents FROM ranked WHERE rn = 1"""

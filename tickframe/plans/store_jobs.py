@@ -5,18 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.ticks import ntz_literal, time_bucket_start
 from tickframe.operators import cleaning, serving
 from tickframe.operators.bars import last_price_bars
-from tickframe.operators.smoothing import bar_ema, ema
+from tickframe.operators.smoothing import bar_ema, continued_ema, ema
 from tickframe.plans.tick_jobs import BUCKET_SECONDS, SPAN, ema_pipeline, raw_ticks
-from tickframe.sources.document_store import scan_documents, sink_documents
+from tickframe.sources.document_store import scan_bars, scan_documents, scan_writes, sink_documents
 from tickframe.sources.tables import table_path
 from tickframe.sources.tick_csv import scan_tick_csv
-from tickframe.workspace import run_folder
+from tickframe.workspace import run_folder, staged
 
 INCREMENT_CUTOFF = dt.datetime(2031, 3, 10)
 EMA_COLUMNS = ("id", "sectype", "last", "ema", "timestamp")
@@ -30,37 +30,41 @@ def run_tick_ema_job(
     mode: str = "append",
     fmt: str = "parquet",
     state_out: str | None = None,
+    width_seconds: int = BUCKET_SECONDS,
+    span: int = SPAN,
+    seed: float = 0.0,
+    options: dict[str, str] | None = None,
 ) -> None:
-    """The batch job: tick CSV -> clean ticks -> 5-minute bars -> 38-span EMA -> store.
+    """The batch job: tick CSV -> clean ticks -> last-price bars -> EMA -> store.
 
     Rows are appended to ``store`` by the executors (``mode="overwrite"`` replaces
-    it). Rejected raw rows, with their reason, go to ``quarantine`` when given.
-    Empty input writes an empty result and is not an error.
+    it); ``fmt`` and ``options`` name and configure its data source. Rejected raw rows,
+    with their reason, are appended to ``quarantine`` when given. Empty input writes an
+    empty result and is not an error.
 
     With a quarantine, the CSV is parsed once into a staged Parquet table under
     the checkpoint folder; the quarantine and the EMA both read that table, so
     the text feed is never scanned twice. With ``state_out``, the EMA rows are
-    staged too and the per-series state of this run (``series_state``) is written
+    staged too and the per-series state of this run (``series_state``) is appended
     there, ready for ``extend_ema_store``.
     """
     raw = scan_tick_csv(spark, csv_paths)
-    work = run_folder(spark, "tick_ema_job")
     if quarantine:
-        cleaning.classify_ticks(raw).write.parquet(f"{work}/staged")
-        staged = spark.read.parquet(f"{work}/staged")
-        rejected = staged.where(F.col("reason").isNotNull()).select(*cleaning.TICK_COLUMNS, "reason")
-        rejected.write.mode("overwrite").parquet(quarantine)
-        ticks = staged.where(F.col("reason").isNull()).select(
+        classified = staged(cleaning.classify_ticks(raw), "tick_ema_job")
+        rejected = classified.where(F.col("reason").isNotNull()).select(*cleaning.TICK_COLUMNS, "reason")
+        rejected.write.mode("append").parquet(quarantine)
+        ticks = classified.where(F.col("reason").isNull()).select(
             "id", "sectype", F.col("price").alias("last"), "timestamp"
         )
-        rows = bar_ema(last_price_bars(ticks))
     else:
-        rows = ema_pipeline(raw)
+        ticks = cleaning.timed_ticks(raw)
+    bars = last_price_bars(ticks, width_seconds).withColumn("seed", F.lit(float(seed)))
+    rows = ema(bars, spans=(span,), seed="seed").select(*EMA_COLUMNS)
+    if state_out:
+        rows = staged(rows, "tick_ema_job")
+    sink_documents(rows, store, fmt=fmt, mode=mode, options=options)
     if state_out:
-        rows.write.parquet(f"{work}/rows")
-        rows = spark.read.parquet(f"{work}/rows")
-        series_state(rows).write.parquet(state_out)
-    sink_documents(rows, store, fmt=fmt, mode=mode)
+        _append_state(series_state(rows), state_out)
 
 
 def tick_ema_from_csv(spark: SparkSession, csv_paths: str | Sequence[str], work: str) -> DataFrame:
@@ -89,33 +93,41 @@ def chart_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_ema_store(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh EMA rows merged into the stored documents, written as a new store version.
 
-    The fresh documents are written into the new version first; the stored rows
-    they do not replace are then appended next to them. The EMA job thus runs
-    once, and the anti-join reads the fresh keys back from files.
+    The fresh documents are staged first, so the EMA job runs once. The version is then
+    written in one step, so a failure never leaves a part of it that looks complete.
     """
     version = f"{run_folder(spark, 'upsert_ema_store')}/ema_documents"
-    serving.fresh_documents(ema_pipeline(raw_ticks(spark, folder))).write.parquet(version)
-    written = scan_documents(spark, version)
+    fresh = staged(serving.fresh_documents(ema_pipeline(raw_ticks(spark, folder))), "upsert_ema_store")
     store = scan_documents(spark, table_path(folder, "ema_documents"))
-    serving.unmatched_documents(store, written).write.mode("append").parquet(version)
+    serving.unmatched_documents(store, fresh).unionByName(fresh).write.parquet(version)
     return scan_documents(spark, version).select(*EMA_COLUMNS)
 
 
-def series_state(stored: DataFrame, before=None) -> DataFrame:
+def series_state(stored: DataFrame, before: Column | None = None) -> DataFrame:
     """Per series, the latest stored bar (optionally before a time): id, sectype, timestamp, seed.
 
     One row per series, from a partial-plus-final aggregate. Keeping this table
     next to the store lets an incremental update skip the store's history.
     """
     rows = stored if before is None else stored.where(F.col("timestamp") < before)
-    return rows.groupBy("id", "sectype").agg(_newest()).select(
+    return rows.groupBy("id", "sectype").agg(_newest(rows)).select(
         "id", "sectype", F.col("s.timestamp").alias("timestamp"), F.col("s.ema").alias("seed")
     )
 
 
-def _newest() -> F.Column:
-    """The row with the latest time; among equal times the greatest EMA (nulls lowest)."""
-    return F.max(F.struct("timestamp", "ema")).alias("s")
+def _newest(rows: DataFrame) -> Column:
+    """The row with the latest time; among equal times the last written, then the greatest EMA."""
+    written = ["written_at"] if "written_at" in rows.columns else []
+    return F.max(F.struct("timestamp", *written, "ema")).alias("s")
+
+
+def latest_state(state: DataFrame, before: Column | None = None) -> DataFrame:
+    """The newest row per series of a state table that several runs have appended to."""
+    return series_state(state.withColumnRenamed("seed", "ema"), before)
+
+
+def _append_state(state: DataFrame, path: str) -> None:
+    state.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
 def extend_ema_store(
@@ -126,76 +138,66 @@ def extend_ema_store(
     span: int = SPAN,
     state: DataFrame | None = None,
     state_out: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> None:
     """Append EMA rows for the bars at or after ``cutoff``, continuing each series.
 
-    Each series starts from the EMA of its latest stored bar before the cutoff (0
-    for a new series), so history is never recomputed. ``state`` may supply those
-    latest bars (``series_state`` of the store before the cutoff); otherwise they
-    are read from the store. Bars already in the store are not appended again, so
-    rerunning for the same cutoff changes nothing. ``cutoff`` should fall on a
-    bucket edge.
-
-    With ``state_out``, the rows at or after the cutoff are staged once under the
-    checkpoint folder, the missing ones appended from there, and the state after
-    this update (the incoming state advanced by those rows) is written to
-    ``state_out`` for the next run, whose cutoff must come after every bar of
-    this one; a rerun writes the same state.
+    Each series starts from the EMA of its latest bar before the cutoff (0 for a new
+    series), so history is never recomputed. That bar comes from ``state`` (a state table
+    or ``ema_store_state``) when given, otherwise from the store. ``cutoff`` should fall on
+    a bucket edge.
+
+    Only rows that differ from the store's current ones are appended, so a rerun with the
+    same ticks changes nothing. After a late tick it appends the bars that changed, and
+    ``scan_bars`` then returns those in place of the older ones.
+
+    With ``state_out``, the state after this update is appended there. Runs may share one
+    state table, and may read the table that they append to.
     """
     spark = raw.sparkSession
     cut = ntz_literal(cutoff)
     bars = last_price_bars(cleaning.timed_ticks(raw), width_seconds).where(
         F.col("bucket_start") >= time_bucket_start(cut, width_seconds)
     )
-    stored = scan_documents(spark, store)
     if state is None:
-        state = series_state(stored, before=cut)
-    seeds = state.select("id", "sectype", "seed")
-    cond = [bars["id"].eqNullSafe(seeds["id"]), bars["sectype"].eqNullSafe(seeds["sectype"])]
-    seeded = bars.join(seeds, cond, "left").select(
-        bars["id"], bars["sectype"], "last", "timestamp", "seed"
-    )
-    extended = ema(seeded, spans=(span,), seed="seed").select(*EMA_COLUMNS)
+        before = series_state(scan_writes(spark, store, fmt, options), cut)
+    else:
+        before = latest_state(state, cut)
+    extended = continued_ema(bars, before, span).withColumn("last", F.col("last").cast("double"))
     if state_out:
-        staging = f"{run_folder(spark, 'extend_ema_store')}/rows"
-        extended.write.parquet(staging)
-        extended = spark.read.parquet(staging)
-    present = stored.where(F.col("timestamp") >= cut).select(
-        F.col("id").alias("p_id"), F.col("sectype").alias("p_sectype"), F.col("timestamp").alias("p_ts")
-    )
-    fresh = extended.join(
-        present,
-        extended["id"].eqNullSafe(present["p_id"])
-        & extended["sectype"].eqNullSafe(present["p_sectype"])
-        & (extended["timestamp"] == present["p_ts"]),
-        "left_anti",
-    )
-    sink_documents(fresh, store, mode="append")
+        extended = staged(extended, "extend_ema_store")
+    current = scan_bars(spark, store, width_seconds, fmt, options, since=cutoff)
+    stored = current.select(*[F.col(c).alias(f"stored_{c}") for c in EMA_COLUMNS])
+    unchanged = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in EMA_COLUMNS]
+    sink_documents(extended.join(stored, unchanged, "left_anti"), store, fmt=fmt, options=options)
     if state_out:
-        before = state.select("id", "sectype", "timestamp", F.col("seed").alias("ema"))
-        after = before.unionByName(extended.select("id", "sectype", "timestamp", "ema"))
-        series_state(after).write.parquet(state_out)
+        known = before.withColumnRenamed("seed", "ema")
+        after = known.unionByName(extended.select("id", "sectype", "timestamp", "ema"))
+        _append_state(series_state(after), state_out)
 
 
 def ema_incremental_update(spark: SparkSession, folder: str, cutoff: dt.datetime = INCREMENT_CUTOFF) -> DataFrame:
     """Build the store from bars before ``cutoff``, then extend it past the cutoff.
 
-    Returns the stored rows at or after the cutoff.
+    Returns the stored bars at or after the cutoff.
     """
     store = f"{run_folder(spark, 'ema_incremental_update')}/store"
     raw = raw_ticks(spark, folder)
-    cut = ntz_literal(cutoff)
     bars = last_price_bars(cleaning.timed_ticks(raw)).where(
-        F.col("bucket_start") < time_bucket_start(cut, BUCKET_SECONDS)
+        F.col("bucket_start") < time_bucket_start(ntz_literal(cutoff), BUCKET_SECONDS)
     )
     sink_documents(bar_ema(bars), store)
     extend_ema_store(raw, store, cutoff)
-    rows = scan_documents(spark, store).where(F.col("timestamp") >= cut)
+    rows = scan_bars(spark, store, BUCKET_SECONDS, since=cutoff)
     return rows.select("id", "sectype", F.col("last").cast("float").alias("last"), "ema", "timestamp")
 
 
 def ema_store_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored series, the latest stored bar time and its EMA, with the series' document count."""
+    """Per stored series, the latest stored bar time and its EMA (``seed``), with the document count.
+
+    ``extend_ema_store`` takes it as ``state``, to continue the series without the history.
+    """
     stored = scan_documents(spark, table_path(folder, "ema_documents"))
-    state = stored.groupBy("id", "sectype").agg(_newest(), F.count(F.lit(1)).alias("documents"))
-    return state.select("id", "sectype", "s.timestamp", "s.ema", "documents")
+    state = stored.groupBy("id", "sectype").agg(_newest(stored), F.count(F.lit(1)).alias("documents"))
+    return state.select("id", "sectype", "s.timestamp", F.col("s.ema").alias("seed"), "documents")

@@ -62,11 +62,12 @@ def stream_last_price_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ema(spark: SparkSession, folder: str) -> DataFrame:
-    """EMA rows kept up to date by a stream with per-series state."""
+    """EMA rows of closed bars from a stream with per-series state, then those of bars still open."""
     work = run_folder(spark, "stream_ema")
-    bar_folders = _bars_to_end(spark, folder, work)
-    run_to_end(bar_stream.start_ema(spark, bar_folders, f"{work}/ema", f"{work}/ema_checkpoint"))
-    return spark.read.parquet(f"{work}/ema")
+    closed, flushed = _bars_to_end(spark, folder, work)
+    run_to_end(bar_stream.start_ema(spark, closed, f"{work}/ema", f"{work}/ema_checkpoint"))
+    emas = spark.read.schema(bar_stream.EMA_SCHEMA).parquet(f"{work}/ema")
+    return emas.unionByName(bar_stream.open_ema(spark.read.parquet(flushed), emas))
 
 
 def stream_apply_record_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,24 @@ prune whole folders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from tickframe.functions.ticks import ntz_literal, time_bucket_start
+
+#: Kept by the store beside each document; absent ones read as null.
+STORE_FIELDS = (StructField("written_at", TimestampType()), StructField("trading_date", DateType()))
 
 DOCUMENT_SCHEMA = StructType(
     [
@@ -54,7 +69,7 @@ def sink_documents(
 
     Zero rows succeed and leave a valid, empty store.
     """
-    docs = as_documents(rows)
+    docs = as_documents(rows).withColumn("written_at", F.current_timestamp())
     if partition_by_date:
         docs = docs.withColumn("trading_date", F.to_date("timestamp"))
     writer = docs.write.mode(mode).format(fmt).options(**(options or {}))
@@ -63,15 +78,53 @@ def sink_documents(
     writer.save(location)
 
 
+def scan_writes(
+    spark: SparkSession,
+    location: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    since: dt.datetime | None = None,
+) -> DataFrame:
+    """Stored documents with the time they were written at, optionally from a bar time on.
+
+    In a store partitioned by date, ``since`` skips the folders of earlier days.
+    """
+    schema = StructType([*DOCUMENT_SCHEMA.fields, *STORE_FIELDS])
+    rows = spark.read.format(fmt).schema(schema).options(**(options or {})).load(location)
+    if since is not None:
+        day = F.col("trading_date")
+        rows = rows.where((F.col("timestamp") >= ntz_literal(since)) & (day.isNull() | (day >= F.lit(since.date()))))
+    return rows.select(*DOCUMENT_SCHEMA.names, "written_at")
+
+
 def scan_documents(
     spark: SparkSession,
     location: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    since: dt.datetime | None = None,
 ) -> DataFrame:
-    """Read every stored document with the declared schema and no filter.
+    """Read every stored document with the declared schema, optionally from a bar time on.
 
     A field absent from a document reads as null.
     """
-    reader = spark.read.format(fmt).schema(DOCUMENT_SCHEMA).options(**(options or {}))
-    return reader.load(location).select(*[f.name for f in DOCUMENT_SCHEMA.fields])
+    return scan_writes(spark, location, fmt, options, since).drop("written_at")
+
+
+def scan_bars(
+    spark: SparkSession,
+    location: str,
+    width_seconds: int,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    since: dt.datetime | None = None,
+) -> DataFrame:
+    """One document per series and bucket: the one written last.
+
+    An update that recomputes a bar appends a new document; this is how readers see the
+    store with the older one replaced.
+    """
+    bucket = time_bucket_start(F.col("timestamp"), width_seconds).alias("bucket")
+    newest = F.max_by(F.struct(*DOCUMENT_SCHEMA.names), F.struct("written_at", "timestamp", "_id")).alias("bar")
+    writes = scan_writes(spark, location, fmt, options, since)
+    return writes.groupBy("id", "sectype", bucket).agg(newest).select("bar.*")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tickframe.sources.snapshots import read_if_written
+
 LOG_SCHEMA = StructType(
     [
         StructField("key", BinaryType(), True),
@@ -150,9 +151,5 @@ def publish(
 
 def _next_offset(spark: SparkSession, target: str) -> int:
     """One past the greatest offset already in a file-backed topic (0 when empty)."""
-    try:
-        existing = spark.read.schema(LOG_SCHEMA).parquet(target)
-    except AnalysisException:
-        return 0
-    top = existing.agg(F.max("offset")).first()[0]
+    top = read_if_written(spark, target, LOG_SCHEMA).agg(F.max("offset")).first()[0]
     return 0 if top is None else int(top) + 1

@@ -10,13 +10,12 @@ query's checkpointed state.
 EMA: a second query reads the closed bars as a stream and advances a per-series
 state (last EMA value) with ``applyInPandasWithState``. Spark does not allow that
 operator after a streaming aggregation in append mode, hence two queries with the
-bar files between them.
+bar files between them. Bars still open never enter that state: ``open_ema`` continues the
+series over them apart, and its rows are replaced on the next run.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickframe.functions.ticks import epoch_micros
 from tickframe.operators.messages import parse_tick_messages
-from tickframe.operators.smoothing import alpha
+from tickframe.operators.smoothing import alpha, continued_ema, latest_per_series
 from tickframe.sources.message_log import scan_message_stream
 from tickframe.sources.tables import stream_table
 from tickframe.streaming.common import with_trigger
@@ -99,8 +98,8 @@ def open_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
 def flush_open_bars(spark: SparkSession, checkpoint: str, target: str) -> None:
     """At the end of input, write the still-open bars to ``target`` (replacing it).
 
-    Only for a finished stream: a later restart of the same query would emit
-    these buckets again when they close.
+    The rows are provisional: when the stream goes on, their buckets may still change, and
+    appear among the closed bars in the end.
     """
     open_bars(spark, checkpoint).write.mode("overwrite").parquet(target)
 
@@ -134,18 +133,22 @@ def streaming_ema(bars: DataFrame, span: int = 38) -> DataFrame:
 
 def start_ema(
     spark: SparkSession,
-    bar_locations: list[str],
+    bars: str,
     sink: str,
     checkpoint: str,
     span: int = 38,
     trigger: str | None = None,
 ) -> StreamingQuery:
-    """Append one EMA row per closed bar read from the bar folders (e.g. sink and flush)."""
-    bars = reduce(DataFrame.unionByName, [stream_table(spark, loc, BAR_SCHEMA) for loc in bar_locations])
+    """Append one EMA row per closed bar that the bar stream has written to ``bars``."""
     writer = (
-        streaming_ema(bars, span)
+        streaming_ema(stream_table(spark, bars, BAR_SCHEMA), span)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger).start(sink)
+
+
+def open_ema(open_rows: DataFrame, closed_emas: DataFrame, span: int = 38) -> DataFrame:
+    """Provisional EMA rows of bars still open, continuing each series from its last closed bar."""
+    return continued_ema(open_rows, latest_per_series(closed_emas).withColumnRenamed("ema", "seed"), span)
