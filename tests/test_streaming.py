@@ -172,3 +172,32 @@ def test_only_one_complete_object_is_a_tick(spark):
     log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
     reasons = [r.reason for r in classify_tick_messages(log).orderBy("offset").collect()]
     assert reasons == [None, None, *["malformed_json"] * 4, "not_an_object", "not_an_object"]
+
+
+def test_a_stream_started_at_the_end_reads_only_later_messages(spark, data_root, scratch):
+    log, source, add = _two_part_source(spark, f"{data_root}/odd", scratch)
+    add(0)
+    args = (spark, source + "/*", TOPIC, f"{scratch}/sink", f"{scratch}/c")
+    run_to_end(ingest.start_ingest(*args, starting="latest"))
+    assert spark.read.schema("offset bigint").parquet(f"{scratch}/sink").isEmpty()
+    add(1)
+    for _ in range(2):
+        run_to_end(ingest.start_ingest(*args, starting="latest"))
+    later = log.where((F.col("topic") == TOPIC) & (F.col("partition") > 1))
+    assert _rows(spark.read.parquet(f"{scratch}/sink")) == _rows(messages.decode_messages(later))
+
+
+def test_broker_options_and_message_order(spark):
+    from tickframe.sources.message_log import in_key_order, kafka_stream_options
+
+    got = kafka_stream_options("host:1", "t", "latest", 5, 8, {"kafka.security.protocol": "SSL"})
+    assert got == {
+        "kafka.bootstrap.servers": "host:1", "subscribe": "t", "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "5", "minPartitions": "8", "kafka.security.protocol": "SSL",
+    }
+    # Made-up messages of three keys, given in reverse.
+    rows = spark.createDataFrame([(f"k{i % 3}", str(i), i) for i in reversed(range(60))], "key string, value string, n int")
+    sent = in_key_order(rows.repartition(7), ["n"]).select("*", F.spark_partition_id().alias("task")).collect()
+    for key in ("k0", "k1", "k2"):
+        values = [int(r.value) for r in sent if r.key == key]
+        assert values == sorted(values) and len({r.task for r in sent if r.key == key}) == 1

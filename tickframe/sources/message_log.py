@@ -54,10 +54,14 @@ def read_log(
     location: str,
     topic: str | None = None,
     fmt: str = "files",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The log as a batch, optionally restricted to one topic (all seven columns)."""
+    """The log as a batch, optionally restricted to one topic (all seven columns).
+
+    ``options`` go to the Kafka source, for example its security settings.
+    """
     if fmt == "kafka":
-        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", location)
+        reader = spark.read.format("kafka").options(**(options or {})).option("kafka.bootstrap.servers", location)
         reader = reader.option("subscribe" if topic else "subscribePattern", topic or ".*")
         return reader.option("startingOffsets", "earliest").load()
     folder, name = _file_source(location)
@@ -68,6 +72,25 @@ def read_log(
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
+def kafka_stream_options(
+    servers: str,
+    topic: str,
+    starting: str = "earliest",
+    max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    options: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for one topic; ``options`` adds others."""
+    limits = {"maxOffsetsPerTrigger": max_per_trigger, "minPartitions": min_partitions}
+    return {
+        **(options or {}),
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting,
+        **{name: str(value) for name, value in limits.items() if value},
+    }
+
+
 def scan_message_stream(
     spark: SparkSession,
     location: str,
@@ -76,35 +99,46 @@ def scan_message_stream(
     starting: str = "earliest",
     max_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    options: dict[str, str] | None = None,
+    positions: str | None = None,
 ) -> DataFrame:
     """Subscribe to one topic as an unbounded stream with the source's seven columns.
 
     ``starting`` is ``earliest`` or ``latest``; ``max_per_trigger`` limits the rate
-    (offsets for Kafka, files for the file-backed log); ``min_partitions`` asks
-    Kafka to split topic partitions into more Spark partitions. The file-backed log
-    always starts at its earliest file.
+    (offsets for Kafka, files for the file-backed log). ``min_partitions`` asks Kafka to
+    split topic partitions into more Spark partitions, and ``options`` go to its source.
+    Started at ``latest``, the file-backed log records at ``positions`` where each
+    partition ended, so that a restart goes on from the same place.
     """
     if fmt == "kafka":
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", location)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting)
-        )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        if min_partitions:
-            reader = reader.option("minPartitions", str(min_partitions))
-        return reader.load()
-    if starting != "earliest":
-        raise ValueError("the file-backed log can only be read from the earliest message")
+        chosen = kafka_stream_options(location, topic, starting, max_per_trigger, min_partitions, options)
+        return spark.readStream.format("kafka").options(**chosen).load()
     folder, name = _file_source(location)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if name:
         reader = reader.option("pathGlobFilter", name)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(folder).where(F.col("topic") == topic)
+    stream = reader.parquet(folder).where(F.col("topic") == topic)
+    if starting == "earliest":
+        return stream
+    if starting != "latest" or not positions:
+        raise ValueError("start at 'earliest', or at 'latest' with a place to record positions")
+    ends = _recorded_ends(spark, location, topic, positions)
+    later = F.col("offset") > F.coalesce("end", F.lit(-1))
+    return stream.join(ends, "partition", "left").where(later).select(*LOG_SCHEMA.names)
+
+
+def _recorded_ends(spark: SparkSession, location: str, topic: str, positions: str) -> DataFrame:
+    """The greatest offset of each partition when a stream was first started.
+
+    The record has a row for no partition, so that one of an empty log differs from none.
+    """
+    schema = "partition int, end bigint"
+    if read_if_written(spark, positions, schema).isEmpty():
+        ends = read_log(spark, location, topic).groupBy("partition").agg(F.max("offset").alias("end"))
+        ends.unionByName(spark.createDataFrame([(-1, -1)], schema)).write.mode("append").parquet(positions)
+    return read_if_written(spark, positions, schema)
 
 
 def publish(
@@ -114,6 +148,7 @@ def publish(
     fmt: str = "files",
     partitions: int = 4,
     order_by: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Publish (key, value) text rows to ``topic`` in one batch, from the executors.
 
@@ -121,12 +156,13 @@ def publish(
     default partitioner); keyless messages spread by value. Each topic partition
     is its own folder, so a reader of one partition skips the rest. With
     ``order_by``, the messages of each partition take offsets in that order.
-    Publishing twice appends everything twice.
+    Publishing twice appends everything twice. ``options`` go to the Kafka sink.
     """
     if fmt == "kafka":
         (
-            messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+            in_key_order(messages, order_by)
             .write.format("kafka")
+            .options(**(options or {}))
             .option("kafka.bootstrap.servers", location)
             .option("topic", topic)
             .save()
@@ -149,6 +185,13 @@ def publish(
     out.write.mode("append").partitionBy("partition").parquet(target)
 
 
+def in_key_order(messages: DataFrame, order_by: list[str] | None) -> DataFrame:
+    """Key and value text for a broker; one task sends all messages of a key, in order."""
+    if order_by:
+        messages = messages.repartition(F.coalesce("key", "value")).sortWithinPartitions(*order_by)
+    return messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
 def _next_offset(spark: SparkSession, target: str) -> int:
     """One past the greatest offset already in a file-backed topic (0 when empty)."""
     top = read_if_written(spark, target, LOG_SCHEMA).agg(F.max("offset")).first()[0]

@@ -64,14 +64,16 @@ def start_bars(
     topic: str,
     sink: str,
     checkpoint: str,
-    fmt: str = "files",
     width_seconds: int = 300,
     lateness: str = "30 minutes",
     trigger: str | None = None,
-    max_per_trigger: int | None = None,
+    **reading,
 ) -> StreamingQuery:
-    """Append closed bars of the topic's ticks to Parquet files at ``sink``."""
-    stream = scan_message_stream(spark, source, topic, fmt=fmt, max_per_trigger=max_per_trigger)
+    """Append closed bars of the topic's ticks to Parquet files at ``sink``.
+
+    ``reading`` holds further arguments of ``scan_message_stream``.
+    """
+    stream = scan_message_stream(spark, source, topic, positions=f"{checkpoint}_start", **reading)
     ticks = parse_tick_messages(stream, topic).select("id", "sectype", "last", "timestamp")
     writer = (
         streaming_bars(ticks, width_seconds, lateness)

@@ -1,4 +1,8 @@
-"""Streaming ingestion: subscribe to a topic, decode, append to files exactly once."""
+"""Streaming ingestion: subscribe to a topic, decode, append to files exactly once.
+
+Further arguments of the start functions (``reading``) are those of ``scan_message_stream``:
+the source's format and options, where to start, and limits.
+"""
 
 from __future__ import annotations
 
@@ -16,12 +20,11 @@ def start_raw_capture(
     topic: str,
     sink: str,
     checkpoint: str,
-    fmt: str = "files",
     trigger: str | None = None,
-    max_per_trigger: int | None = None,
+    **reading,
 ) -> StreamingQuery:
     """Append one topic's messages, all seven source columns unchanged, to Parquet files."""
-    stream = scan_message_stream(spark, source, topic, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = scan_message_stream(spark, source, topic, positions=f"{checkpoint}_start", **reading)
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(sink)
 
@@ -32,18 +35,17 @@ def start_ingest(
     topic: str,
     sink: str,
     checkpoint: str,
-    fmt: str = "files",
     trigger: str | None = None,
-    max_per_trigger: int | None = None,
     sink_format: str = "parquet",
+    **reading,
 ) -> StreamingQuery:
-    """Subscribe to ``topic`` from the earliest offset, decode key and value to text and
+    """Subscribe to ``topic``, decode key and value to text and
     append (key, value, topic, partition, offset, timestamp) to ``sink``.
 
     The file sink and the checkpoint together make each message land exactly once,
     across stops and restarts. Stop the returned query to end a continuous run.
     """
-    stream = scan_message_stream(spark, source, topic, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = scan_message_stream(spark, source, topic, positions=f"{checkpoint}_start", **reading)
     writer = (
         decode_messages(stream)
         .writeStream.format(sink_format)

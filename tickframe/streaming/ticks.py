@@ -31,17 +31,17 @@ def start_parse_ticks(
     ticks_sink: str,
     quarantine_sink: str,
     checkpoint: str,
-    fmt: str = "files",
     trigger: str | None = None,
-    max_per_trigger: int | None = None,
+    **reading,
 ) -> StreamingQuery:
     """Parse the topic's payloads into clean ticks continuously.
 
     Usable ticks (topic, partition, offset, id, sectype, last, timestamp) go to
     ``ticks_sink``; the rest, with position, payload and reason, to
     ``quarantine_sink``. Both are folders of per-batch Parquet output.
+    ``reading`` holds further arguments of ``scan_message_stream``.
     """
-    stream = scan_message_stream(spark, source, topic, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = scan_message_stream(spark, source, topic, positions=f"{checkpoint}_start", **reading)
     classified = classify_tick_messages(stream, topic)
     writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _write_batch(ticks_sink, quarantine_sink)
