@@ -101,16 +101,18 @@ def with_time_bucket(timed: DataFrame, width_seconds: int = 300) -> DataFrame:
     return timed.withColumn("bucket_start", time_bucket_start("timestamp", width_seconds))
 
 
-def timed_ticks(raw: DataFrame) -> DataFrame:
+def timed_ticks(raw: DataFrame, **more: Column) -> DataFrame:
     """Raw feed rows to usable ticks: id, sectype, last, timestamp.
 
-    Each text is parsed once; the checks then read the parsed values.
+    ``more`` adds columns computed from the raw row, before ``last``. Each text is parsed
+    once; the checks then read the parsed values.
     """
-    rows = drop_incomplete_ticks(project_ticks(normalize_columns(raw)))
+    added = [c.alias(name) for name, c in more.items()]
+    rows = drop_incomplete_ticks(normalize_columns(raw).select(*TICK_COLUMNS, *added))
     day = parse_trading_date("trading_date")
     typed = with_parsed(
         rows,
-        ["id", "sectype"],
+        ["id", "sectype", *more],
         last=finite_price("last"),
         timestamp=event_time(day, F.col("trading_time")),
     )

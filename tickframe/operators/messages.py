@@ -64,7 +64,7 @@ _PARSING = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false
 _OBJECT_START = r"^\s*\{"
 
 
-def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> DataFrame:
+def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed", keep: Sequence[str] = ()) -> DataFrame:
     """Parse every message of ``topic`` as a tick, keeping position, fields and a reason.
 
     The payload is parsed once with ``from_json``; the tick fields are read as text
@@ -72,6 +72,7 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     fields are ignored). ``reason`` is null for a usable tick, else the first
     failing check: empty payload, malformed JSON, not a JSON object, then the tick
     rules (incomplete, bad_price, bad_date, bad_time). The message key is not used.
+    ``keep`` names further columns of the log to pass on.
     """
     msgs = log if topic is None else log.where(F.col("topic") == topic)
     text = bytes_to_text("value")
@@ -80,6 +81,7 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     # exactly once however many checks read the fields.
     parsed = msgs.select(
         *POSITION,
+        *keep,
         text.alias("payload"),
         F.inline(F.array(F.from_json(text, _PAYLOAD_SCHEMA, _PARSING))),
     )
@@ -89,6 +91,7 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     single = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
     fields = parsed.select(
         *POSITION,
+        *keep,
         "payload",
         F.when(payload.isNull(), F.lit(EMPTY))
         .when(~payload.rlike(_OBJECT_START), F.lit(NOT_OBJECT))
@@ -103,16 +106,17 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> D
     return fields.withColumn("reason", reason)
 
 
-def parse_tick_messages(log: DataFrame, topic: str | None = "tick-feed") -> DataFrame:
-    """Usable ticks of a topic: topic, partition, offset, id, sectype, last, timestamp."""
-    return usable_ticks(classify_tick_messages(log, topic))
+def parse_tick_messages(log: DataFrame, topic: str | None = "tick-feed", keep: Sequence[str] = ()) -> DataFrame:
+    """Usable ticks of a topic: topic, partition, offset, id, sectype, last, timestamp (after ``keep``)."""
+    return usable_ticks(classify_tick_messages(log, topic, keep), keep)
 
 
-def usable_ticks(classified: DataFrame) -> DataFrame:
+def usable_ticks(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed ticks from the rows of ``classify_tick_messages`` that have no reason."""
     rows = classified.where(F.col("reason").isNull())
     return rows.select(
         *POSITION,
+        *keep,
         "id",
         "sectype",
         finite_price("last").alias("last"),

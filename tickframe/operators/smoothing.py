@@ -175,6 +175,15 @@ def multi_span_ema(bars: DataFrame, spans: Sequence[int] = (38, 100), previous:
     return out.select("id", "sectype", "last", "timestamp", *cols)
 
 
+def crossing(fast: str, slow: str) -> Column:
+    """'buy' or 'sell' where the fast EMA crosses the slow one at this bar, else null."""
+    prev_fast, prev_slow = F.col(f"prev_{fast}"), F.col(f"prev_{slow}")
+    return (
+        F.when((F.col(fast) > F.col(slow)) & (prev_fast <= prev_slow), F.lit("buy"))
+        .when((F.col(fast) < F.col(slow)) & (prev_fast >= prev_slow), F.lit("sell"))
+    )
+
+
 def crossover_signals(emas: DataFrame, fast: str = "ema_38", slow: str = "ema_100", keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Bars where the fast EMA crosses the slow one, compared with the series' previous bar.
 
@@ -183,13 +192,8 @@ def crossover_signals(emas: DataFrame, fast: str = "ema_38", slow: str = "ema_10
     ``prev_`` columns of ``multi_span_ema(..., previous=True)``; a plain projection
     and filter, with no shuffle of its own.
     """
-    prev_fast, prev_slow = F.col(f"prev_{fast}"), F.col(f"prev_{slow}")
-    signal = (
-        F.when((F.col(fast) > F.col(slow)) & (prev_fast <= prev_slow), F.lit("buy"))
-        .when((F.col(fast) < F.col(slow)) & (prev_fast >= prev_slow), F.lit("sell"))
-    )
     return (
-        emas.withColumn("signal", signal)
+        emas.withColumn("signal", crossing(fast, slow))
         .filter(F.col("signal").isNotNull())
         .select(*keys, "timestamp", "signal", "last", fast, slow)
     )

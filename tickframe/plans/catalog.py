@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.plans import message_jobs, record_jobs, serving_jobs, store_jobs, stream_jobs, tick_jobs
+from tickframe.plans import market_jobs, message_jobs, record_jobs, serving_jobs, store_jobs, stream_jobs, tick_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +26,13 @@ JOBS: dict[str, tuple[Job, str]] = {
     "ema_signal_returns": (tick_jobs.ema_signal_returns, "closed crossover trades and their returns"),
     "latest_ema_per_series": (tick_jobs.latest_ema_per_series, "each series' newest bar and EMA"),
     "bar_coverage_report": (tick_jobs.bar_coverage_report, "bars and longest empty stretch per series and day"),
+    "candle_bars": (market_jobs.candle_bars, "five-minute candles with volume and number of trades"),
+    "flag_price_spikes": (market_jobs.flag_price_spikes, "ticks far from their series' median price of the day"),
+    "match_trades_to_quotes": (market_jobs.match_trades_to_quotes, "every trade with the quote in force"),
+    "index_breadth": (market_jobs.index_breadth, "members of each index that rose or fell per day"),
+    "tune_signal_spans": (market_jobs.tune_signal_spans, "span pairs of the crossover rule, back-tested and ranked"),
+    "reconcile_feed_and_topic": (market_jobs.reconcile_feed_and_topic, "bars that the tick file and the tick topic disagree on"),
+    "late_tick_impact": (market_jobs.late_tick_impact, "ticks and bars lost under several allowed latenesses"),
     "sink_documents": (store_jobs.sink_ema_documents, "EMA rows appended to a fresh store and read back"),
     "upsert_ema_store": (store_jobs.upsert_ema_store, "fresh EMA rows merged into the stored documents"),
     "ema_incremental_update": (store_jobs.ema_incremental_update, "EMA store extended past a cutoff"),
