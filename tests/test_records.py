@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 
 from tickframe.operators import records
 from tickframe.plans import record_jobs
+from tickframe.workspace import checkpoint_root, staged
 
 FIELDS = ("title", "author", "synopsis")
 
@@ -176,3 +178,43 @@ def test_logs_with_the_same_numbers_get_their_own_keys(spark):
         assert [r.outcome for r in replay.outcomes.collect()] == ["inserted"]
         table = spark.createDataFrame(replay.snapshot.collect(), replay.snapshot.schema)
     assert {r.title for r in table.collect()} == {"First", "Second"}
+
+
+@pytest.mark.parametrize("block", [4, 1 << 16])
+def test_history_shows_the_collection_after_any_request(spark, data_root, block):
+    books_df, changes_df = (f(spark, f"{data_root}/odd") for f in (record_jobs.books, record_jobs.changes))
+    books, changes = ([r.asDict() for r in df.collect()] for df in (books_df, changes_df))
+    keys = _keys_of(changes_df)
+    effects = staged(records.replay_changes(books_df, changes_df).effects, "history_test")
+    history = records.record_history(books_df, effects, block=block).collect()
+    seqs = sorted(c["seq"] for c in changes)
+    for s in (seqs[0] - 1, seqs[len(seqs) // 3], seqs[len(seqs) // 2], seqs[-1]):
+        want, _ = brute_force(books, [c for c in changes if c["seq"] <= s], keys.__getitem__)
+        then = [r for r in history if (r.from_seq is None or r.from_seq <= s) and (r.to_seq is None or r.to_seq > s)]
+        assert len(then) == len(want)
+        assert {r["_id"]: {f: r[f] for f in FIELDS} for r in then} == want
+    versions: dict[str, list[int]] = {}
+    for r in sorted(history, key=lambda r: r.from_seq or 0):
+        versions.setdefault(r["_id"], []).append(r.version)
+    assert all(v == list(range(1, len(v) + 1)) for v in versions.values())
+
+
+@pytest.mark.parametrize("op", ["insert", "patch", "delete"])
+def test_each_job_writes_the_new_collection(spark, data_root, op):
+    folder, written = f"{data_root}/odd", pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "tickframe" / f"{op}_records"
+    before = set(written.glob("*"))
+    getattr(record_jobs, f"{op}_records")(spark, folder)
+    new = [p for p in set(written.glob("*")) - before if not (p / "staged").exists()]
+    (snapshot,) = {p.parent for p in new[0].rglob("*.parquet")}
+    changes_df = record_jobs.changes(spark, folder, op)
+    want, _ = brute_force([r.asDict() for r in record_jobs.books(spark, folder).collect()], [r.asDict() for r in changes_df.collect()], _keys_of(changes_df).__getitem__)
+    assert len(new) == 1
+    assert {r["_id"]: {f: r[f] for f in FIELDS} for r in spark.read.parquet(str(snapshot)).collect()} == want
+
+
+def test_invalid_requests_go_to_a_table_of_rejects(spark, data_root):
+    folder, written = f"{data_root}/odd", pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "tickframe" / "validate_records"
+    before = set(written.glob("*"))
+    labels = {r.seq: list(r.missing) for r in record_jobs.validate_records(spark, folder).collect() if not r.valid}
+    (new,) = set(written.glob("*")) - before
+    assert labels and {r.seq: list(r.missing) for r in spark.read.parquet(f"{new}/rejects").collect()} == labels

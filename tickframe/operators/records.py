@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.encoding import missing_fields
-from tickframe.operators.scans import DEFAULT_BLOCK, last_before, last_value
+from tickframe.operators.scans import DEFAULT_BLOCK, last_before, last_value, total_before
 
 KEY = "_id"
 FIELDS = ("title", "author", "synopsis")
@@ -77,10 +77,12 @@ def lookup_records(table: DataFrame, keys: DataFrame, key: str = KEY) -> DataFra
 
 @dataclass(frozen=True)
 class Replay:
-    """Result of replaying a change log: per-request outcomes and the final snapshot."""
+    """Result of replaying a change log: per-request outcomes, the final snapshot, and the
+    requests that changed a record, each with the record's fields after it."""
 
     outcomes: DataFrame
     snapshot: DataFrame
+    effects: DataFrame
 
 
 def replay_changes(
@@ -97,6 +99,7 @@ def replay_changes(
 
     ``outcomes``: seq, op, _id (given, or generated for an accepted keyless insert),
     outcome, missing. ``snapshot``: the final collection with the table's columns.
+    ``effects``: _id, seq, outcome, was_stored and the fields; of a delete, the last ones.
     """
     fields = list(fields)
     is_insert = F.col("op") == "insert"
@@ -165,6 +168,10 @@ def replay_changes(
         "missing",
     )
     outcomes = keyed_out.unionByName(unkeyed_out)
+    effects = keyed.select(
+        F.col("key").alias(KEY), "seq", outcome.alias("outcome"), F.col("b_exists").alias("was_stored"),
+        *[F.when(is_insert, F.col(f)).otherwise(F.coalesce(f, f"cur_{f}")).alias(f) for f in fields],
+    ).where(F.col("outcome").isin(INSERTED, UPDATED, DELETED))
 
     # Final state per touched key (one row per key): last presence, last write of
     # each field, and whether the key was stored before.
@@ -184,7 +191,27 @@ def replay_changes(
         F.col("key").alias(KEY), *[F.col(f"w_{f}_last").alias(f) for f in fields]
     )
     snapshot = stored_rows.unionByName(new_rows)
-    return Replay(outcomes=outcomes, snapshot=snapshot)
+    return Replay(outcomes=outcomes, snapshot=snapshot, effects=effects)
+
+
+def record_history(table: DataFrame, effects: DataFrame, fields: Sequence[str] = FIELDS, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every version each record had: _id, version, the fields, from_seq and to_seq.
+
+    ``effects`` come from ``replay_changes`` over ``table`` and are read several times, so
+    stage them first. A stored record is version 1, without ``from_seq``; the current version
+    has no ``to_seq``. Versions are numbered over sequence numbers alone, in blocks of the
+    sequence, and the texts join them afterwards.
+    """
+    starts = (F.col("outcome") != DELETED).cast("int")
+    slim = effects.select(KEY, "seq", "was_stored", starts.alias("starts"), (-F.col("seq")).alias("reversed"), F.col("seq").alias("next"))
+    numbered = total_before(last_before(slim, KEY, "reversed", ["next"], "_seq", block), KEY, "seq", "starts", block)
+    version = F.col("starts_before") + F.col("was_stored").cast("int") + 1
+    logged = numbered.where("starts = 1").select(F.col("seq").alias("from_seq"), version.cast("int").alias("version"), F.col("next_seq").alias("to_seq"))
+    logged = logged.join(effects.drop("outcome", "was_stored"), F.col("from_seq") == F.col("seq"))
+    ended = effects.where("was_stored").groupBy(F.col(KEY).alias("ended")).agg(F.min("seq").alias("to_seq"))
+    stored = table.join(ended, F.col(KEY) == F.col("ended"), "left").withColumn("version", F.lit(1)).withColumn("from_seq", F.lit(None).cast("bigint"))
+    columns = [KEY, "version", *fields, "from_seq", "to_seq"]
+    return stored.select(columns).unionByName(logged.select(columns))
 
 
 def records_json(table: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

@@ -64,6 +64,18 @@ def last_before(
     return joined.drop(*drop)
 
 
+def total_before(df: DataFrame, key: str, order: str, col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``<col>_before``: the sum of ``col`` over earlier rows of the same key (0 for none)."""
+    d = df.withColumn("_scan_block", F.floor(F.col(order) / F.lit(block)).cast("bigint"))
+    inside = Window.partitionBy(key, "_scan_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy("_scan_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = d.groupBy(key, "_scan_block").agg(F.sum(col).alias("_sum"))
+    carry = sums.select(key, "_scan_block", F.sum("_sum").over(across).alias("_carry"))
+    joined = d.withColumn("_inside", F.sum(col).over(inside)).join(carry, [key, "_scan_block"])
+    total = F.coalesce("_inside", F.lit(0)) + F.coalesce("_carry", F.lit(0))
+    return joined.withColumn(f"{col}_before", total).drop("_scan_block", "_inside", "_carry")
+
+
 def last_value(
     df: DataFrame,
     key: str,

@@ -64,6 +64,7 @@ JOBS: dict[str, tuple[Job, str]] = {
     "delete_records": (record_jobs.delete_records, "outcome of each delete request"),
     "record_change_outcomes": (record_jobs.record_change_outcomes, "outcome of every request in the log"),
     "apply_record_changes": (record_jobs.apply_record_changes, "the collection after the whole log"),
+    "record_history": (record_jobs.record_history, "every version each record had"),
     "records_json": (record_jobs.records_json, "records as JSON"),
     "stream_ingest": (stream_jobs.stream_ingest, "the tick topic ingested by a stream"),
     "stream_parse_ticks": (stream_jobs.stream_parse_ticks, "ticks parsed by a stream"),

@@ -43,6 +43,12 @@ def record_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder, None).outcomes
 
 
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version each record had, with the requests that started and ended it."""
+    effects = staged(_replay(spark, folder, None).effects, "record_history")
+    return records.record_history(books(spark, folder), effects)
+
+
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Insert requests labelled with their missing fields; the invalid ones, with
     the request itself, are also written to a rejects table."""
