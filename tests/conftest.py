@@ -11,8 +11,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tickframe.workspace import ensure_checkpoint_root
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -26,12 +24,12 @@ def spark():
         .appName("tickframe-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickframe-tests-"))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_root(session, tempfile.mkdtemp(prefix="tickframe-tests-"))
     yield session
 
 

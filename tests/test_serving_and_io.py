@@ -79,7 +79,7 @@ def test_dedupe_and_upsert_are_idempotent(spark, data_root):
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
 
 
-def test_document_store_modes(spark, scratch):
+def test_document_store_appends(spark, scratch):
     rows = _docs(spark, 5).drop("_id")
     store = f"{scratch}/store"
     sink_documents(rows.limit(0), store)
@@ -88,12 +88,23 @@ def test_document_store_modes(spark, scratch):
     sink_documents(rows, store)
     back = scan_documents(spark, store)
     assert back.count() == 10 and back.select("_id").distinct().count() == 10
-    sink_documents(rows, store, mode="overwrite")
-    assert scan_documents(spark, store).count() == 5
     sink_documents(rows, f"{scratch}/by_day", partition_by_date=True)
     assert spark.read.parquet(f"{scratch}/by_day").select("trading_date").distinct().count() == 1
 
 
+def test_trade_event_messages_hold_the_events(spark, data_root):
+    folder = f"{data_root}/odd"
+    events = {r["_id"]: r for r in serving_jobs.trade_event_view(spark, folder).collect()}
+    for job in (message_jobs.encode_trade_events, message_jobs.publish_ema_messages):
+        sent = job(spark, folder).collect()
+        assert len(sent) == len(events)
+        for r in sent:
+            body = json.loads(r.value)
+            event = events[body["_id"]]
+            assert (r.key, body.get("symbol"), body.get("sectype")) == (event.symbol, event.symbol, event.sectype)
+            assert (body.get("last"), body.get("ema")) == (event.last, event.ema)
+
+
 def test_incremental_update_twice_changes_nothing(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     raw = spark.read.parquet(f"{folder}/ticks.parquet")

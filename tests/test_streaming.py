@@ -60,9 +60,9 @@ def test_parse_ticks_stream_equals_batch(spark, data_root, scratch):
     }
 
 
-def _emas_so_far(spark, scratch):
+def _emas_so_far(spark, scratch, flushed="flushed"):
     closed = spark.read.schema(bar_stream.EMA_SCHEMA).parquet(f"{scratch}/ema")
-    still_open = bar_stream.open_ema(spark.read.parquet(f"{scratch}/flushed"), closed)
+    still_open = bar_stream.open_ema(spark.read.parquet(f"{scratch}/{flushed}"), closed)
     return _rows(closed.unionByName(still_open))
 
 
@@ -110,15 +110,24 @@ def test_ema_stream_goes_on_after_open_bars_were_read(spark, data_root, scratch)
             spark, source + "/*", TOPIC, f"{scratch}/bars", f"{scratch}/bc", lateness="2 hours"
         )
         run_to_end(bars)
-        bar_stream.flush_open_bars(spark, f"{scratch}/bc", f"{scratch}/flushed")
+        bar_stream.flush_open_bars(spark, f"{scratch}/bc", f"{scratch}/flushed_{name}")
         run_to_end(bar_stream.start_ema(spark, f"{scratch}/bars", f"{scratch}/ema", f"{scratch}/ec"))
-        got = _emas_so_far(spark, scratch)
+        got = _emas_so_far(spark, scratch, f"flushed_{name}")
         counts.append(len(got))
     want = _rows(message_jobs.ema_from_log(log))
     assert 0 < counts[0] < counts[1] == len(want)
     assert all(close(g, w) for g, w in zip(got, want))
 
 
+def test_a_repeated_batch_of_ticks_is_read_once(spark, data_root, scratch):
+    log = read_log(spark, message_log_path(f"{data_root}/sf0.001"))
+    write = ticks._write_batch(f"{scratch}/ticks", f"{scratch}/quarantine")
+    for _ in range(2):
+        write(messages.classify_tick_messages(log, TOPIC), 0)
+    assert _rows(ticks.read_batches(spark, f"{scratch}/ticks")) == _rows(messages.parse_tick_messages(log, TOPIC))
+    assert _rows(ticks.read_batches(spark, f"{scratch}/quarantine")) == _rows(messages.quarantine_tick_messages(log, TOPIC))
+
+
 def test_batch_quarantine_counts_match_stream(spark, data_root):
     log = read_log(spark, message_log_path(f"{data_root}/odd"))
     bad = messages.quarantine_tick_messages(log, TOPIC)

@@ -27,7 +27,6 @@ def run_tick_ema_job(
     csv_paths: str | Sequence[str],
     store: str,
     quarantine: str | None = None,
-    mode: str = "append",
     fmt: str = "parquet",
     state_out: str | None = None,
     width_seconds: int = BUCKET_SECONDS,
@@ -37,8 +36,7 @@ def run_tick_ema_job(
 ) -> None:
     """The batch job: tick CSV -> clean ticks -> last-price bars -> EMA -> store.
 
-    Rows are appended to ``store`` by the executors (``mode="overwrite"`` replaces
-    it); ``fmt`` and ``options`` name and configure its data source. Rejected raw rows,
+    Rows are appended to ``store`` by the executors; ``fmt`` and ``options`` name and configure its data source. Rejected raw rows,
     with their reason, are appended to ``quarantine`` when given. Empty input writes an
     empty result and is not an error.
 
@@ -62,7 +60,7 @@ def run_tick_ema_job(
     rows = ema(bars, spans=(span,), seed="seed").select(*EMA_COLUMNS)
     if state_out:
         rows = staged(rows, "tick_ema_job")
-    sink_documents(rows, store, fmt=fmt, mode=mode, options=options)
+    sink_documents(rows, store, fmt=fmt, options=options)
     if state_out:
         _append_state(series_state(rows), state_out)
 

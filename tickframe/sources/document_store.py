@@ -1,9 +1,9 @@
 """The EMA result store: one document per EMA row, keyed by a document id.
 
 Stored as files (Parquet by default, or JSON) written by the executors, or through
-any Spark data source such as a document-database connector. Appends by default;
-overwrite on request; optionally partitioned by trading date so that time filters
-prune whole folders.
+any Spark data source such as a document-database connector. Rows are
+only ever appended, and a store is replaced by writing a new one elsewhere. Optionally it is
+partitioned by trading date, so that time filters prune whole folders.
 """
 
 from __future__ import annotations
@@ -61,7 +61,6 @@ def sink_documents(
     rows: DataFrame,
     location: str,
     fmt: str = "parquet",
-    mode: str = "append",
     partition_by_date: bool = False,
     options: dict[str, str] | None = None,
 ) -> None:
@@ -72,7 +71,7 @@ def sink_documents(
     docs = as_documents(rows).withColumn("written_at", F.current_timestamp())
     if partition_by_date:
         docs = docs.withColumn("trading_date", F.to_date("timestamp"))
-    writer = docs.write.mode(mode).format(fmt).options(**(options or {}))
+    writer = docs.write.mode("append").format(fmt).options(**(options or {}))
     if partition_by_date:
         writer = writer.partitionBy("trading_date")
     writer.save(location)

@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_snapshot(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version of table ``name`` under ``root``; returns its path.
-
-    Writing the same explicit ``version`` again replaces only that version, so a
-    retried job step is idempotent.
-    """
-    path = f"{root.rstrip('/')}/{name}/v={version or uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``root``; returns its path."""
+    path = f"{root.rstrip('/')}/{name}/v={uuid.uuid4().hex}"
+    df.write.parquet(path)
     return path
 
 

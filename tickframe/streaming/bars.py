@@ -98,12 +98,12 @@ def open_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def flush_open_bars(spark: SparkSession, checkpoint: str, target: str) -> None:
-    """At the end of input, write the still-open bars to ``target`` (replacing it).
+    """At the end of input, write the still-open bars to ``target``, a new folder.
 
     The rows are provisional: when the stream goes on, their buckets may still change, and
     appear among the closed bars in the end.
     """
-    open_bars(spark, checkpoint).write.mode("overwrite").parquet(target)
+    open_bars(spark, checkpoint).write.parquet(target)
 
 
 def _ema_step(span: int):

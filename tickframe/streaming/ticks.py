@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.operators.messages import classify_tick_messages, rejected_messages, usable_ticks
+from tickframe.operators.messages import POSITION, classify_tick_messages, rejected_messages, usable_ticks
 from tickframe.sources.message_log import scan_message_stream
 from tickframe.streaming.common import with_trigger
 
 
 def _write_batch(ticks_sink: str, quarantine_sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch owns one folder per output; a replayed batch overwrites
-        # its own folder, so outputs stay exactly-once across restarts.
+        # A batch replayed after a restart is appended again; ``read_batches`` keeps each
+        # message once.
         batch.persist()
         try:
-            usable_ticks(batch).write.mode("overwrite").parquet(f"{ticks_sink}/batch={batch_id}")
-            rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine_sink}/batch={batch_id}")
+            usable_ticks(batch).write.mode("append").parquet(f"{ticks_sink}/batch={batch_id}")
+            rejected_messages(batch).write.mode("append").parquet(f"{quarantine_sink}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -50,5 +50,5 @@ def start_parse_ticks(
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame:
-    """Everything a per-batch sink holds, without its batch column."""
-    return spark.read.parquet(sink).drop("batch")
+    """Every message a per-batch sink holds, once, without the batch column."""
+    return spark.read.parquet(sink).drop("batch").dropDuplicates(POSITION)

@@ -31,18 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """The configured checkpoint folder, or ``fallback`` when none is configured.
-
-    Meant for local runs such as tests; a cluster should configure its own.
-    """
-    try:
-        return checkpoint_root(spark)
-    except ValueError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tickframe/{job}/{uuid.uuid4().hex}"
