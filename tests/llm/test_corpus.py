@@ -9,9 +9,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickframe.llm import near_dedup
 from tickframe.llm.components import connected_components
 from tickframe.llm.decontamination import contaminated_pairs
 from tickframe.llm.language_id import fit_language_model, identify_language
@@ -88,6 +90,23 @@ def test_near_copies_share_a_group(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_a_pair_parted_in_one_order_is_found_in_another():
+    text = _sentence(random.Random(3), 300)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, f"{text} more"]})
+    signed = next(near_dedup._signatures(iter([batch])))
+    fine = next(near_dedup._sets(iter([batch.rename_columns(["node", "text"])]))).column("fine")
+    ids = batch.column("doc_id")
+    nodes = pa.RecordBatch.from_arrays([ids, ids, signed.column("sketch"), signed.column("trees"), fine], names=["node", "label", "sketch", "trees", "fine"])
+    rows = pa.Table.from_batches(near_dedup._grow(iter([nodes]))).to_pylist()
+    shared = [(x, y) for x, y in zip(rows[::2], rows[1::2], strict=True) if x["key"][:8] == y["key"][:8]]
+    assert len(shared) > 1
+    # A border between partitions runs through the first region that holds both.
+    (x, y), *later = shared
+    parts = [[x], [y, *sorted((r for both in later for r in both), key=lambda r: (r["key"], r["node"]))]]
+    found = [r for part in parts for b in near_dedup._candidates(0.76, True)(iter([pa.RecordBatch.from_pylist(part)])) for r in b.to_pylist()]
+    assert {"a": 1, "b": 2} in found
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 80)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {i: 1 for i in range(1, 41)} | {90: 80, 80: 80}

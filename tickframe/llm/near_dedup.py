@@ -111,13 +111,8 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for t in range(TREES):
                 # Rows of different trees never share a prefix, so one sort serves all orders.
                 keys = np.hstack([trees[:, t], np.roll(sketch, -PREFIX * (t + 1), axis=1)])
-                marks = part.column("fine")
-                if not marks.null_count:
-                    prefixes = trees[:, :, 4:].copy()
-                    prefixes[:, t:] = part.column("node").to_numpy().astype("<u4").view(np.uint8).reshape(n, 1, 4)
-                    marks = pa.array([f + p.tobytes() for f, p in zip(marks.to_pylist(), prefixes, strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k.tobytes() for k in keys], pa.binary()), part.column("node"), part.column("label"), marks],
+                    [pa.array([k.tobytes() for k in keys], pa.binary()), part.column("node"), part.column("label"), part.column("fine")],
                     names=["key", "node", "label", "fine"],
                 )
 
@@ -144,8 +139,6 @@ def _candidates(limit: float, apart: bool):
     def pairs(keys: np.ndarray, nodes: np.ndarray, labels: np.ndarray, fine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         prefix = keys[:, :8].copy().view(">u8").ravel()
         sketch = np.ascontiguousarray(keys[:, 8:])
-        # The prefixes of earlier orders come behind the fine minima; others are unique fillers.
-        earlier, fine = fine[:, FINE:].copy().view("<u4"), fine[:, :FINE]
         cut = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1], [True])))
         left, right = [], []
         for low, high in zip(cut[:-1][np.diff(cut) > 1], cut[1:][np.diff(cut) > 1], strict=True):
@@ -157,10 +150,6 @@ def _candidates(limit: float, apart: bool):
                         rows = slice(c, min(c + 32, b))
                         like = (fine[rows, None, :] == fine[None, a:b, :]).mean(axis=2)
                         i, j = np.nonzero((like >= limit) & (labels[rows, None] < labels[None, a:b]))
-                        if 2 * (high - low) <= REGION_APART:
-                            # A pair that an earlier order also brings together was found there.
-                            first = ~(earlier[c + i] == earlier[a + j]).any(axis=1)
-                            i, j = i[first], j[first]
                         left.append(nodes[c + i])
                         right.append(nodes[a + j])
                 elif whole:
