@@ -20,6 +20,8 @@ from tickframe.llm.toxicity import fit_toxicity_model, score_toxicity
 from tickframe.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
+#: Similarity in percent from which documents count as near copies.
+COPY_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies; rows that share an id stay or go together."""
-    judged = near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    judged = near_duplicate_groups(docs, COPY_PERCENT).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
     copies = joinable(judged.where("not kept").select("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

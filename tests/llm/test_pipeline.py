@@ -68,6 +68,15 @@ def test_each_stage_drops_only_what_it_should(spark, tmp_path, tables):
     assert {p.doc_id for p in pieces} == set(clean)
 
 
+def test_copies_four_fifths_alike_are_dropped(spark, tmp_path):
+    rng = random.Random(2)
+    text = _sentence(rng, 80)
+    # 68 of 84 five-word shingles are shared: 81 percent.
+    changed = " ".join([*text.split()[:72], _sentence(rng, 8)])
+    docs = spark.createDataFrame([(1, text), (2, changed), (3, _sentence(rng, 80))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_repeated_rows_and_ids_pass(spark, tmp_path, tables):
     texts, labels, items, _ = tables
     twice = [(i, t, "en", None, 1, None, "y") for i, t in texts.items() if i in (103, 105, 120, 121)] * 2
