@@ -19,7 +19,7 @@ from tickframe.llm.decontamination import contaminated_pairs
 from tickframe.llm.language_id import fit_language_model, identify_language
 from tickframe.llm.language_model import score_texts
 from tickframe.llm.licences import fit_licence_model, licence_notices
-from tickframe.llm.line_rules import clean_lines
+from tickframe.llm.line_rules import clean_lines, line_fails
 from tickframe.llm.near_dedup import near_duplicate_groups
 from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality_classifier import fit_quality_model, score_quality
@@ -142,6 +142,19 @@ def test_line_rules_count_repeats(docs, empty):
     assert clean_lines(empty).count() == 0
 
 
+def test_menus_fail_and_prose_with_separators_passes(spark):
+    menus = ["Home | About | Contact", "Home | About us | Contact us | Log out", "Home · News · Sport", "Shop » Shoes » Running shoes", "Home > Products > Garden tools", "News / World / Europe"]
+    prose = [
+        "The pipe sign | splits the fields of a record in this format",
+        "Use grep | sort | uniq to count how often each of the lines occurs in a file",
+        "Yes | no | maybe, they said.",
+        "The and/or and the either/or of it",
+        "A plain title",
+    ]
+    rows = spark.createDataFrame([(x,) for x in menus + prose], "line string")
+    assert {r.line for r in rows.where(line_fails(F.col("line"))).collect()} == set(menus)
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, docs, empty):
     texts = _texts()
     items = [(1, " ".join(texts[60].split()[50:90])), (2, texts[5]), (3, _sentence(random.Random(9), 30)), (4, None), (5, ""), (5, "")]

@@ -1,6 +1,6 @@
 """Line-first cleaning: judge each line, drop the ones that fail, then judge what is left.
 
-A line fails as navigation (many separators), for its marks (symbols, shouting), for repeating
+A line fails as navigation (short items between separators), for its marks (symbols, shouting), for repeating
 words, or as boilerplate (a stock phrase of page furniture). A document that keeps too little
 of its text is rejected. Everything is built-in column functions over the arrays of one row:
 no text is shuffled, and a row's cost follows its own length.
@@ -17,7 +17,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Share of the text (in characters) that the kept lines must hold.
 MIN_KEPT = 0.5
-#: Symbols, separators or exclamation marks per word that a line may have.
+#: Marks between the items of a menu; those in the second group only count between spaces.
+SEPARATORS, SPACED_SEPARATORS = "|·•»›", ">/→"
+#: Words that an item of a menu has at most.
+ITEM_WORDS = 4
+#: Symbols or exclamation marks per word that a line may have.
 MAX_MARKS = 0.4
 #: Share of a line that may repeat the word before it.
 MAX_STUTTER = 0.4
@@ -40,12 +44,22 @@ def _count(line: Column, marks: str) -> Column:
     return F.length(line) - F.length(F.translate(line, marks, ""))
 
 
+def _is_navigation(line: Column) -> Column:
+    """True for two or more separators with only short items between them and no sentence end."""
+    items = F.filter(F.split(line, rf"\s*[{SEPARATORS}]\s*|\s+[{SPACED_SEPARATORS}]\s+"), lambda x: F.trim(x) != "")
+    short = F.forall(items, lambda x: ~x.rlike(rf"\S(?:\s+\S+){{{ITEM_WORDS}}}"))
+    separated = F.size(F.split(line, rf"[{SEPARATORS}]|\s[{SPACED_SEPARATORS}](?=\s)")) > 2
+    menu = separated & (F.size(items) > 1) & short & ~line.rlike(r"[.!?…。]\W*$")
+    # Most lines have no separators and are not split.
+    return F.when(_count(line, SEPARATORS + SPACED_SEPARATORS) >= 2, menu).otherwise(False)
+
+
 def line_fails(line: Column) -> Column:
     """True for a line of navigation, marks, repeated words or boilerplate."""
     spaces = _count(line, " ") + 1
     stutter = F.length(line) - F.length(F.regexp_replace(line, r"(?<!\S)(\S++)(?: \1(?!\S))++", "$1"))
     phrase = F.lower(line).rlike("|".join(BOILERPLATE)) & (spaces <= 30)
-    return (_count(line, SYMBOLS + "!") > MAX_MARKS * spaces) | (stutter > MAX_STUTTER * F.length(line)) | phrase
+    return (_count(line, SYMBOLS + "!") > MAX_MARKS * spaces) | (stutter > MAX_STUTTER * F.length(line)) | phrase | _is_navigation(line)
 
 
 def _repeated_words(runs: Column, size: int) -> Column:
