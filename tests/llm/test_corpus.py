@@ -224,6 +224,15 @@ def test_licence_notices_name_their_family(spark, docs):
     model = fit_licence_model(docs)
     found = licence_notices(spark.createDataFrame(notices, "doc_id long, text string"), model).collect()
     assert {(r.doc_id, r.line, r.family) for r in found} == {(100, 1, "mit"), (101, 0, "gpl")}
+    wrapped = [
+        (1, "A title\n\n# This work is licensed under a Creative\n# Commons Attribution 4.0 International License."),
+        (2, "Released under the MIT License or, as you like, licensed under the Apache License, Version 2.0."),
+        (3, "Licensed under the\nGNU Lesser General\nPublic License.\n\nReleased under the MIT License.\nReleased under the MIT License."),
+        (4, "Released under\n\nthe MIT\n\nLicense"),
+        (5, None),
+    ]
+    found = licence_notices(spark.createDataFrame(wrapped, "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 2, "cc-by"), (2, 0, "apache-2.0"), (2, 0, "mit"), (3, 0, "lgpl"), (3, 4, "mit"), (3, 5, "mit")]
 
 
 def test_kept_words_digest(spark, tmp_path):

@@ -1,13 +1,14 @@
-"""Find licence notices: a passage classifier proposes a family, a template confirms it.
+"""Find licence notices: a template proposes a passage, a classifier confirms its family.
 
-Lines are read in overlapping passages of up to `PASSAGE` words. The one- to three-word n-grams
-of a passage are hashed to sparse indicators for a multinomial logistic regression over licence
+Paragraphs are read as a whole, so a notice may be wrapped over several lines. A passage is cut
+around each place that holds most of a template, so that every notice of a paragraph is judged
+on its own, whatever other licence stands beside it. The one- to three-word n-grams of a passage are hashed to sparse indicators for a multinomial logistic regression over licence
 families and an `unknown` class. The model learns from the notice templates below, set in
 ordinary lines of the corpus and with words missing at their ends, and takes `unknown` from
 lines without a notice, with and without a licence word in them.
 
 A prediction counts only if its probability passes a threshold calibrated on examples that were
-held back, and if the passage holds most of one template of the predicted family. All steps are
+held back, and if the passage was cut for a template of the predicted family. All steps are
 DataFrame functions and Spark's own logistic regression.
 """
 
@@ -38,8 +39,9 @@ TEMPLATES = {
 }
 UNKNOWN = "unknown"
 
-#: A line without any of these cannot hold a template and is not classified.
-LICENCE_WORDS = r"(?i)licen[sc]e|permission|redistribution|rights reserved|proprietary|creative commons"
+#: A paragraph without any of these cannot hold a template and is not classified.
+LICENCE_WORDS = r"(?i)licen[sc]e|permission|redistribution|rights\W+reserved|proprietary|creative\W+commons"
+#: Most words of a line that an example takes.
 PASSAGE = 40
 FEATURES = 1 << 13
 #: Documents whose lines teach the unknown class; the ones with the smallest hashed ids.
@@ -131,21 +133,54 @@ def fit_licence_model(docs: DataFrame) -> LicenceModel:
     return LicenceModel(model, families, min(threshold, 0.9))
 
 
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """doc_id, words: the words (w, line) of each paragraph that has a licence word.
+
+    A line without letters or digits ends a paragraph, be it blank or an empty comment line.
+    """
+    texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(LICENCE_WORDS))
+    lines = texts.select("doc_id", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    gaps = F.filter(F.transform("lines", lambda x, i: F.when(~x.rlike(r"[\p{L}\p{N}]"), i)), lambda i: i.isNotNull())
+    parted = lines.select("doc_id", "lines", F.explode(F.array(gaps)).alias("gaps"))
+    first = F.concat(F.array(F.lit(0)), F.transform("gaps", lambda i: i + 1))
+    ends = F.concat("gaps", F.array(F.size("lines")))
+    found = parted.select("doc_id", F.inline(F.zip_with(first, ends, lambda a, b: F.struct(a.alias("first"), F.slice("lines", a + 1, b - a).alias("lines")))))
+    words = F.flatten(F.transform("lines", lambda x, i: F.transform(_words(x), lambda w: F.struct(w.alias("w"), (F.col("first") + i).alias("line")))))
+    return found.where(F.array_join("lines", "\n").rlike(LICENCE_WORDS)).select("doc_id", F.explode(F.array(words)).alias("words"))
+
+
+def _passages(paragraphs: DataFrame) -> DataFrame:
+    """doc_id, line, family, share, words: each place that holds most of a template.
+
+    Places start with a word pair of the template. Of those that overlap, the one with the
+    largest share counts, and the first of equal ones.
+    """
+    # The templates are a fixed list.
+    known = F.broadcast(template_rows(paragraphs.sparkSession).select("family", _runs(F.col("template"), 2).alias("template")))
+    paired = paragraphs.select("doc_id", "words", F.explode(F.array(_runs(F.col("words.w"), 2))).alias("pairs")).crossJoin(known)
+    size = F.size("template")
+    starts = F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains("template", p), i)), lambda i: i.isNotNull())
+    # A notice may have two words more than its template.
+    shares = F.transform(starts, lambda i: F.struct(i.alias("i"), (F.size(F.array_intersect("template", F.slice("pairs", i + 1, size + 2))) / size).alias("share")))
+    likely = paired.select("doc_id", "words", "family", size.alias("size"), F.explode(F.array(F.filter(shares, lambda x: x["share"] >= MIN_TEMPLATE))).alias("places")).where(F.size("places") > 0)
+
+    def add(kept: Column, x: Column) -> Column:
+        last = F.element_at(kept, -1)
+        better = F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(x))
+        return F.when(x["i"] > last["i"] + F.col("size"), F.concat(kept, F.array(x))).when(x["share"] > last["share"], better).otherwise(kept)
+
+    best = F.aggregate("places", F.slice("places", 1, 1), add)
+    cut = likely.select("doc_id", "words", "family", "size", F.inline(best))
+    return cut.select("doc_id", F.get("words", F.col("i"))["line"].alias("line"), "family", "share", F.slice("words.w", F.col("i") + 1, F.col("size") + 3).alias("words"))
+
+
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """doc_id, line, family, score, template_share: the licence notices of every document.
 
-    One row per line and family, with the best passage's score; `line` counts from 0. Null and
-    empty texts have no notices, repeated rows give one result, rows without an id are skipped,
-    and an empty table gives an empty result. Other columns are ignored.
+    One row per family and line on which a notice begins, with the best score; `line` counts
+    from 0. Null and empty texts have no notices, repeated rows give one result, rows without
+    an id are skipped, and an empty table gives an empty result. Other columns are ignored.
     """
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "words"))
-    found = lines.where(F.col("words").rlike(LICENCE_WORDS)).select("doc_id", "line", F.explode(F.array(_words(F.col("words")))).alias("all"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - PASSAGE // 2, F.lit(1)), F.lit(PASSAGE // 2))
-    passages = found.select("doc_id", "line", F.explode(F.transform(starts, lambda i: F.slice("all", i, PASSAGE))).alias("words"))
-    sure = _classified(passages, model.regression, model.families).where((F.col("predicted") != UNKNOWN) & (F.col("score") >= model.threshold))
-    pairs = sure.select("doc_id", "line", F.col("predicted").alias("family"), "score", _runs(F.col("words"), 2).alias("pairs"))
-    # The templates are a fixed list.
-    known = F.broadcast(template_rows(docs.sparkSession).select("family", _runs(F.col("template"), 2).alias("template")))
-    share = F.size(F.array_intersect("template", "pairs")) / F.size("template")
-    matched = pairs.join(known, "family").select("doc_id", "line", "family", "score", share.alias("share")).where(F.col("share") >= MIN_TEMPLATE)
-    return matched.groupBy("doc_id", "line", "family").agg(F.max("score").alias("score"), F.max("share").alias("template_share"))
+    judged = _classified(_passages(_paragraphs(docs)), model.regression, model.families)
+    sure = judged.where((F.col("predicted") == F.col("family")) & (F.col("score") >= model.threshold))
+    return sure.groupBy("doc_id", "line", "family").agg(F.max("score").alias("score"), F.max("share").alias("template_share"))
