@@ -95,7 +95,7 @@ def test_record_changes_stream_restarts_without_loss(spark, data_root, scratch):
     run_to_end(records.start_record_changes(spark, initial, source + "/*", state, ckpt))
     changes.where(F.col("seq") > cut).write.parquet(f"{source}/b")
     run_to_end(records.start_record_changes(spark, initial, source + "/*", state, ckpt))
-    want = replay_changes(books, changes)
+    want = replay_changes(books, changes, log=state)
     assert _rows(records.current_snapshot(spark, state, initial)) == _rows(want.snapshot)
     assert _rows(records.all_outcomes(spark, state)) == _rows(want.outcomes)
 
@@ -176,11 +176,11 @@ def test_only_one_complete_object_is_a_tick(spark):
 
     # Made up for this test: one good payload and ways to spoil it.
     good = '{"id":"A","sectype":"E","last":"1","trading_time":"09:00:00.000","trading_date":"03-03-2031"}'
-    payloads = [good, f" {good} ", good + good, good + "}", good.replace('"', "'"), f'{good},"v":{good}', f"[{good}]", "5"]
+    payloads = [good, f" {good} ", good + good, good + "}", good + "]", good + "] rest", good + ",0", good.replace('"', "'"), f'{good},"v":{good}', f"[{good}]", "5"]
     rows = [(None, bytearray(p.encode()), "tick-feed", 0, i) for i, p in enumerate(payloads)]
     log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
     reasons = [r.reason for r in classify_tick_messages(log).orderBy("offset").collect()]
-    assert reasons == [None, None, *["malformed_json"] * 4, "not_an_object", "not_an_object"]
+    assert reasons == [None, None, *["malformed_json"] * 7, "not_an_object", "not_an_object"]
 
 
 def test_a_stream_started_at_the_end_reads_only_later_messages(spark, data_root, scratch):

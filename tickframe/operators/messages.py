@@ -86,9 +86,9 @@ def classify_tick_messages(log: DataFrame, topic: str | None = "tick-feed", keep
         F.inline(F.array(F.from_json(text, _PAYLOAD_SCHEMA, _PARSING))),
     )
     payload = F.col("payload")
-    # The parser stops after the first value; as the one element of an array, a payload
-    # with anything behind its object is not valid JSON.
-    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+    # The parser stops after the first value. Put before a second element of an array, a
+    # payload that holds more than its object, or closes the array early, does not give two.
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2, F.lit(False))
     fields = parsed.select(
         *POSITION,
         *keep,
