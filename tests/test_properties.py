@@ -72,14 +72,14 @@ def test_replay_matches_plain_python(spark, reqs, block):
     )
     gen = {
         r.seq: r.k
-        for r in changes.select("seq", records.generated_key("seq").alias("k")).collect()
+        for r in changes.select("seq", records.generated_key("seq", "log").alias("k")).collect()
     }
     want_table, want_out = brute_force(
         [dict(zip(["_id", "title", "author", "synopsis"], b)) for b in books_rows],
         [dict(zip(["seq", "op", "_id", "title", "author", "synopsis"], c)) for c in change_rows],
         gen.__getitem__,
     )
-    replay = records.replay_changes(books, changes, block=block)
+    replay = records.replay_changes(books, changes, block=block, log="log")
     got_out = {r.seq: (r.op, r["_id"], r.outcome, list(r.missing)) for r in replay.outcomes.collect()}
     assert got_out == want_out
     got_table = {r["_id"]: {f: r[f] for f in ("title", "author", "synopsis")} for r in replay.snapshot.collect()}

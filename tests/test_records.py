@@ -50,8 +50,8 @@ def brute_force(books: list[dict], changes: list[dict], gen_key):
     return table, outcomes
 
 
-def _keys_of(changes_df):
-    df = changes_df.select("seq", records.generated_key("seq").alias("k"))
+def _keys_of(changes_df, log="log"):
+    df = changes_df.select("seq", records.generated_key("seq", log).alias("k"))
     return {r.seq: r.k for r in df.collect()}
 
 
@@ -60,7 +60,7 @@ def _check(spark, books_df, changes_df, block):
     changes = [r.asDict() for r in changes_df.collect()]
     keys = _keys_of(changes_df)
     want_table, want_out = brute_force(books, changes, keys.__getitem__)
-    replay = records.replay_changes(books_df, changes_df, block=block)
+    replay = records.replay_changes(books_df, changes_df, block=block, log="log")
     got_out = {
         r.seq: (r.op, r["_id"], r.outcome, list(r.missing)) for r in replay.outcomes.collect()
     }
@@ -169,15 +169,16 @@ def test_records_json_keeps_text(spark):
     assert json.loads(row.json) == {"_id": "k1", "title": " Étoile ", "synopsis": "ñ"}
 
 
-def test_logs_with_the_same_numbers_get_their_own_keys(spark):
+def test_a_record_sent_again_in_another_log_is_added_and_a_rerun_adds_nothing(spark):
+    # An invented record without a key, in two logs made at different times, and named ones.
     table = spark.createDataFrame([], "_id string, title string, author string, synopsis string")
     columns = "seq long, op string, _id string, title string, author string, synopsis string, requested_at timestamp"
-    for title in ("First", "Second"):
-        log = spark.createDataFrame([(1, "insert", None, title, "Someone", "Text", None)], columns)
-        replay = records.replay_changes(table, log)
-        assert [r.outcome for r in replay.outcomes.collect()] == ["inserted"]
+    logs = [[(1, "insert", None, "Title", "Someone", "Text", dt.datetime(2031, 1, day))] for day in (1, 2)]
+    expected = [(0, None, 1), (1, None, 2), (0, None, 2), (0, "a", 3), (0, "b", 4), (0, "b", 4)]
+    for which, name, records_then in expected:
+        replay = records.replay_changes(table, spark.createDataFrame(logs[which], columns), log=name)
         table = spark.createDataFrame(replay.snapshot.collect(), replay.snapshot.schema)
-    assert {r.title for r in table.collect()} == {"First", "Second"}
+        assert table.select("_id").distinct().count() == table.count() == records_then
 
 
 @pytest.mark.parametrize("block", [4, 1 << 16])
@@ -185,7 +186,7 @@ def test_history_shows_the_collection_after_any_request(spark, data_root, block)
     books_df, changes_df = (f(spark, f"{data_root}/odd") for f in (record_jobs.books, record_jobs.changes))
     books, changes = ([r.asDict() for r in df.collect()] for df in (books_df, changes_df))
     keys = _keys_of(changes_df)
-    effects = staged(records.replay_changes(books_df, changes_df).effects, "history_test")
+    effects = staged(records.replay_changes(books_df, changes_df, log="log").effects, "history_test")
     history = records.record_history(books_df, effects, block=block).collect()
     seqs = sorted(c["seq"] for c in changes)
     for s in (seqs[0] - 1, seqs[len(seqs) // 3], seqs[len(seqs) // 2], seqs[-1]):
@@ -207,7 +208,7 @@ def test_each_job_writes_the_new_collection(spark, data_root, op):
     new = [p for p in set(written.glob("*")) - before if not (p / "staged").exists()]
     (snapshot,) = {p.parent for p in new[0].rglob("*.parquet")}
     changes_df = record_jobs.changes(spark, folder, op)
-    want, _ = brute_force([r.asDict() for r in record_jobs.books(spark, folder).collect()], [r.asDict() for r in changes_df.collect()], _keys_of(changes_df).__getitem__)
+    want, _ = brute_force([r.asDict() for r in record_jobs.books(spark, folder).collect()], [r.asDict() for r in changes_df.collect()], _keys_of(changes_df, records.log_fingerprint(changes_df)).__getitem__)
     assert len(new) == 1
     assert {r["_id"]: {f: r[f] for f in FIELDS} for r in spark.read.parquet(str(snapshot)).collect()} == want
 

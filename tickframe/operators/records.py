@@ -8,7 +8,7 @@ log at once (see ``tickframe.operators.scans``), never as a per-request loop.
 Rules, applied in ascending ``seq``, each request seeing earlier effects:
     insert  'invalid' when a required field is null (nothing claimed); else
             'duplicate' when the key exists at that moment; else 'inserted'.
-            A null key gets a new key derived from the request's ``seq``.
+            A null key gets a new key derived from the log and the request's ``seq``.
     patch   'not_found' for a null or absent key; 'unchanged' when no field is
             given or all given fields equal the current ones; else 'updated'.
             Given (non-null) fields replace the stored ones; nulls never clear.
@@ -38,15 +38,21 @@ DELETED = "deleted"
 NOT_FOUND = "not_found"
 
 
-def generated_key(seq, fields: Sequence[str] = FIELDS) -> F.Column:
-    """A lower-case UUID-shaped key derived from a request's sequence number and content.
+def log_fingerprint(changes: DataFrame) -> str:
+    """Text that tells this change log from others: a digest over all its requests, in any order."""
+    row = F.xxhash64(*changes.columns).cast("decimal(38,0)")
+    n, total = changes.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{n}:{total}"
 
-    Another log that numbers its requests alike gets other keys for other records.
 
-    Deterministic, so every query over the same log (snapshot and outcomes, or a
-    rerun after a failure) agrees on it without materialising anything first.
+def generated_key(seq, log: str) -> F.Column:
+    """A lower-case UUID-shaped key derived from the log's name and a request's sequence number.
+
+    The same record sent again in another log gets another key. Every query over one log
+    (snapshot and outcomes, or a rerun after a failure) agrees on its keys without
+    materialising anything first.
     """
-    h = F.sha2(F.to_json(F.struct(F.col(seq).alias("seq"), *fields)), 256)
+    h = F.sha2(F.concat_ws(":", F.lit(log), F.col(seq).cast("string")), 256)
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),
@@ -91,9 +97,13 @@ def replay_changes(
     fields: Sequence[str] = FIELDS,
     block: int = DEFAULT_BLOCK,
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    log: str | None = None,
 ) -> Replay:
     """Replay ``changes`` against ``table`` in ascending ``seq``.
 
+    ``log`` names the log for the keys it generates, and must differ between logs; without
+    it, the content of ``changes`` does.
+
     Both results come from the same replayed requests. A caller that uses both passes
     ``stage``, which writes those requests once and reads them back.
 
@@ -102,6 +112,7 @@ def replay_changes(
     ``effects``: _id, seq, outcome, was_stored and the fields; of a delete, the last ones.
     """
     fields = list(fields)
+    log = log_fingerprint(changes) if log is None else log
     is_insert = F.col("op") == "insert"
     valid = F.size(missing_fields(fields)) == 0
     req = changes.select(
@@ -110,7 +121,7 @@ def replay_changes(
     req = req.withColumn("valid_insert", is_insert & valid)
     req = req.withColumn(
         "key",
-        F.when(F.col("valid_insert") & F.col("given_key").isNull(), generated_key("seq", fields)).otherwise(
+        F.when(F.col("valid_insert") & F.col("given_key").isNull(), generated_key("seq", log)).otherwise(
             F.col("given_key")
         ),
     )

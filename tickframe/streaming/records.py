@@ -71,9 +71,9 @@ def _apply_batch(initial: str, state_root: str):
         def append(rows: DataFrame, name: str) -> None:
             rows.select("*", *commit).write.mode("append").parquet(f"{state_root}/{name}")
 
-        named = batch.select(F.coalesce(KEY, generated_key("seq")).alias(KEY)).distinct()
+        named = batch.select(F.coalesce(KEY, generated_key("seq", state_root)).alias(KEY)).distinct()
         before = staged(current_snapshot(spark, state_root, initial, named), "record_changes")
-        replay = replay_changes(before, batch, stage=lambda df: staged(df, "record_changes"))
+        replay = replay_changes(before, batch, stage=lambda df: staged(df, "record_changes"), log=state_root)
         after = replay.snapshot.withColumn("deleted", F.lit(False))
         touched = after.join(before.select(KEY).distinct(), KEY, "full")
         append(touched.withColumn("deleted", F.coalesce("deleted", F.lit(True))), "changed")
