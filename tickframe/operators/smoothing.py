@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tickframe.operators.cleaning import SERIES_KEYS
+from tickframe.workspace import staged
 
 DEFAULT_SPAN = 38
 
@@ -276,7 +277,8 @@ def chunked_ema(
     pieces = [*keys, "_chunk"]
     local_names = [f"_local_{n}" for n in names]
     base = df.withColumn("_chunk", chunk_col)
-    local = ema(base, spans=spans, keys=pieces, order=order, price=price, names=local_names, position="_k")
+    # Read twice below: written once, so that the rows are walked once.
+    local = staged(ema(base, spans=spans, keys=pieces, order=order, price=price, names=local_names, position="_k"), "ema")
 
     seed_value = F.first(F.col(seed), ignorenulls=True) if seed else F.lit(None).cast("double")
     summary = local.groupBy(*pieces).agg(
