@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,15 +56,28 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(text: str, tokenizer_path: str) -> list[int]:
+    """Token ids of a text. The fast encoder gives up on endless runs of one kind of character
+    (a million spaces, say); such a text goes through the slower `tokenizers` library."""
+    try:
+        return load_encoding(tokenizer_path).encode(text, allowed_special="all")
+    except ValueError:
+        return _load_tokenizer(tokenizer_path).encode(text, add_special_tokens=False).ids
+
+
+@functools.lru_cache(maxsize=2)
+def _load_tokenizer(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, part, part_start, n_tokens, ids: token streams with their place in the partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_path)
         part, at = TaskContext.get().partitionId(), 0
         for batch in chunks(batches):
             texts = batch.column("text").to_pylist()
-            ids = [np.array([*encoding.encode(t or "", allowed_special="all"), END_TOKEN], dtype="<u4").tobytes() for t in texts]
+            ids = [np.array([*encode(t or "", tokenizer_path), END_TOKEN], dtype="<u4").tobytes() for t in texts]
             counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             starts = at + np.cumsum(counts) - counts
             at += int(counts.sum())
