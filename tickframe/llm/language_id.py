@@ -33,7 +33,8 @@ SAMPLE = 4000
 PRECISION = 0.95
 UNKNOWN = "und"
 
-_HAS_LETTER = re.compile(r"[^\W\d_]")
+#: What may be a letter: word characters that are no decimal digits (some are numbers, as ½).
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[*range(9, 14), 0x20]] = 0x20
@@ -125,6 +126,11 @@ def fit_language_model(docs: DataFrame, language: str = "lang", sample: int = SA
     return LanguageModel(languages, weights, bias, temperature, float(best[down][good[-1]]) if len(good) else 1.0)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character of the text is a letter of some script."""
+    return any(m.group().isalpha() for m in _MAYBE_LETTER.finditer(text or ""))
+
+
 def _predict(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -136,7 +142,7 @@ def _predict(model: LanguageModel):
                 logits[full, k] = np.add.reduceat(model.weights[:, k][codes], first[full], dtype=np.float64) / counts[full]
             scores = _softmax((logits + model.bias) / model.temperature)
             best = scores.argmax(axis=1)
-            letters = np.array([bool(t and _HAS_LETTER.search(t)) for t in batch.column("text").to_pylist()])
+            letters = np.array([has_letter(t) for t in batch.column("text").to_pylist()], dtype=bool)
             score = np.where(letters, scores.max(axis=1), 0.0)
             names = [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)]
             yield pa.RecordBatch.from_arrays(
