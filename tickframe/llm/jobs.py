@@ -17,7 +17,9 @@ from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality_classifier import fit_quality_model, score_quality
 from tickframe.llm.substring_dedup import remove_repeated_passages
 from tickframe.llm.toxicity import fit_toxicity_model, score_toxicity
+from tickframe.llm.web_archives import ID_PREFIX, read_archives, resolve_copies, write_archives
 from tickframe.sources.tables import read_table
+from tickframe.workspace import run_folder
 
 _SPACES = r"[\x20\x09-\x0D]+"
 
@@ -97,3 +99,15 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in the documents, one row per line and family."""
     docs = read_table(spark, folder, "documents")
     return licence_notices(docs, fit_licence_model(docs))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, equal ones once, and list what the archives hold of each page."""
+    target = run_folder(spark, "page_archives")
+    pages = read_table(spark, folder, "pages").select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload"))
+    write_archives(resolve_copies(pages), target)
+
+    def page(name: str) -> Column:
+        return F.substr(F.col(name), F.lit(len(ID_PREFIX) + 1)).try_cast("long")
+
+    return read_archives(spark, target).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri")
