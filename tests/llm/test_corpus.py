@@ -90,21 +90,26 @@ def test_near_copies_share_a_group(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
-def test_a_pair_parted_in_one_order_is_found_in_another():
-    text = _sentence(random.Random(3), 300)
-    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, f"{text} more"]})
-    signed = next(near_dedup._signatures(iter([batch])))
-    fine = next(near_dedup._sets(iter([batch.rename_columns(["node", "text"])]))).column("fine")
-    ids = batch.column("doc_id")
-    nodes = pa.RecordBatch.from_arrays([ids, ids, signed.column("sketch"), signed.column("trees"), fine], names=["node", "label", "sketch", "trees", "fine"])
-    rows = pa.Table.from_batches(near_dedup._grow(iter([nodes]))).to_pylist()
-    shared = [(x, y) for x, y in zip(rows[::2], rows[1::2], strict=True) if x["key"][:8] == y["key"][:8]]
-    assert len(shared) > 1
-    # A border between partitions runs through the first region that holds both.
-    (x, y), *later = shared
-    parts = [[x], [y, *sorted((r for both in later for r in both), key=lambda r: (r["key"], r["node"]))]]
-    found = [r for part in parts for b in near_dedup._candidates(0.76, True)(iter([pa.RecordBatch.from_pylist(part)])) for r in b.to_pylist()]
-    assert {"a": 1, "b": 2} in found
+@pytest.mark.parametrize("limits", [(48, 4096), (2, 8)])
+def test_pairs_hidden_in_a_large_group_are_found_whatever_the_region_limits(spark, monkeypatch, limits):
+    # Made up: all texts share a template, and every second one is a near copy of the one before.
+    monkeypatch.setattr(near_dedup, "REGION", limits[0])
+    monkeypatch.setattr(near_dedup, "REGION_APART", limits[1])
+    rng = random.Random(4)
+    template, texts = _sentence(rng, 150), []
+    for _ in range(150):
+        own = _sentence(rng, 24)
+        texts += [f"{template} {own}", f"{template} {own.rsplit(' ', rng.randint(1, 10))[0]} {_sentence(rng, 3)}"]
+    words = [t.split() for t in texts]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in words]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert 100 < len(set(group)) < 250
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == dict(enumerate(group))
 
 
 def test_components_of_a_long_chain(spark):

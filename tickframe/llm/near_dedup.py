@@ -3,19 +3,23 @@
 Each distinct shingle set has one signature of `SKETCH` minima. The forest has several orders
 of the signature, each starting with its own four minima; documents are sorted in every order,
 so those with a long common prefix are neighbours. A region is a run of documents that agree
-on the prefix. Small regions compare all their members; larger ones are split by ever longer
-prefixes until they are small, and neighbours across the splits are compared as well.
-
-Candidates are confirmed on full shingle sets, in two steps. First each document is checked
-against its most similar neighbours, which joins most groups of copies. Then only candidates
-between documents that are still apart are checked. So a group of thousands of copies
-costs a few checks per document rather than all pairs, and no link that would join two
-groups is skipped.
+on the prefix.
+
+Links are found in two steps. First each document is checked against its most similar
+neighbours, which joins most groups of copies. The second step looks only at regions whose
+documents are still in different groups, and searches them for every link that joins two
+groups, on full shingle sets. It reports a link only if it joins something, so a group of
+thousands of copies gives a few rows per document, not all pairs.
+
+Regions that are too large for one task are searched at a greater depth: with longer prefixes,
+and with as many more orders as keep the chance to miss a link as small as before. What is
+still too large at the greatest depth is cut into tiles that together hold every pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +35,11 @@ PERCENT = 85
 TREES = 16
 PREFIX = 4
 SKETCH = TREES * PREFIX
-#: Largest regions compared whole: on the first pass, and between documents still apart.
+#: Largest regions compared whole: in the first step, and between documents still apart.
 REGION, REGION_APART = 48, 4096
+#: Longer prefixes for regions above that size, and the chance to miss a link they may leave.
+DEPTHS = (8, 16)
+MISSED = 1e-5
 NEIGHBOURS = 4
 BEST = 2
 #: Minima for a closer estimate, taken only of documents that have a candidate.
@@ -111,18 +118,15 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for t in range(TREES):
                 # Rows of different trees never share a prefix, so one sort serves all orders.
                 keys = np.hstack([trees[:, t], np.roll(sketch, -PREFIX * (t + 1), axis=1)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k.tobytes() for k in keys], pa.binary()), part.column("node"), part.column("label"), part.column("fine")],
-                    names=["key", "node", "label", "fine"],
-                )
+                yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in keys], pa.binary()), part.column("node")], names=["key", "node"])
 
 
-def _regions(keys: np.ndarray, low: int, high: int, most: int) -> Iterator[tuple[int, int, bool]]:
-    """Regions between two rows: ones up to `most` whole, larger ones split by longer prefixes."""
+def _regions(keys: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, bool]]:
+    """Regions between two rows: small ones whole, larger ones split by longer prefixes."""
     todo = [(low, high, 0)]
     while todo:
         low, high, depth = todo.pop()
-        if high - low <= most:
+        if high - low <= REGION:
             if high - low > 1:
                 yield low, high, True
             continue
@@ -133,26 +137,35 @@ def _regions(keys: np.ndarray, low: int, high: int, most: int) -> Iterator[tuple
             todo.extend((a, b, depth + 1) for a, b in zip(bounds, bounds[1:], strict=False) if b - a > 1)
 
 
-def _candidates(limit: float, apart: bool):
-    """Pairs of neighbours that may reach the threshold: the best of each, or all that are apart."""
-
-    def pairs(keys: np.ndarray, nodes: np.ndarray, labels: np.ndarray, fine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _groups(batches: Iterator[pa.RecordBatch], length: int | None = None) -> Iterator[pa.Table]:
+    """Rows of sorted batches in tables that never part rows with equal keys (or key beginnings)."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = [k[:length] for k in batch.column("key").to_pylist()]
+        cut = next((i for i in range(len(keys) - 1, -1, -1) if keys[i] != keys[-1]), -1) + 1
+        if cut or (held and held[-1].column("key")[-1].as_py()[:length] != keys[-1]):
+            if cut:
+                held.append(batch.slice(0, cut))
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _neighbours(limit: float):
+    """Pairs of close neighbours that may reach the threshold: the best of each document."""
+
+    def pairs(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         prefix = keys[:, :8].copy().view(">u8").ravel()
         sketch = np.ascontiguousarray(keys[:, 8:])
         cut = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1], [True])))
-        left, right = [], []
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for low, high in zip(cut[:-1][np.diff(cut) > 1], cut[1:][np.diff(cut) > 1], strict=True):
-            if apart and (labels[low:high] == labels[low]).all():
-                continue
-            for a, b, whole in _regions(sketch, low, high, REGION_APART if apart else REGION):
-                if whole and apart:
-                    for c in range(a, b, 32):
-                        rows = slice(c, min(c + 32, b))
-                        like = (fine[rows, None, :] == fine[None, a:b, :]).mean(axis=2)
-                        i, j = np.nonzero((like >= limit) & (labels[rows, None] < labels[None, a:b]))
-                        left.append(nodes[c + i])
-                        right.append(nodes[a + j])
-                elif whole:
+            for a, b, whole in _regions(sketch, low, high):
+                if whole:
                     like = (sketch[a:b, None, :] == sketch[None, a:b, :]).mean(axis=2)
                     np.fill_diagonal(like, 0)
                     best = np.argsort(-like, axis=1, kind="stable")[:, :BEST]
@@ -162,52 +175,132 @@ def _candidates(limit: float, apart: bool):
                 else:
                     for step in range(1, NEIGHBOURS + 1):
                         i = np.arange(a, b - step)
-                        ok = (fine[i] == fine[i + step]).mean(axis=1) >= limit
-                        if apart:
-                            ok &= labels[i] != labels[i + step]
-                        left.append(nodes[i[ok]])
-                        right.append(nodes[i[ok] + step])
-        none = np.zeros(0, np.int64)
-        return np.concatenate([none, *left]), np.concatenate([none, *right])
+                        i = i[(sketch[i] == sketch[i + step]).mean(axis=1) >= limit]
+                        left.append(nodes[i])
+                        right.append(nodes[i + step])
+        return np.concatenate(left), np.concatenate(right)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def flush(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(rows)
+        for table in _groups(batches, 8):
             keys = np.frombuffer(b"".join(table.column("key").to_pylist()), np.uint8).reshape(table.num_rows, -1)
-            fine = np.frombuffer(b"".join(table.column("fine").to_pylist()), np.uint8).reshape(table.num_rows, -1) if apart else keys[:, 8:]
-            a, b = pairs(keys, table.column("node").to_numpy(), table.column("label").to_numpy(), fine)
+            a, b = pairs(keys, table.column("node").to_numpy())
             if len(a):
                 both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], names=["a", "b"])
 
-        # A region may go on in the next batch: rows wait until its prefix ends.
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            prefix = [k[:8] for k in batch.column("key").to_pylist()]
-            last = prefix[-1]
-            cut = next((i for i in range(len(prefix) - 1, -1, -1) if prefix[i] != last), -1) + 1
-            if cut or (held and held[-1].column("key")[-1].as_py()[:8] != last):
-                if cut:
-                    held.append(batch.slice(0, cut))
-                yield from flush(held)
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield from flush(held)
-
     return run
 
 
-def _forest_pairs(nodes: DataFrame, limit: float, apart: bool) -> DataFrame:
-    """a, b: candidate pairs among rows of node, label, sketch, trees and (if apart) fine."""
-    grown = nodes.select("node", "label", "sketch", "trees", "fine").mapInArrow(_grow, "key binary, node long, label long, fine binary")
+def _neighbour_pairs(nodes: DataFrame, limit: float) -> DataFrame:
+    """a, b: candidate pairs among rows of node, sketch and trees."""
+    grown = nodes.select("node", "sketch", "trees").mapInArrow(_grow, "key binary, node long")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Ranges of the whole key: even a region with most documents is shared by several tasks.
     ordered = grown.repartitionByRange(parts, "key", "node").sortWithinPartitions("key", "node")
-    return ordered.mapInArrow(_candidates(limit, apart), "a long, b long").distinct()
+    return ordered.mapInArrow(_neighbours(limit), "a long, b long").distinct()
+
+
+def _reaches(p: np.ndarray, q: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(p, q, assume_unique=True))
+    return 100 * both >= percent * (len(p) + len(q) - both)
+
+
+def _joining_links(percent: int):
+    """Within each region, links between full sets that join two groups, until none is left."""
+    limit = percent / 100 - SLACK_FINE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches):
+            keys, nodes = table.column("key").to_pylist(), table.column("node").to_numpy()
+            labels = table.column("label").to_numpy().copy()
+            fine = np.frombuffer(b"".join(table.column("fine").to_pylist()), np.uint8).reshape(len(keys), -1)
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+            cut = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
+            links = []
+            for low, high in zip(cut, cut[1:], strict=False):
+                own = labels[low:high]  # a view, so that joined groups stay joined
+                for c in range(low, high, 32):
+                    rows = slice(c, min(c + 32, high))
+                    like = (fine[rows, None, :] == fine[None, c:high, :]).mean(axis=2)
+                    i, j = np.nonzero((like >= limit) & (labels[rows, None] != labels[None, c:high]))
+                    order = np.argsort(-like[i, j], kind="stable")
+                    i, j = c + i[order], c + j[order]
+                    at = 0
+                    while at < len(i):
+                        x, y = i[at], j[at]
+                        at += 1
+                        if labels[x] != labels[y] and _reaches(sets[x], sets[y], percent):
+                            links.append((nodes[x], nodes[y]))
+                            own[own == labels[y]] = labels[x]
+                            apart = labels[i[at:]] != labels[j[at:]]
+                            i, j, at = i[at:][apart], j[at:][apart], 0
+            if links:
+                a, b = np.array(links, dtype=np.int64).T
+                yield pa.RecordBatch.from_arrays([pa.array(a.copy()), pa.array(b.copy())], names=["a", "b"])
+
+    return run
+
+
+def _deeper_keys(depth: int, percent: int):
+    """Keys of `depth` minima each, in as many orders as keep the chance to miss a link small."""
+    orders = int(np.ceil(np.log(MISSED) / np.log1p(-((percent / 100) ** depth))))
+    rng = np.random.default_rng(depth)
+    picked = np.stack([rng.permutation(FINE)[:depth] for _ in range(orders)])
+    factors = rng.integers(1, 2**63, (orders, depth), dtype=np.uint64) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, 500):
+                part = batch.slice(row, 500)
+                fine = np.frombuffer(b"".join(part.column("fine").to_pylist()), np.uint8).reshape(part.num_rows, FINE).astype(np.uint64)
+                keys = mix(((fine[:, picked] + np.uint64(1)) * factors).sum(axis=2, dtype=np.uint64) + np.arange(orders, dtype=np.uint64))
+                cells = [part.column(c).take(pa.array(np.repeat(np.arange(part.num_rows), orders))) for c in ("node", "label")]
+                yield pa.RecordBatch.from_arrays([*cells, pa.array([k.tobytes() for k in keys.ravel()], pa.binary())], names=["node", "label", "key"])
+
+    return run
+
+
+def _tiles(crowded: DataFrame) -> DataFrame:
+    """Regions of any size as tiles of bounded size; every two of its documents share a tile."""
+    cells = F.ceil(F.col("n") / (REGION_APART / 2)).cast("int")
+    cell = F.pmod(F.xxhash64("node"), cells).cast("int")
+    other = F.explode(F.sequence(F.lit(0), cells - 1))
+    spread = crowded.select("key", "node", "label", cell.alias("cell"), other.alias("other"))
+    name = F.concat(F.col("key"), F.concat_ws(":", F.least("cell", "other"), F.greatest("cell", "other")).cast("binary"))
+    return spread.select(name.alias("key"), "node", "label")
+
+
+def _tree_keys(rows: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns with the prefix of each tree, as `key`."""
+    place = F.sequence(F.lit(0), F.lit(TREES - 1))
+    return rows.select(*keep, F.explode(F.transform(place, lambda t: F.substring("trees", t * 8 + 1, F.lit(8)))).alias("key"))
+
+
+def _in_large_regions(nodes: DataFrame) -> DataFrame:
+    """Documents of regions in which the first step does not compare all pairs."""
+    keys = _tree_keys(nodes, "node")
+    large = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > REGION)
+    return keys.join(large, "key").select("node").distinct()
+
+
+def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """a, b: links that join all groups (`label`) of `members` that belong together."""
+    keys, links = _tree_keys(members, "node", "label"), []
+    for depth in (*DEPTHS, None):
+        sizes = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        mixed = staged(keys.join(sizes.where("low != high").select("key", "n"), "key"))
+        links.append((mixed.where(F.col("n") <= REGION_APART)).select("key", "node", "label"))
+        crowded = mixed.where(F.col("n") > REGION_APART)
+        if crowded.isEmpty():
+            break
+        if depth is None:
+            links.append(_tiles(crowded))
+        else:
+            again = crowded.select("node", "label").distinct().join(sets.select("node", "fine"), "node")
+            keys = again.mapInArrow(_deeper_keys(depth, percent), "node long, label long, key binary")
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    regions = reduce(DataFrame.unionByName, links).join(sets, "node").repartition(parts, "key").sortWithinPartitions("key", "node")
+    return regions.mapInArrow(_joining_links(percent), "a long, b long").distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,11 +314,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(p, q, assume_unique=True))
-                keep.append(100 * both >= percent * (len(p) + len(q) - both))
+            pairs = zip(batch.column("x"), batch.column("y"), strict=True)
+            keep = [_reaches(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent) for x, y in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -251,16 +341,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     known = staged(signatures(docs))
     # Equal sets are one node, named by the smallest document.
     prints = known.where("print is not null and doc_id is not null").groupBy("print").agg(F.min(F.struct("doc_id", "sketch", "trees")).alias("s"))
-    nodes = prints.select("print", F.col("s.doc_id").alias("node"), F.col("s.doc_id").alias("label"), "s.sketch", "s.trees", F.lit(None).cast("binary").alias("fine"))
-    near = staged(_forest_pairs(nodes, percent / 100 - SLACK, apart=False))
-    involved = joinable(near.select(F.col("a").alias("node")).union(near.select("b")).distinct())
+    nodes = staged(prints.select("print", F.col("s.doc_id").alias("node"), "s.sketch", "s.trees"))
+    near = staged(_neighbour_pairs(nodes, percent / 100 - SLACK))
+    paired = near.select(F.col("a").alias("node")).union(near.select("b"))
+    involved = joinable(paired.union(_in_large_regions(nodes)).distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(involved, "node", "left_semi")
     sets = staged(texts.mapInArrow(_sets, "node long, shingles binary, fine binary").dropDuplicates(["node"]))
-    links = _confirmed(near, sets, percent)
-    groups = staged(connected_components(links))
-    members = nodes.select("node", "sketch", "trees").join(involved, "node", "left_semi").join(sets.select("node", "fine"), "node").join(groups, "node", "left")
-    apart = members.select("node", F.coalesce("component", "node").alias("label"), "sketch", "trees", "fine")
-    more = _confirmed(_forest_pairs(apart, percent / 100 - SLACK_FINE, apart=True), sets, percent)
+    groups = staged(connected_components(_confirmed(near, sets, percent)))
+    members = nodes.select("node", "trees").join(involved, "node", "left_semi").join(groups, "node", "left")
+    more = _links_between_groups(members.select("node", F.coalesce("component", "node").alias("label"), "trees"), sets, percent)
     group_links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(more.unionByName(group_links))
     named = nodes.select("print", "node").join(final, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
