@@ -1,15 +1,17 @@
-"""Find licence notices: a template proposes a passage, a classifier confirms its family.
-
-Paragraphs are read as a whole, so a notice may be wrapped over several lines. A passage is cut
-around each place that holds most of a template, so that every notice of a paragraph is judged
-on its own, whatever other licence stands beside it. The one- to three-word n-grams of a passage are hashed to sparse indicators for a multinomial logistic regression over licence
-families and an `unknown` class. The model learns from the notice templates below, set in
-ordinary lines of the corpus and with words missing at their ends, and takes `unknown` from
-lines without a notice, with and without a licence word in them.
-
-A prediction counts only if its probability passes a threshold calibrated on examples that were
-held back, and if the passage was cut for a template of the predicted family. All steps are
-DataFrame functions and Spark's own logistic regression.
+"""Find licence notices: a classifier names the family of a passage, a template confirms it.
+
+Paragraphs are read as a whole, so a notice may be wrapped over several lines. Every word that
+speaks of a licence has a passage around it. The one- to three-word n-grams of a passage are
+hashed to sparse indicators for a multinomial logistic regression over licence families and an
+`unknown` class. The model learns from the notice templates below, set in ordinary lines of the
+corpus and with words missing at their ends, and takes `unknown` from lines without a notice,
+with and without a licence word in them.
+
+Families count if the passage passes a threshold for holding any notice at all, calibrated on
+examples that were held back. Only the templates of these families are then compared with the
+passage, and one of them must be there for the most part, around the word in question. So each
+notice of a paragraph is judged on its own, whatever other licence stands beside it. All steps
+are DataFrame functions and Spark's own logistic regression.
 """
 
 from __future__ import annotations
@@ -24,34 +26,61 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.staging import staged
 
-#: Short notices by which texts name their licence, in lower case without punctuation.
+#: Notices by which texts name their licence, in lower case without punctuation. The comments
+#: of source files state SPDX identifiers, of which each family lists its own.
 TEMPLATES = {
-    "apache-2.0": ["licensed under the apache license version 2.0", "spdx-license-identifier apache-2.0"],
-    "mit": ["released under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software"],
-    "gpl": ["licensed under the gnu general public license", "under the terms of the gnu general public license as published by the free software foundation"],
-    "lgpl": ["licensed under the gnu lesser general public license", "under the terms of the gnu lesser general public license"],
-    "bsd": ["licensed under the bsd license", "redistribution and use in source and binary forms with or without modification are permitted"],
-    "mpl-2.0": ["licensed under the mozilla public license version 2.0", "subject to the terms of the mozilla public license"],
-    "cc-by": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"],
-    "cc-by-sa": ["licensed under cc by-sa 4.0", "licensed under a creative commons attribution-sharealike license"],
-    "cc-by-nc": ["licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial license"],
+    "apache-2.0": [
+        "licensed under the apache license version 2.0", "released under the apache license", "under the apache 2.0 license",
+        "you may not use this file except in compliance with the license", "spdx-license-identifier apache-2.0",
+    ],
+    "mit": [
+        "released under the mit license", "licensed under the mit license", "mit license copyright", "unter der mit-lizenz", "steht unter der mit lizenz", "sous licence mit", "bajo la licencia mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software", "spdx-license-identifier mit",
+    ],
+    "isc": ["licensed under the isc license", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "spdx-license-identifier isc"],
+    "gpl": [
+        "licensed under the gnu general public license", "under the terms of the gnu general public license as published by the free software foundation",
+        "licensed under the gpl", "licensed under gplv2", "licensed under gplv3", "under the gplv2", "under the gplv3", "under gpl v3",
+        "spdx-license-identifier gpl-2.0-only", "spdx-license-identifier gpl-2.0-or-later", "spdx-license-identifier gpl-3.0-only", "spdx-license-identifier gpl-3.0-or-later",
+    ],
+    "lgpl": [
+        "licensed under the gnu lesser general public license", "under the terms of the gnu lesser general public license", "licensed under the lgpl",
+        "spdx-license-identifier lgpl-2.1-or-later", "spdx-license-identifier lgpl-3.0-or-later",
+    ],
+    "agpl": ["licensed under the gnu affero general public license", "under the terms of the gnu affero general public license", "licensed under the agpl", "licensed under agplv3", "under the agplv3", "spdx-license-identifier agpl-3.0-only", "spdx-license-identifier agpl-3.0-or-later"],
+    "bsd": [
+        "licensed under the bsd license", "released under the bsd license", "use of this source code is governed by a bsd-style license",
+        "redistribution and use in source and binary forms with or without modification are permitted", "spdx-license-identifier bsd-2-clause", "spdx-license-identifier bsd-3-clause",
+    ],
+    "mpl-2.0": ["licensed under the mozilla public license version 2.0", "subject to the terms of the mozilla public license", "spdx-license-identifier mpl-2.0"],
+    "epl": ["licensed under the eclipse public license", "made available under the terms of the eclipse public license", "spdx-license-identifier epl-2.0"],
+    "boost": ["distributed under the boost software license version 1.0", "spdx-license-identifier bsl-1.0"],
+    "unlicense": ["this is free and unencumbered software released into the public domain", "released under the unlicense", "spdx-license-identifier unlicense"],
+    "cc0": ["released under cc0 1.0", "creative commons zero 1.0 universal public domain dedication", "spdx-license-identifier cc0-1.0"],
+    "cc-by": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license", "spdx-license-identifier cc-by-4.0"],
+    "cc-by-sa": ["licensed under cc by-sa 4.0", "licensed under a creative commons attribution-sharealike license", "spdx-license-identifier cc-by-sa-4.0"],
+    "cc-by-nc": ["licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial license", "spdx-license-identifier cc-by-nc-4.0"],
     "proprietary": ["copyright all rights reserved", "proprietary and confidential unauthorized copying is prohibited"],
 }
 UNKNOWN = "unknown"
 
-#: A paragraph without any of these cannot hold a template and is not classified.
-LICENCE_WORDS = r"(?i)licen[sc]e|permission|redistribution|rights\W+reserved|proprietary|creative\W+commons"
-#: Most words of a line that an example takes.
+#: Words that speak of a licence. A paragraph without any of them holds no notice.
+LICENCE_WORDS = r"(?i)li[cz]en[szc]|permission|redistribution|reserved|proprietary|commons|\bcc0|\bcc by|gpl|public domain"
+_LICENCE_WORD = r"li[cz]en[szc]|permission|redistribution|reserved|proprietary|commons|^cc0|^cc$|gpl|^domain$"
+#: Most words of a line that an example takes, and words of a passage before and behind its licence word.
 PASSAGE = 40
-FEATURES = 1 << 13
+BEFORE, BEHIND = 15, 18
+FEATURES = 1 << 15
 #: Documents whose lines teach the unknown class; the ones with the smallest hashed ids.
 SAMPLE = 300
 #: Examples made of each template.
-VARIANTS = 24
+VARIANTS = 16
 #: Share of a template's word pairs that confirms a prediction.
 MIN_TEMPLATE = 0.6
-#: Share of accepted held-back examples that must be right.
-PRECISION = 0.98
+#: Share of held-back passages taken for notices that must be notices.
+PRECISION = 0.95
+#: Probability from which a family is compared with the passage.
+POSSIBLE = 0.05
 
 
 class LicenceModel(NamedTuple):
@@ -95,11 +124,14 @@ def _examples(docs: DataFrame) -> DataFrame:
     few = plain.distinct().orderBy(F.xxhash64("line")).limit(SAMPLE)
     numbered = staged(few.select("line", (F.row_number().over(Window.orderBy(F.xxhash64("line"), "line")) - 1).alias("n")))
     count = max(1, numbered.count())
-    word = F.element_at(F.array(*[F.lit(w) for w in ("license", "permission", "licence", "proprietary")]), (F.col("n") % 4 + 1).cast("int"))
-    unknown = numbered.select(F.lit(UNKNOWN).alias("family"), F.explode(F.array("line", F.concat(F.slice("line", 1, 8), F.array(word), F.slice("line", 9, 8)))).alias("words"), "n")
+    # Passages without a notice hold a licence word all the same.
+    spoken = [F.concat(F.slice("line", 1, at), F.array(F.lit(w)), F.slice("line", at + 1, at)) for at, w in ((8, "license"), (12, "permission"), (15, "licensed"), (3, "proprietary"), (15, "reserved"))]
+    unknown = numbered.select(F.lit(UNKNOWN).alias("family"), F.explode(F.array(*spoken)).alias("words"), "n")
     varied = template_rows(docs.sparkSession).select("family", "template", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))).alias("v"))
     cut = F.slice("template", F.when(F.col("v") % 4 == 1, 2).otherwise(1), F.size("template") - F.when(F.col("v") % 4 == 0, 0).otherwise(1))
-    keyed = varied.select("family", cut.alias("cut"), "v", F.pmod(F.xxhash64("template", "v"), F.lit(count)).alias("n"))
+    # Examples held back stand in lines held back, so that no line speaks for a class.
+    line = F.pmod(F.xxhash64("template", "v"), F.lit(count))
+    keyed = varied.select("family", cut.alias("cut"), "v", (line - line % 4 + F.col("v") % 4).alias("n"))
     around = (F.col("v") % 6 * 3).cast("int")
     none = F.array().cast("array<string>")
     line = F.coalesce("line", none)
@@ -110,9 +142,8 @@ def _examples(docs: DataFrame) -> DataFrame:
 
 
 def _classified(rows: DataFrame, model: LogisticRegressionModel, families: list[str]) -> DataFrame:
-    names = F.array(*[F.lit(f) for f in families])
-    scores = model.transform(_features(rows)).withColumn("scores", vector_to_array("probability"))
-    return scores.withColumn("predicted", F.element_at(names, F.col("prediction").cast("int") + 1)).withColumn("score", F.array_max("scores"))
+    """The rows with `scores`: the probability of each family, in the order of `families`."""
+    return model.transform(_features(rows)).withColumn("scores", vector_to_array("probability"))
 
 
 def fit_licence_model(docs: DataFrame) -> LicenceModel:
@@ -121,16 +152,16 @@ def fit_licence_model(docs: DataFrame) -> LicenceModel:
     labels = F.array(*[F.lit(f) for f in families])
     examples = staged(_examples(docs).withColumn("label", (F.array_position(labels, F.col("family")) - 1).cast("double")).coalesce(1))
     held = F.col("part") % 4 == 3
-    regression = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial")
+    regression = LogisticRegression(maxIter=40, regParam=1e-2, family="multinomial")
     model = regression.fit(_features(examples.where(~held)).select("label", "features"))
-    tried = _classified(examples.where(held), model, families).where(F.col("predicted") != UNKNOWN)
+    tried = _classified(examples.where(held), model, families).select((1 - F.get("scores", F.lit(0))).alias("score"), (F.col("family") != UNKNOWN).alias("ok"))
     # A few hundred held-back examples.
     threshold, right = 1.0, 0
-    for n, row in enumerate(tried.select("score", (F.col("predicted") == F.col("family")).alias("ok")).orderBy(F.desc("score")).collect(), 1):
+    for n, row in enumerate(tried.orderBy(F.desc("score")).collect(), 1):
         right += row.ok
         if right >= PRECISION * n:
             threshold = row.score
-    return LicenceModel(model, families, min(threshold, 0.9))
+    return LicenceModel(model, families, threshold)
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -150,37 +181,49 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _passages(paragraphs: DataFrame) -> DataFrame:
-    """doc_id, line, family, share, words: each place that holds most of a template.
+    """doc_id, place, at, passage, words: the words around each licence word, which is word `at`."""
+    places = F.filter(F.transform("words.w", lambda w, i: F.when(w.rlike(_LICENCE_WORD), i)), lambda i: i.isNotNull())
+    found = paragraphs.select("doc_id", "words", F.explode(places).alias("i"))
+    first = F.greatest(F.col("i") - BEFORE, F.lit(0))
+    passage = F.slice("words", first + 1, F.col("i") - first + 1 + BEHIND)
+    rows = found.select("doc_id", F.struct(F.get("words.line", F.lit(0)), "i").alias("place"), (F.col("i") - first).alias("at"), passage.alias("passage"))
+    return rows.withColumn("words", F.col("passage.w"))
 
-    Places start with a word pair of the template. Of those that overlap, the one with the
-    largest share counts, and the first of equal ones.
+
+def _confirmed(named: DataFrame) -> DataFrame:
+    """doc_id, line, family, score, share: the template that fits best around each licence word.
+
+    `named` has the passages with a possible `family` each, and its `score`.
     """
     # The templates are a fixed list.
-    known = F.broadcast(template_rows(paragraphs.sparkSession).select("family", _runs(F.col("template"), 2).alias("template")))
-    paired = paragraphs.select("doc_id", "words", F.explode(F.array(_runs(F.col("words.w"), 2))).alias("pairs")).crossJoin(known)
-    size = F.size("template")
+    known = F.broadcast(template_rows(named.sparkSession).select("family", _runs(F.col("template"), 2).alias("template")))
+    size, pairs = F.size("template"), _runs(F.col("words"), 2)
+    paired = named.withColumn("pairs", pairs).join(known, "family")
     starts = F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains("template", p), i)), lambda i: i.isNotNull())
-    # A notice may have two words more than its template.
-    shares = F.transform(starts, lambda i: F.struct(i.alias("i"), (F.size(F.array_intersect("template", F.slice("pairs", i + 1, size + 2))) / size).alias("share")))
-    likely = paired.select("doc_id", "words", "family", size.alias("size"), F.explode(F.array(F.filter(shares, lambda x: x["share"] >= MIN_TEMPLATE))).alias("places")).where(F.size("places") > 0)
+    # A notice may have two words more than its template, and must hold the licence word.
+    around = F.filter(starts, lambda i: (i <= F.col("at")) & (i + size + 2 >= F.col("at")))
 
-    def add(kept: Column, x: Column) -> Column:
-        last = F.element_at(kept, -1)
-        better = F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(x))
-        return F.when(x["i"] > last["i"] + F.col("size"), F.concat(kept, F.array(x))).when(x["share"] > last["share"], better).otherwise(kept)
+    def share(i: Column, more: int) -> Column:
+        return F.size(F.array_intersect("template", F.slice("pairs", i + 1, size + more))) / size
 
-    best = F.aggregate("places", F.slice("places", 1, 1), add)
-    cut = likely.select("doc_id", "words", "family", "size", F.inline(best))
-    return cut.select("doc_id", F.get("words", F.col("i"))["line"].alias("line"), "family", "share", F.slice("words.w", F.col("i") + 1, F.col("size") + 3).alias("words"))
+    # Of equal shares, the notice without words in between counts, then the first.
+    shares = F.transform(around, lambda i: F.struct(share(i, 2).alias("share"), share(i, 0).alias("close"), (-i).alias("before")))
+    best = paired.select("doc_id", "place", "family", "score", "passage", size.alias("size"), F.array_max(shares).alias("best")).where(F.col("best.share") >= MIN_TEMPLATE)
+    fits = F.struct(F.col("best.share").alias("share"), "size", "score", "family", F.get("passage.line", -F.col("best.before")).alias("line"))
+    return best.groupBy("doc_id", "place").agg(F.max(fits).alias("fits")).select("doc_id", "fits.*")
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """doc_id, line, family, score, template_share: the licence notices of every document.
 
     One row per family and line on which a notice begins, with the best score; `line` counts
-    from 0. Null and empty texts have no notices, repeated rows give one result, rows without
-    an id are skipped, and an empty table gives an empty result. Other columns are ignored.
+    from 0. Null and empty texts have no notices, texts of any length are read whole, repeated
+    rows give one result, rows without an id are skipped, and an empty table gives an empty
+    result. Other columns are ignored.
     """
     judged = _classified(_passages(_paragraphs(docs)), model.regression, model.families)
-    sure = judged.where((F.col("predicted") == F.col("family")) & (F.col("score") >= model.threshold))
-    return sure.groupBy("doc_id", "line", "family").agg(F.max("score").alias("score"), F.max("share").alias("template_share"))
+    notices = judged.where(1 - F.get("scores", F.lit(0)) >= model.threshold)
+    families = F.array(*[F.lit(f) for f in model.families])
+    possible = F.filter(F.arrays_zip(families.alias("family"), F.col("scores").alias("score")), lambda x: (x["score"] >= POSSIBLE) & (x["family"] != UNKNOWN))
+    named = notices.select("doc_id", "place", "at", "passage", "words", F.inline(possible))
+    return _confirmed(named).groupBy("doc_id", "line", "family").agg(F.max("score").alias("score"), F.max("share").alias("template_share"))
