@@ -112,6 +112,14 @@ def test_pairs_hidden_in_a_large_group_are_found_whatever_the_region_limits(spar
     assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()} == dict(enumerate(group))
 
 
+def test_one_id_for_two_texts_keeps_both_whole(spark):
+    # Made up: a passage of the first document appears under an id that stands for two texts.
+    passage = _sentence(random.Random(8), 30)
+    rows = [(1, passage), (2, f"a {passage} b"), (2, "short"), (3, passage), (3, passage), (None, passage)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 30, 0), (1, 30, 0), (2, 1, 0), (2, 32, 0), (3, 30, 30), (3, 30, 30)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 80)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {i: 1 for i in range(1, 41)} | {90: 80, 80: 80}
@@ -240,6 +248,25 @@ def test_licence_notices_name_their_family(spark, docs):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 2, "cc-by"), (2, 0, "apache-2.0"), (2, 0, "mit"), (3, 0, "lgpl"), (3, 4, "mit"), (3, 5, "mit")]
 
 
+def test_usual_notices_are_found(spark, docs):
+    notices = {
+        "mit": ["// SPDX-License-Identifier: MIT", "Dieses Programm steht unter der MIT-Lizenz."],
+        "gpl": ["This tool is licensed under GPLv3."],
+        "agpl": ["Licensed under the GNU Affero General Public License, version 3."],
+        "isc": ["Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"],
+        "epl": ["This program is made available under the terms of the\nEclipse Public License 2.0"],
+        "boost": ["Distributed under the Boost Software License, Version 1.0."],
+        "unlicense": ["This is free and unencumbered software released into the public domain."],
+        "apache-2.0": ["you may not use this file except in compliance with the License.", "Licensed under the Apache License, Version 2.0"],
+    }
+    rows = [(f"{family} {k}", f"Some text here.\n\n{text}\n\nMore text.") for family, texts in notices.items() for k, text in enumerate(texts)]
+    rows += [("long", "word " * 200_000 + "released under the MIT License"), ("none", "A licence to fish and the permission of the owner are all you need."), ("empty", "")]
+    model = fit_licence_model(docs)
+    found = licence_notices(spark.createDataFrame(rows, "doc_id string, text string"), model).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(i, i.split()[0]) for i, _ in rows[:-3]} | {("long", "mit")}
+    assert licence_notices(spark.createDataFrame([], "doc_id string, text string"), model).count() == 0
+
+
 def test_kept_words_digest(spark, tmp_path):
     from tickframe.llm.jobs import repeated_passages_removed
 

@@ -160,7 +160,7 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("start", "source_doc", "source_start")
     before = F.lag(F.struct((F.col("start") + F.col("edges")).alias("a"), "source_doc", (F.col("source_start") + F.col("edges")).alias("b"))).over(order)
     here = F.struct(F.col("start").alias("a"), "source_doc", F.col("source_start").alias("b"))
-    joined = stretches.withColumn("new", F.when(before == here, 0).otherwise(1)).withColumn("span", F.sum("new").over(order))
+    joined = stretches.withColumn("new", F.when(before == here, 0).otherwise(1)).withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return joined.groupBy("doc_id", "span").agg(
         F.min("start").alias("start"),
         (F.sum("edges") + (size - 1)).alias("length"),
@@ -205,13 +205,16 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE) -> DataFrame:
 
     A word goes if a run of `size` words around it also starts in a document with a smaller
     `doc_id`; runs are judged on the texts as given. White space around kept words stays.
-    Null texts stay null with no words, rows without an id are kept whole, repeated rows with
-    one id are one document's texts and never repeat each other, and an empty table stays
-    empty. Other columns pass through unchanged, except ones named `n_words` or `n_removed`,
+    Null texts stay null with no words, and rows without an id are kept whole. Repeated rows
+    are treated alike and never repeat each other; rows that share an id but not their text are
+    kept whole, though later documents lose what these already hold. An empty table stays empty. Other columns pass through unchanged, except ones named `n_words` or `n_removed`,
     which are replaced.
     """
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    # Places in a document mean nothing if its id stands for several texts.
+    prints = docs.groupBy(F.col("doc_id").alias("id")).agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
+    spans = repeated_spans(docs, size).join(prints.where("low != high"), F.col("doc_id") == F.col("id"), "left_anti")
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     row = F.struct(*[F.col(f"d.`{c}`").alias(c) for c in others])
     joined = docs.alias("d").join(spans.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left").select(row.alias("row"), F.col("d.text").cast("string").alias("text"), "s.spans")
     kind = joined.schema["row"].dataType.simpleString()
