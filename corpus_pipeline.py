@@ -27,8 +27,11 @@ COPY_PERCENT = 80
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, does not reject."""
     model = fit_toxicity_model(docs, read_table(spark, folder, "labels"))
-    scored = score_toxicity(docs, model, F.struct(*docs.columns).alias("document"), F.col("text"))
-    return scored.where(F.col("score") < TOXIC_SCORE).select("document.*")
+    # Only ids leave the model's tasks; with the text's hash, rows without an id are told apart.
+    scored = score_toxicity(docs, model, "doc_id", F.xxhash64("text").alias("print"))
+    toxic = joinable(scored.where(F.col("score") >= TOXIC_SCORE).select(F.col("doc_id").alias("toxic_id"), F.col("print").alias("toxic_print")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("toxic_id")) & (F.xxhash64("text") == F.col("toxic_print"))
+    return docs.join(toxic, same, "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +43,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages that an earlier one holds; ones left empty go."""
-    cleaned = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words").select(*docs.columns)
+    # Columns of the table that are named like the operator's own step aside.
+    aside = {c: f"own_{c}" for c in ("n_words", "n_removed") if c in docs.columns}
+    cleaned = remove_repeated_passages(docs.withColumnsRenamed(aside)).where("n_removed = 0 or n_removed < n_words")
+    cleaned = cleaned.drop("n_words", "n_removed").withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
