@@ -33,6 +33,11 @@ JOBS: dict[str, tuple[Job, str]] = {
     "tune_signal_spans": (market_jobs.tune_signal_spans, "span pairs of the crossover rule, back-tested and ranked"),
     "reconcile_feed_and_topic": (market_jobs.reconcile_feed_and_topic, "bars that the tick file and the tick topic disagree on"),
     "late_tick_impact": (market_jobs.late_tick_impact, "ticks and bars lost under several allowed latenesses"),
+    "find_trading_bursts": (market_jobs.find_trading_bursts, "spells of trading without a longer pause"),
+    "rolling_price_bands": (market_jobs.rolling_price_bands, "price quantiles of the past week, from day summaries"),
+    "find_similar_days": (market_jobs.find_similar_days, "earlier days with a similar price curve"),
+    "find_level_breaks": (market_jobs.find_level_breaks, "moments at which a price settles on a new level"),
+    "stream_signal_alerts": (stream_jobs.stream_signal_alerts, "buy and sell alerts published as bars close"),
     "sink_documents": (store_jobs.sink_ema_documents, "EMA rows appended to a fresh store and read back"),
     "upsert_ema_store": (store_jobs.upsert_ema_store, "fresh EMA rows merged into the stored documents"),
     "ema_incremental_update": (store_jobs.ema_incremental_update, "EMA store extended past a cutoff"),

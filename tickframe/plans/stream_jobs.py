@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.plans.message_jobs import TICK_TOPIC, log_location
 from tickframe.sources.tables import table_path
 from tickframe.streaming import bars as bar_stream
-from tickframe.streaming import ingest, records, ticks
+from tickframe.streaming import alerts, ingest, records, ticks
 from tickframe.streaming.common import run_to_end
 from tickframe.workspace import run_folder
 
@@ -70,6 +70,18 @@ def stream_ema(spark: SparkSession, folder: str) -> DataFrame:
     return emas.unionByName(bar_stream.open_ema(spark.read.parquet(flushed), emas))
 
 
+def stream_signal_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Buy and sell alerts published as bars close, read back from their topic.
+
+    At the end of input, the bars still open are released to the alert stream as well.
+    """
+    work = run_folder(spark, "stream_signal_alerts")
+    run_to_end(bar_stream.start_bars(spark, log_location(folder), TICK_TOPIC, f"{work}/bars/closed", f"{work}/bars_checkpoint"))
+    bar_stream.flush_open_bars(spark, f"{work}/bars_checkpoint", f"{work}/bars/released")
+    run_to_end(alerts.start_signal_alerts(spark, f"{work}/bars/*", f"{work}/log", "signal-alerts", f"{work}/alerts_checkpoint"))
+    return alerts.read_alerts(spark, f"{work}/log", "signal-alerts")
+
+
 def stream_apply_record_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The record collection after a stream has applied the whole change log."""
     work = run_folder(spark, "stream_apply_record_changes")
