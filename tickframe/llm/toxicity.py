@@ -3,7 +3,7 @@
 The lexicon holds words and word beginnings that labelled toxic texts use far more often than
 others. Its Levenshtein automata are intersected with the lexicon's trie once, which gives one
 deterministic automaton over letters: it accepts every spelling of a term with at most one
-letter changed, added or missing. Tasks run it over all words of a chunk at the same time,
+letter changed, added or missing behind the first; short terms must be spelled exactly. Tasks run it over all words of a chunk at the same time,
 letter by letter, and most words leave it after a few letters.
 
 Every match is read in its context: other matches close by speak for abuse; quotation marks or
@@ -32,7 +32,6 @@ SAMPLE = 8000
 MIN_TEXTS = 4
 MIN_SHARE = 0.015
 MIN_RATIO = 25.0
-MAX_TERMS = 400
 STEMS = range(4, 8)
 #: Shorter terms must match exactly: one edit would turn them into ordinary words.
 EXACT_BELOW = 5
@@ -46,7 +45,9 @@ _LETTER = np.zeros(256, dtype=np.uint8)
 _LETTER[97:123] = np.arange(1, 27)
 _LETTER[65:91] = np.arange(1, 27)
 _LETTER[48:58] = np.arange(27, 37)
-_LETTER[128:] = 37 + np.arange(128) % 64
+# Beyond ASCII, the first byte of a character is skipped and the last tells letters apart, so
+# that an accented letter is one letter.
+_LETTER[128:192] = np.arange(37, 101)
 ALPHABET = 101
 
 
@@ -223,7 +224,8 @@ def _learn_terms(rows: DataFrame) -> dict[str, bool]:
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"),
     )
     ratio = (F.col("toxic") / sizes[1]) / ((F.col("clean") + 0.5) / sizes[0])
-    best = counts.where((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * sizes[1])) & (ratio >= MIN_RATIO)).orderBy(F.desc("toxic"), "clean", F.length("term"), "term").limit(MAX_TERMS).collect()
+    # The sample is bounded, and each term needs its share of it: some hundred rows.
+    best = counts.where((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * sizes[1])) & (ratio >= MIN_RATIO)).orderBy(F.desc("toxic"), "clean", F.length("term"), "term").collect()
     terms: dict[str, bool] = {}
     # Among beginnings with about the same texts, the longest is the most specific.
     for r in sorted(best, key=lambda r: (-round(10 * np.log(r.toxic)), -len(r.term), r.term)):
