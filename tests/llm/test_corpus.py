@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickframe.llm import near_dedup
+from tickframe.llm import language_model, near_dedup
 from tickframe.llm.components import connected_components
 from tickframe.llm.decontamination import contaminated_pairs
 from tickframe.llm.language_id import fit_language_model, identify_language
@@ -194,6 +194,19 @@ def test_language_model_prefers_known_text(docs, empty):
     assert score_texts(empty, held, "doc_id").count() == 0
 
 
+def test_what_follows_a_word_adds_up_to_one():
+    rng = np.random.default_rng(6)
+    pairs = rng.integers(0, 200, (40, 40)) * rng.integers(0, 2, (40, 40))
+    counts = pairs.sum(axis=0)
+    level = lambda n: np.where(n > 0, np.log2(np.maximum(n, 1)).astype(int) + 1, 0)
+    count, before = (language_model._expected(level(n)) for n in (counts, pairs.sum(axis=1)))
+    whole = count.sum() + language_model.SMOOTHING * (len(counts) + 1)
+    for k in range(40):
+        known = language_model.probabilities(count, np.full(40, before[k]), level(pairs[k]), whole)
+        unseen = language_model.probabilities(np.zeros(1), before[k : k + 1], np.zeros(1), whole)
+        assert 1 - language_model.PAIR_SHARE <= known.sum() + unseen[0] <= 1
+
+
 def test_automaton_accepts_one_edit():
     steps, accepts = build_automaton({"insult": False, "rude": False, "vulgar": True})
 
@@ -203,6 +216,8 @@ def test_automaton_accepts_one_edit():
 
     assert [kind(w) for w in ("insult", "insul", "insullt", "inselt", "i.n.s.u.l.t")] == [2, 1, 1, 1, 2]
     assert [kind(w) for w in ("vulgarity", "rude", "rudy", "inselts", "result", "i")] == [2, 2, 0, 0, 0, 0]
+    steps, accepts = build_automaton({"idiot": False, "dämlich": False})
+    assert [kind(w) for w in ("idiöt", "damlich", "dämlich", "dömlich", "idööt")] == [1, 1, 2, 1, 0]
 
 
 def test_classifiers_learn_from_labels(spark, empty):

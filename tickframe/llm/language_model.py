@@ -40,7 +40,7 @@ END = mix(np.array([0x5EED], dtype=np.uint64))[0]
 
 _ID_BITS = np.uint64((1 << 40) - 1)
 _BLOCK = "bucket int, docs binary, words binary, uses binary, pairs binary, pair_counts binary"
-_COUNTED = "bucket int, bits binary, tokens long, distinct long, group int, docs binary, sums binary"
+_COUNTED = "bucket int, bits binary, tokens long, distinct long, levelled double, group int, docs binary, sums binary"
 
 
 class CountFilter(NamedTuple):
@@ -50,6 +50,7 @@ class CountFilter(NamedTuple):
     buckets: int
     tokens: int
     distinct: int
+    levelled: float  # the sum of all word counts as the filter gives them
 
     def levels(self, grams: np.ndarray, kind: int) -> np.ndarray:
         """The count level of each n-gram, found by probing rising levels."""
@@ -151,10 +152,13 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
-def _slice(buckets: int, grams: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
-    """One bucket's part of the filter; the rarest n-grams stay out if not all fit."""
+def _slice(buckets: int, grams: list[tuple[np.ndarray, np.ndarray]]) -> tuple[bytes, float]:
+    """One bucket's part of the filter, and the sum of its word counts as a reader finds them.
+
+    The rarest n-grams stay out if not all fit.
+    """
     size, room = slice_bits(buckets), CAPACITY // buckets
-    bits = np.zeros(size, dtype=bool)
+    bits, levelled = np.zeros(size, dtype=bool), 0.0
     for kind, (ids, counts) in enumerate(grams):
         levels = np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, MAX_LEVEL)
         least = 1
@@ -163,10 +167,11 @@ def _slice(buckets: int, grams: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
         keep = levels >= least
         ids, levels = ids[keep] & _ID_BITS, levels[keep]
         room -= int(levels.sum())
+        levelled += 0.0 if kind else float(_expected(levels).sum())
         for level in range(1, int(levels.max(initial=0)) + 1):
             for place in _places(ids[levels >= level], kind, level, size):
                 bits[place] = True
-    return np.packbits(bits).tobytes()
+    return np.packbits(bits).tobytes(), levelled
 
 
 def _count(buckets: int, groups: int):
@@ -184,14 +189,14 @@ def _count(buckets: int, groups: int):
         pairs[:, :5] = short
         pairs, pair_counts = _summed(pairs.view("<u8").ravel(), joined("pair_counts", "<u4").astype(np.int64))
         seen = counts > 0
-        bits = _slice(buckets, [(known[seen], counts[seen]), (pairs, pair_counts)])
-        rows = [(bucket, bits, int(counts.sum()), int(seen.sum()), None, None, None)]
+        bits, levelled = _slice(buckets, [(known[seen], counts[seen]), (pairs, pair_counts)])
+        rows = [(bucket, bits, int(counts.sum()), int(seen.sum()), levelled, None, None, None)]
         ids, owner = np.unique(docs, return_inverse=True)
         sums = np.stack([np.bincount(owner, weights=w, minlength=len(ids)) for w in (uses * np.log10(count + SMOOTHING), uses * (count > 0), uses)], axis=1)
         group = ids % groups
         for g in np.unique(group):
             own = group == g
-            rows.append((bucket, None, 0, 0, int(g), ids[own].tobytes(), sums[own].tobytes()))
+            rows.append((bucket, None, 0, 0, 0.0, int(g), ids[own].tobytes(), sums[own].tobytes()))
         return pa.Table.from_batches([_batch(_COUNTED, rows)])
 
     return run
@@ -211,10 +216,21 @@ def _expected(levels: np.ndarray) -> np.ndarray:
     return np.where(levels < 2, levels, 0.75 * 2.0**levels)
 
 
+def probabilities(count: np.ndarray, before: np.ndarray, pair_level: np.ndarray, whole: float) -> np.ndarray:
+    """Probability of words with these counts behind words with the counts `before`.
+
+    Pairs take the least count of their level, and first words the greatest, so what can follow
+    a word never adds up to more than 1.
+    """
+    together = np.where(pair_level > 0, 2.0 ** (pair_level - 1), 0)
+    greatest = np.where(before < 2, 1, before / 0.75)
+    return PAIR_SHARE * together / greatest + (1 - PAIR_SHARE) * (count + SMOOTHING) / whole
+
+
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: CountFilter = shared.value
-        whole = counts.tokens + SMOOTHING * (counts.distinct + 1)
+        whole = counts.levelled + SMOOTHING * (counts.distinct + 1)
         for batch in chunks(batches):
             tokens, first = _tokens(batch.column("text"))
             words, place = np.unique(tokens, return_inverse=True)
@@ -223,8 +239,7 @@ def _score(shared):
             before[1:] = count[:-1]
             before[first[:-1]] = _expected(counts.levels(np.array([END]), 0))[0]
             pairs, place = np.unique(_pairs(tokens, first), return_inverse=True)
-            together = np.minimum(_expected(counts.levels(pairs, 1))[place], np.minimum(before, count))
-            chance = PAIR_SHARE * together / np.maximum(before, 1) + (1 - PAIR_SHARE) * (count + SMOOTHING) / whole
+            chance = probabilities(count, before, counts.levels(pairs, 1)[place], whole)
             scores = np.add.reduceat(np.log10(chance), first[:-1])
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(np.diff(first)), pa.array(scores)], names=["key", "id", "n_tokens", "score"])
 
@@ -251,11 +266,12 @@ def score_texts(docs: DataFrame, held_out: Column, *keep: Column | str) -> DataF
     size = slice_bits(buckets) // 8
     bits = np.zeros(size * buckets, dtype=np.uint8)
     tokens = distinct = 0
+    levelled = 0.0
     # One slice per bucket, FILTER_BITS in all whatever the size of the corpus.
-    for r in counted.where("bits is not null").select("bucket", "bits", "tokens", "distinct").toLocalIterator():
+    for r in counted.where("bits is not null").select("bucket", "bits", "tokens", "distinct", "levelled").toLocalIterator():
         bits[r.bucket * size : (r.bucket + 1) * size] = np.frombuffer(r.bits, np.uint8)
-        tokens, distinct = tokens + r.tokens, distinct + r.distinct
-    shared = spark.sparkContext.broadcast(CountFilter(bits, buckets, tokens, distinct))
+        tokens, distinct, levelled = tokens + r.tokens, distinct + r.distinct, levelled + r.levelled
+    shared = spark.sparkContext.broadcast(CountFilter(bits, buckets, tokens, distinct, levelled))
     kind = rows.schema["key"].dataType.simpleString()
     scored = rows.select("key", "id", "text").mapInArrow(_score(shared), f"key {kind}, id long, n_tokens long, score double")
     sums = counted.where("docs is not null").groupBy("group").applyInArrow(_document_sums, "id long, log_counts double, known double, uses double")
