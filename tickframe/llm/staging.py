@@ -12,11 +12,22 @@ from tickframe.workspace import run_folder
 BROADCAST_ROWS = 1_000_000
 
 
+#: Rows with whole texts go to Python in batches of this many at most, a few megabytes each.
+BATCH_ROWS = 2000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def staged(df: DataFrame, codec: str = "zstd") -> DataFrame:
     """Write the rows once to a fresh folder under the checkpoint folder and read them from there."""
-    path = run_folder(df.sparkSession, "llm")
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, usual = run_folder(spark, "llm"), spark.conf.get(_BATCH_SETTING)
+    if not 0 < int(usual) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.option("compression", codec).parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def joinable(df: DataFrame) -> DataFrame:
