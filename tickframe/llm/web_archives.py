@@ -202,7 +202,8 @@ def resolve_copies(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     originals = headers.groupBy("digest").agg(F.max("id").alias("original"))
     kept = originals.select("digest", "original", F.lit(True).alias("is_original"))
     same = (rows["digest"] == kept["digest"]) & rows["id"].eqNullSafe(kept["original"])
-    responses = rows.join(kept, same, "left").where((F.col("size") < min_bytes) | F.col("is_original"))
+    # Hashing the short side spares sorting the contents.
+    responses = rows.join(kept.hint("shuffle_hash"), same, "left").where((F.col("size") < min_bytes) | F.col("is_original"))
     revisits = headers.join(originals, "digest").where(~F.col("id").eqNullSafe(F.col("original")))
 
     def name(column: str):
