@@ -70,7 +70,7 @@ def test_bars_and_ema_streams_equal_batch(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     log_path = message_log_path(folder)
     run_to_end(bar_stream.start_bars(spark, log_path, TOPIC, f"{scratch}/bars", f"{scratch}/bc"))
-    bar_stream.flush_open_bars(spark, f"{scratch}/bc", f"{scratch}/flushed")
+    bar_stream.flush_open_bars(spark, log_path, TOPIC, f"{scratch}/bars", f"{scratch}/flushed")
     got = spark.read.parquet(f"{scratch}/bars").unionByName(spark.read.parquet(f"{scratch}/flushed"))
     parsed = messages.parse_tick_messages(read_log(spark, log_path), TOPIC).select("id", "sectype", "last", "timestamp")
     want = last_price_bars(parsed)
@@ -110,7 +110,7 @@ def test_ema_stream_goes_on_after_open_bars_were_read(spark, data_root, scratch)
             spark, source + "/*", TOPIC, f"{scratch}/bars", f"{scratch}/bc", lateness="2 hours"
         )
         run_to_end(bars)
-        bar_stream.flush_open_bars(spark, f"{scratch}/bc", f"{scratch}/flushed_{name}")
+        bar_stream.flush_open_bars(spark, source + "/*", TOPIC, f"{scratch}/bars", f"{scratch}/flushed_{name}")
         run_to_end(bar_stream.start_ema(spark, f"{scratch}/bars", f"{scratch}/ema", f"{scratch}/ec"))
         got = _emas_so_far(spark, scratch, f"flushed_{name}")
         counts.append(len(got))
@@ -165,7 +165,7 @@ def test_bars_stream_restarts_without_loss(spark, data_root, scratch):
     run_to_end(bar_stream.start_bars(spark, source + "/*", TOPIC, bars, ckpt, lateness="100 days"))
     add(1)
     run_to_end(bar_stream.start_bars(spark, source + "/*", TOPIC, bars, ckpt, lateness="100 days"))
-    bar_stream.flush_open_bars(spark, ckpt, f"{scratch}/flushed")
+    bar_stream.flush_open_bars(spark, source + "/*", TOPIC, bars, f"{scratch}/flushed")
     got = spark.read.parquet(bars).unionByName(spark.read.parquet(f"{scratch}/flushed"))
     parsed = messages.parse_tick_messages(log, TOPIC).select("id", "sectype", "last", "timestamp")
     assert _rows(got) == _rows(last_price_bars(parsed))

@@ -91,6 +91,19 @@ class Replay:
     effects: DataFrame
 
 
+def _with_texts(rows: DataFrame, changes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``new_<field>``: the field's text in the request whose ``seq`` is ``from_<field>``, if any.
+
+    ``rows`` must be distinct. A request that gave several of a row's fields is fetched once for it.
+    """
+    texts = changes.select(F.col("seq").alias("source"), *[F.col(f).alias(f"text_{f}") for f in fields])
+    sources = F.array_distinct(F.array_compact(F.array(*[f"from_{f}" for f in fields])))
+    found = rows.withColumn("source", F.explode_outer(sources)).join(texts, "source", "left")
+    return found.groupBy(rows.columns).agg(
+        *[F.max(F.when(F.col("source") == F.col(f"from_{f}"), F.col(f"text_{f}"))).alias(f"new_{f}") for f in fields]
+    )
+
+
 def replay_changes(
     table: DataFrame,
     changes: DataFrame,
@@ -104,6 +117,9 @@ def replay_changes(
     ``log`` names the log for the keys it generates, and must differ between logs; without
     it, the content of ``changes`` does.
 
+    The running steps carry digests of the texts and the ``seq`` of each field's last write. The
+    texts themselves are fetched once at the end, for the records that changed.
+
     Both results come from the same replayed requests. A caller that uses both passes
     ``stage``, which writes those requests once and reads them back.
 
@@ -119,6 +135,7 @@ def replay_changes(
         "seq", "op", F.col(KEY).alias("given_key"), *fields
     ).withColumn("missing", F.when(is_insert, missing_fields(fields)).otherwise(F.array().cast("array<string>")))
     req = req.withColumn("valid_insert", is_insert & valid)
+    req = req.withColumns({f: F.sha2(f, 256) for f in fields})
     req = req.withColumn(
         "key",
         F.when(F.col("valid_insert") & F.col("given_key").isNull(), generated_key("seq", log)).otherwise(
@@ -134,7 +151,7 @@ def replay_changes(
     # adaptive execution can broadcast them) keeps the collection unshuffled.
     requested = keyed.select(F.col("key").alias("r_key")).distinct()
     initial = table.join(requested, table[KEY] == requested["r_key"], "left_semi").select(
-        F.col(KEY).alias("b_key"), F.lit(True).alias("b_exists"), *[F.col(f).alias(f"b_{f}") for f in fields]
+        F.col(KEY).alias("b_key"), F.lit(True).alias("b_exists"), *[F.sha2(f, 256).alias(f"b_{f}") for f in fields]
     )
     keyed = keyed.join(initial, keyed["key"] == initial["b_key"], "left").drop("b_key")
     keyed = keyed.withColumn("b_exists", F.coalesce("b_exists", F.lit(False)))
@@ -152,12 +169,12 @@ def replay_changes(
     writes_all = F.col("valid_insert") & ~F.col("exists")
     writes_patch = (F.col("op") == "patch") & F.col("exists")
     for f in fields:
-        keyed = keyed.withColumn(f"w_{f}", F.when(writes_all | writes_patch, F.col(f)))
+        keyed = keyed.withColumn(f"w_{f}", F.when((writes_all | writes_patch) & F.col(f).isNotNull(), F.struct("seq", F.col(f).alias("digest"))))
     keyed = last_before(keyed, "key", "seq", [f"w_{f}" for f in fields], block=block)
     if stage:
         keyed = stage(keyed)
     for f in fields:
-        keyed = keyed.withColumn(f"cur_{f}", F.coalesce(F.col(f"w_{f}_before"), F.col(f"b_{f}")))
+        keyed = keyed.withColumn(f"cur_{f}", F.coalesce(F.col(f"w_{f}_before.digest"), F.col(f"b_{f}")))
 
     changed = F.lit(False)
     for f in fields:
@@ -179,27 +196,32 @@ def replay_changes(
         "missing",
     )
     outcomes = keyed_out.unionByName(unkeyed_out)
-    effects = keyed.select(
-        F.col("key").alias(KEY), "seq", outcome.alias("outcome"), F.col("b_exists").alias("was_stored"),
-        *[F.when(is_insert, F.col(f)).otherwise(F.coalesce(f, f"cur_{f}")).alias(f) for f in fields],
+    after = keyed.select(
+        F.col("key").alias("r_key"), "seq", outcome.alias("outcome"), F.col("b_exists").alias("was_stored"),
+        *[F.coalesce(f"w_{f}.seq", f"w_{f}_before.seq").alias(f"from_{f}") for f in fields],
     ).where(F.col("outcome").isin(INSERTED, UPDATED, DELETED))
+    after = _with_texts(after, changes, fields)
+    collection = table.select(KEY, *[F.col(f).alias(f"old_{f}") for f in fields])
+    effects = after.join(collection, F.col("r_key") == F.col(KEY), "left").select(
+        F.col("r_key").alias(KEY), "seq", "outcome", "was_stored",
+        *[F.coalesce(f"new_{f}", f"old_{f}").alias(f) for f in fields],
+    )
 
     # Final state per touched key (one row per key): last presence, last write of
     # each field, and whether the key was stored before.
     final = last_value(
         keyed, "key", "seq", ["presence", *[f"w_{f}" for f in fields]],
         extra=[F.max("b_exists").alias("was_stored")],
-    )
+    ).select("key", "presence_last", "was_stored", *[F.col(f"w_{f}_last.seq").alias(f"from_{f}") for f in fields])
+    final = _with_texts(final, changes, fields)
     # Stored records: kept unless finally absent, each field its last write if any.
-    stored = table.join(final, table[KEY] == final["key"], "left").where(
+    stored = collection.join(final, F.col(KEY) == F.col("key"), "left").where(
         F.coalesce(F.col("presence_last"), F.lit(True))
     )
-    stored_rows = stored.select(
-        table[KEY], *[F.coalesce(F.col(f"w_{f}_last"), table[f]).alias(f) for f in fields]
-    )
+    stored_rows = stored.select(KEY, *[F.coalesce(f"new_{f}", f"old_{f}").alias(f) for f in fields])
     # New records: keys not stored before that end up present (all fields written).
     new_rows = final.where(~F.col("was_stored") & F.coalesce(F.col("presence_last"), F.lit(False))).select(
-        F.col("key").alias(KEY), *[F.col(f"w_{f}_last").alias(f) for f in fields]
+        F.col("key").alias(KEY), *[F.col(f"new_{f}").alias(f) for f in fields]
     )
     snapshot = stored_rows.unionByName(new_rows)
     return Replay(outcomes=outcomes, snapshot=snapshot, effects=effects)

@@ -50,7 +50,7 @@ def _bars_to_end(spark: SparkSession, folder: str, work: str) -> list[str]:
     run_to_end(
         bar_stream.start_bars(spark, log_location(folder), TICK_TOPIC, f"{work}/bars", f"{work}/bars_checkpoint")
     )
-    bar_stream.flush_open_bars(spark, f"{work}/bars_checkpoint", f"{work}/bars_flushed")
+    bar_stream.flush_open_bars(spark, log_location(folder), TICK_TOPIC, f"{work}/bars", f"{work}/bars_flushed")
     return [f"{work}/bars", f"{work}/bars_flushed"]
 
 
@@ -77,7 +77,7 @@ def stream_signal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = run_folder(spark, "stream_signal_alerts")
     run_to_end(bar_stream.start_bars(spark, log_location(folder), TICK_TOPIC, f"{work}/bars/closed", f"{work}/bars_checkpoint"))
-    bar_stream.flush_open_bars(spark, f"{work}/bars_checkpoint", f"{work}/bars/released")
+    bar_stream.flush_open_bars(spark, log_location(folder), TICK_TOPIC, f"{work}/bars/closed", f"{work}/bars/released")
     run_to_end(alerts.start_signal_alerts(spark, f"{work}/bars/*", f"{work}/log", "signal-alerts", f"{work}/alerts_checkpoint"))
     return alerts.read_alerts(spark, f"{work}/log", "signal-alerts")
 

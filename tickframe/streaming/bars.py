@@ -4,8 +4,7 @@ Bars: ticks parsed from the topic are grouped into tumbling event-time windows w
 a watermark (30 minutes of allowed lateness by default). Each bar is appended once,
 when the watermark passes its bucket's end; ticks arriving for a closed bucket are
 dropped by Spark. A stream has no natural end, so the buckets still open when the
-input is exhausted are released by ``flush_open_bars``, which reads them from the
-query's checkpointed state.
+input is exhausted are released by ``flush_open_bars``, which computes them from the topic.
 
 EMA: a second query reads the closed bars as a stream and advances a per-series
 state (last EMA value) with ``applyInPandasWithState``. Spark does not allow that
@@ -22,9 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickframe.functions.ticks import epoch_micros
+from tickframe.operators.bars import last_price_bars
 from tickframe.operators.messages import parse_tick_messages
 from tickframe.operators.smoothing import alpha, continued_ema, latest_per_series
-from tickframe.sources.message_log import scan_message_stream
+from tickframe.sources.message_log import read_log, scan_message_stream
+from tickframe.sources.snapshots import read_if_written
 from tickframe.sources.tables import stream_table
 from tickframe.streaming.common import with_trigger
 
@@ -84,26 +85,25 @@ def start_bars(
     return with_trigger(writer, trigger).start(sink)
 
 
-def open_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Bars of the buckets a stopped bar query still holds open, read from its state."""
-    state = spark.read.format("statestore").load(checkpoint)
-    buffer = state.schema["value"].dataType.fields[0].name
-    return state.select(
-        F.col("key.id").alias("id"),
-        F.col("key.sectype").alias("sectype"),
-        F.col(f"value.{buffer}.last").alias("last"),
-        F.col(f"value.{buffer}.timestamp").alias("timestamp"),
-        F.unix_seconds(F.col("key.window.start")).alias("bucket_start"),
-    )
+def open_bars(spark: SparkSession, source: str, topic: str, closed: str, width_seconds: int = 300, **reading) -> DataFrame:
+    """Bars of the topic's ticks in buckets later than any that the bar stream has closed.
+
+    The watermark closes a bucket for all series at once, so every bucket after the last one at
+    `closed` is open. `reading` holds further arguments of ``read_log``.
+    """
+    last_closed = read_if_written(spark, closed, BAR_SCHEMA).agg(F.max("bucket_start")).first()[0]
+    ticks = parse_tick_messages(read_log(spark, source, topic, **reading), topic)
+    bars = last_price_bars(ticks.select("id", "sectype", "last", "timestamp"), width_seconds)
+    return bars if last_closed is None else bars.where(F.col("bucket_start") > last_closed)
 
 
-def flush_open_bars(spark: SparkSession, checkpoint: str, target: str) -> None:
+def flush_open_bars(spark: SparkSession, source: str, topic: str, closed: str, target: str, width_seconds: int = 300, **reading) -> None:
     """At the end of input, write the still-open bars to ``target``, a new folder.
 
     The rows are provisional: when the stream goes on, their buckets may still change, and
     appear among the closed bars in the end.
     """
-    open_bars(spark, checkpoint).write.parquet(target)
+    open_bars(spark, source, topic, closed, width_seconds, **reading).write.parquet(target)
 
 
 def _ema_step(span: int):
