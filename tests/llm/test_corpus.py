@@ -25,6 +25,7 @@ from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality_classifier import fit_quality_model, score_quality
 from tickframe.llm.substring_dedup import remove_repeated_passages
 from tickframe.llm.toxicity import build_automaton, fit_toxicity_model, match_words, score_toxicity
+from tickframe.llm.words import hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -197,14 +198,43 @@ def test_language_model_prefers_known_text(docs, empty):
 def test_what_follows_a_word_adds_up_to_one():
     rng = np.random.default_rng(6)
     pairs = rng.integers(0, 200, (40, 40)) * rng.integers(0, 2, (40, 40))
-    counts = pairs.sum(axis=0)
-    level = lambda n: np.where(n > 0, np.log2(np.maximum(n, 1)).astype(int) + 1, 0)
-    count, before = (language_model._expected(level(n)) for n in (counts, pairs.sum(axis=1)))
-    whole = count.sum() + language_model.SMOOTHING * (len(counts) + 1)
+    counts, totals = pairs.sum(axis=0), pairs.sum(axis=1)
+    whole = counts.sum() + language_model.SMOOTHING * (len(counts) + 1)
     for k in range(40):
-        known = language_model.probabilities(count, np.full(40, before[k]), level(pairs[k]), whole)
-        unseen = language_model.probabilities(np.zeros(1), before[k : k + 1], np.zeros(1), whole)
-        assert 1 - language_model.PAIR_SHARE <= known.sum() + unseen[0] <= 1
+        known = language_model.probabilities(counts, language_model.level_of(pairs[k]), totals[k], whole)
+        unseen = language_model.probabilities(np.zeros(1), np.zeros(1), totals[k], whole)
+        assert 1 - language_model.PAIR_SHARE <= known.sum() + unseen[0] <= 1 + 1e-12
+
+
+def test_every_pair_counts_whether_it_is_frequent_or_not(docs, monkeypatch):
+    def scores():
+        return {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 1, "doc_id").collect()}
+
+    usual = scores()
+    counts: dict[str, int] = {}
+    follows: dict[tuple, int] = {}
+    totals: dict[int, int] = {}
+    texts = {i: ["\n", *WORD.findall((text or "").lower()), "\n"] for i, text in _texts().items()}
+    hashes = {w: int(h) for w in {w for t in texts.values() for w in t} - {"\n"} for h in hash_words(pa.array([w]), lower=True).hashes}
+    context = {w: h >> (64 - language_model.CONTEXT_BITS) for w, h in (hashes | {"\n": int(language_model.END)}).items()}
+    for i, words in texts.items():
+        for before, word in zip(words, words[1:]) if i % 2 == 0 else ():
+            counts[word] = counts.get(word, 0) + 1
+            follows[context[before], word] = follows.get((context[before], word), 0) + 1
+            totals[context[before]] = totals.get(context[before], 0) + 1
+    whole = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    share = language_model.PAIR_SHARE
+    for i, words in texts.items():
+        want = 0.0
+        for before, word in zip(words, words[1:]):
+            n = follows.get((context[before], word), 0)
+            pair = 2 ** (n.bit_length() - 1) / totals[context[before]] if n else 0
+            want += np.log10(share * pair + (1 - share) * (counts.get(word, 0) + 0.1) / whole)
+        assert usual[i] == pytest.approx(want)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 16)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 16)
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 2000)
+    assert scores() == pytest.approx(usual)
 
 
 def test_automaton_accepts_one_edit():

@@ -1,16 +1,15 @@
-"""Score texts with a bigram model whose counts sit in a log-frequency Bloom filter.
-
-Counts of all words and word pairs of the training texts are taken in Spark. A count is kept
-as a level: level 1 for one occurrence, and one more each time it doubles. The filter holds
-(n-gram, 1), (n-gram, 2), ... up to that level, so a reader finds a count by probing rising
-levels until one is missing; a false positive can only raise a count by a step.
-
-The filter has a fixed number of bits, which is what makes it safe to broadcast. If the
-training texts have more entries than it takes at the intended error rate, the rarest n-grams
-are left to the smoothing, from single occurrences upwards.
-
-Exact word counts grow with the corpus and are never broadcast: words and counts meet in
-partitions of the word hash, and only sums per document come back.
+"""Score texts with a bigram model whose frequent counts sit in a log-frequency Bloom filter.
+
+A word's chance mixes how often it follows the word before it with how often it occurs at all.
+The word before counts through its context, a 20-bit part of its hash, so the totals of all
+contexts have a fixed size.
+
+Counts of pairs (context, word) are kept as levels: level 1 for one occurrence, and one more each
+time it doubles. The filter holds (pair, 1), (pair, 2), ... up to that level, so a reader finds a
+count by probing rising levels until one is missing. It is broadcast, and holds only pairs that
+make up at least about a millionth of all tokens, of which there can be only so many. Every other
+pair of a text is sent to the partition that counted it, which answers from the same levels. So
+every pair counts at every size of the corpus, and no partition receives a frequent word or pair.
 """
 
 from __future__ import annotations
@@ -24,49 +23,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.staging import staged
-from tickframe.llm.words import chunks, hash_words, mix, windows
+from tickframe.llm.words import chunks, hash_words, mix
 
 #: 2**28 bits are 32 MB on the driver and on each worker.
 FILTER_BITS = 1 << 28
 PROBES = 3
-#: Entries the filter takes at an error rate of about 3 in 100 per level.
-CAPACITY = FILTER_BITS // 8
 MAX_LEVEL = 40
+#: At most this many words, and this many pairs, are frequent.
+FREQUENT_WORDS = 1 << 17
+FREQUENT_PAIRS = 1 << 20
+CONTEXT_BITS = 20
+#: Training tokens that one partition counts, at most, if there are more than the usual partitions take.
+BUCKET_TOKENS = 20_000_000
 SMOOTHING = 0.1
 #: Weight of the pair model. A small one costs new text little, and text that the training
 #: documents already hold still scores far higher.
 PAIR_SHARE = 0.05
 END = mix(np.array([0x5EED], dtype=np.uint64))[0]
 
-_ID_BITS = np.uint64((1 << 40) - 1)
-_BLOCK = "bucket int, docs binary, words binary, uses binary, pairs binary, pair_counts binary"
-_COUNTED = "bucket int, bits binary, tokens long, distinct long, levelled double, group int, docs binary, sums binary"
+#: Per document: tokens, known tokens, log10 probabilities without and with pairs, and rows that hold it.
+SUMS = 5
+_WORDS = "bucket int, words binary, uses binary"
+_VOCABULARY = "bucket int, tokens long, distinct long, totals binary, words binary, uses binary"
+_PAIRS = "bucket int, words binary, pairs binary, uses binary"
+_COUNTED = "bucket int, bits binary, least int, words binary, word_uses binary, pairs binary, pair_uses binary"
+_ASKED = "bucket int, docs binary, words binary, pairs binary, contexts binary, uses binary, sums binary"
+_SUMS = "part int, docs binary, sums binary"
 
 
-class CountFilter(NamedTuple):
-    """The filter in one slice per bucket, and the training totals."""
+class Vocabulary(NamedTuple):
+    """Training totals, the tokens behind each context, and the frequent words with their counts."""
 
-    bits: np.ndarray
-    buckets: int
     tokens: int
     distinct: int
-    levelled: float  # the sum of all word counts as the filter gives them
+    totals: np.ndarray
+    words: np.ndarray
+    uses: np.ndarray
+
+    @property
+    def whole(self) -> float:
+        return max(self.tokens + SMOOTHING * (self.distinct + 1), SMOOTHING)
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        """Counts of frequent words, and 0 for others."""
+        return _looked_up(self.words, self.uses, words)
+
+
+class PairFilter(NamedTuple):
+    """The filter in one slice per bucket, and the least level of the pairs each slice holds."""
 
-    def levels(self, grams: np.ndarray, kind: int) -> np.ndarray:
-        """The count level of each n-gram, found by probing rising levels."""
-        out, left = np.zeros(len(grams), dtype=np.int64), np.arange(len(grams))
-        size = slice_bits(self.buckets)
-        base = (grams % np.uint64(self.buckets)).astype(np.int64) * size
+    bits: np.ndarray
+    least: np.ndarray
+
+    def levels(self, pairs: np.ndarray) -> np.ndarray:
+        """The level of each frequent pair, found by probing rising levels; 0 for others."""
+        out, left = np.zeros(len(pairs), dtype=np.int64), np.arange(len(pairs))
+        size, bucket = slice_bits(len(self.least)), (pairs % np.uint64(len(self.least))).astype(np.int64)
         for level in range(1, MAX_LEVEL + 1):
             found = np.ones(len(left), dtype=bool)
-            for place in _places(grams[left] & _ID_BITS, kind, level, size):
-                at = base[left] + place
+            for place in _places(pairs[left], level, size):
+                at = bucket[left] * size + place
                 found &= (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
             left = left[found]
             if not len(left):
                 break
             out[left] = level
-        return out
+        return np.where(out >= self.least[bucket], out, 0)
 
 
 def slice_bits(buckets: int) -> int:
@@ -74,13 +96,27 @@ def slice_bits(buckets: int) -> int:
     return max(8, FILTER_BITS // buckets // 8 * 8)
 
 
-def _places(ids: np.ndarray, kind: int, level: int, size: int) -> Iterator[np.ndarray]:
-    x = mix(ids + np.uint64((level * 4 + kind) << 40))
+def _places(pairs: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    x = mix((pairs >> np.uint64(24)) + np.uint64(level << 40))
     low, high = x & np.uint64(0xFFFFFFFF), (x >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
         yield ((low + np.uint64(k) * high) % np.uint64(size)).astype(np.int64)
 
 
+def level_of(counts: np.ndarray) -> np.ndarray:
+    """0 for no occurrence, 1 for one, and one more for each doubling."""
+    return np.where(counts > 0, np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, MAX_LEVEL), 0)
+
+
+def probabilities(count: np.ndarray, level: np.ndarray, total: np.ndarray, whole: float) -> np.ndarray:
+    """Probability of words with these counts, whose pairs have these levels, in contexts of these totals.
+
+    A pair takes the least count of its level, so what can follow a word never adds up to more than 1.
+    """
+    together = np.where(level > 0, 2.0 ** (level - 1), 0)
+    return PAIR_SHARE * together / np.maximum(total, 1) + (1 - PAIR_SHARE) * (count + SMOOTHING) / whole
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of each text followed by the end token, and each text's offset."""
     words = hash_words(texts, lower=True)
@@ -93,12 +129,20 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before it; the first of a text follows an end token."""
+def _contexts(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The context of each token; the first of a text follows an end token."""
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
     before[first[:-1]] = END
-    return windows(np.stack([before, tokens], axis=1).ravel(), 2)[::2]
+    return _context(before)
+
+
+def _context(words: np.ndarray) -> np.ndarray:
+    return words >> np.uint64(64 - CONTEXT_BITS)
+
+
+def _pairs(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return mix(words ^ mix(contexts + np.uint64(1)))
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,40 +153,12 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[new], np.add.reduceat(values[order], new) if len(new) else values[:0]
 
 
-def _blocks(buckets: int):
-    """Each document's distinct words, and the chunk's distinct pairs, dealt out by hash.
-
-    Words carry how often the document uses them, below zero if it is held out; pairs are
-    counted over the training texts only.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            tokens, first = _tokens(batch.column("text"))
-            ids = batch.column("id").to_numpy()
-            held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            order = np.lexsort((text, tokens))
-            words, owner = tokens[order], text[order]
-            new = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))))
-            uses = np.diff(np.append(new, len(words)))
-            words, owner = words[new], owner[new]
-            uses = np.where(held[owner], -uses, uses)
-            pairs, pair_counts = _summed(_pairs(tokens, first)[~held[text]], np.ones(int((~held[text]).sum()), np.int64))
-            # By bucket and then document, so that repeated ids sit together and compress.
-            word_bucket, pair_bucket = (words % np.uint64(buckets)).astype(np.int64), (pairs % np.uint64(buckets)).astype(np.int64)
-            by_word, by_pair = np.lexsort((owner, word_bucket)), np.argsort(pair_bucket, kind="stable")
-            word_cut = np.searchsorted(word_bucket[by_word], np.arange(buckets + 1))
-            pair_cut = np.searchsorted(pair_bucket[by_pair], np.arange(buckets + 1))
-            rows = []
-            for b in range(buckets):
-                w, p = by_word[word_cut[b] : word_cut[b + 1]], by_pair[pair_cut[b] : pair_cut[b + 1]]
-                if len(w) or len(p):
-                    short = pairs[p].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-                    rows.append((b, ids[owner[w]].astype("<i8").tobytes(), words[w].tobytes(), uses[w].astype("<i4").tobytes(), short.tobytes(), pair_counts[p].astype("<u4").tobytes()))
-            yield _batch(_BLOCK, rows)
-
-    return run
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, and 0 for keys that are not there; `keys` are sorted."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
 
 def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -152,100 +168,158 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
-def _slice(buckets: int, grams: list[tuple[np.ndarray, np.ndarray]]) -> tuple[bytes, float]:
-    """One bucket's part of the filter, and the sum of its word counts as a reader finds them.
+def _dealt(bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """A row for each bucket in use, with its entries of every column."""
+    order = np.argsort(bucket, kind="stable")
+    cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(cut)):
+        own = order[cut[b] : cut[b + 1]]
+        yield int(b), *(c[own].tobytes() for c in columns)
 
-    The rarest n-grams stay out if not all fit.
-    """
-    size, room = slice_bits(buckets), CAPACITY // buckets
-    bits, levelled = np.zeros(size, dtype=bool), 0.0
-    for kind, (ids, counts) in enumerate(grams):
-        levels = np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, MAX_LEVEL)
-        least = 1
-        while levels[levels >= least].sum() > room:
-            least += 1
-        keep = levels >= least
-        ids, levels = ids[keep] & _ID_BITS, levels[keep]
-        room -= int(levels.sum())
-        levelled += 0.0 if kind else float(_expected(levels).sum())
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in _places(ids[levels >= level], kind, level, size):
-                bits[place] = True
-    return np.packbits(bits).tobytes(), levelled
+
+def _joined(table: pa.Table, name: str, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(v for v in table.column(name).to_pylist() if v), dtype=dtype)
 
 
-def _count(buckets: int, groups: int):
+def _used_words(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            words, uses = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
+            # By context, so that one bucket knows the whole total of a context.
+            yield _batch(_WORDS, list(_dealt((_context(words) % np.uint64(buckets)).astype(np.int64), buckets, words, uses)))
+
+    return run
+
+
+def _count_words(buckets: int):
     def run(table: pa.Table) -> pa.Table:
-        def joined(name: str, dtype: str) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=dtype)
-
-        bucket = table.column("bucket")[0].as_py()
-        docs, words, uses = joined("docs", "<i8"), joined("words", "<u8"), joined("uses", "<i4").astype(np.int64)
-        known, counts = _summed(words, np.maximum(uses, 0))
-        count = counts[np.searchsorted(known, words)]
-        uses = np.abs(uses)
-        short = joined("pairs", "u1").reshape(-1, 5)
-        pairs = np.zeros((len(short), 8), dtype=np.uint8)
-        pairs[:, :5] = short
-        pairs, pair_counts = _summed(pairs.view("<u8").ravel(), joined("pair_counts", "<u4").astype(np.int64))
-        seen = counts > 0
-        bits, levelled = _slice(buckets, [(known[seen], counts[seen]), (pairs, pair_counts)])
-        rows = [(bucket, bits, int(counts.sum()), int(seen.sum()), levelled, None, None, None)]
-        ids, owner = np.unique(docs, return_inverse=True)
-        sums = np.stack([np.bincount(owner, weights=w, minlength=len(ids)) for w in (uses * np.log10(count + SMOOTHING), uses * (count > 0), uses)], axis=1)
-        group = ids % groups
-        for g in np.unique(group):
-            own = group == g
-            rows.append((bucket, None, 0, 0, 0.0, int(g), ids[own].tobytes(), sums[own].tobytes()))
-        return pa.Table.from_batches([_batch(_COUNTED, rows)])
+        words, uses = _summed(_joined(table, "words", "<u8"), _joined(table, "uses", "<i8"))
+        totals = np.bincount((_context(words) // np.uint64(buckets)).astype(np.int64), weights=uses).astype("<i8")
+        often = uses * FREQUENT_WORDS >= uses.sum() * buckets
+        row = (table.column("bucket")[0].as_py(), int(uses.sum()), len(words), totals.tobytes(), words[often].tobytes(), uses[often].tobytes())
+        return pa.Table.from_batches([_batch(_VOCABULARY, [row])])
 
     return run
 
 
-def _document_sums(table: pa.Table) -> pa.Table:
-    """The sums of each document over all buckets."""
-    ids = np.frombuffer(b"".join(table.column("docs").to_pylist()), dtype="<i8")
-    sums = np.frombuffer(b"".join(table.column("sums").to_pylist()), dtype="<f8").reshape(-1, 3)
-    known, owner = np.unique(ids, return_inverse=True)
-    columns = [np.bincount(owner, weights=sums[:, k], minlength=len(known)) for k in range(3)]
-    return pa.table([pa.array(known), *map(pa.array, columns)], names=["id", "log_counts", "known", "uses"])
+def _fit_vocabulary(texts: DataFrame) -> Vocabulary:
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = distinct = 0
+    totals, words, uses = np.zeros(1 << CONTEXT_BITS, np.int64), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    counted = texts.mapInArrow(_used_words(buckets), _WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), _VOCABULARY)
+    # The totals of 2**20 contexts and at most FREQUENT_WORDS words, whatever the size of the corpus.
+    for r in counted.collect():
+        tokens, distinct = tokens + r.tokens, distinct + r.distinct
+        own = np.frombuffer(r.totals, "<i8")
+        totals[r.bucket :: buckets][: len(own)] = own
+        words.append(np.frombuffer(r.words, "<u8"))
+        uses.append(np.frombuffer(r.uses, "<i8"))
+    order = np.argsort(np.concatenate(words))
+    return Vocabulary(tokens, distinct, totals, np.concatenate(words)[order], np.concatenate(uses)[order])
 
 
-def _expected(levels: np.ndarray) -> np.ndarray:
-    """A count that stands for its level: 0, 1, and the middle of each doubling above."""
-    return np.where(levels < 2, levels, 0.75 * 2.0**levels)
+def _home(words: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, buckets: int) -> np.ndarray:
+    """Where a pair is counted: with its word, or apart from it if the word is frequent."""
+    return (np.where(frequent, pairs, words) % np.uint64(buckets)).astype(np.int64)
 
 
-def probabilities(count: np.ndarray, before: np.ndarray, pair_level: np.ndarray, whole: float) -> np.ndarray:
-    """Probability of words with these counts behind words with the counts `before`.
+def _used_pairs(vocabulary, buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            tokens, first = _tokens(batch.column("text"))
+            pairs, at, uses = np.unique(_pairs(tokens, _contexts(tokens, first)), return_index=True, return_counts=True)
+            frequent = vocabulary.value.counts(tokens[at]) > 0
+            words = np.where(frequent, np.uint64(0), tokens[at])
+            yield _batch(_PAIRS, list(_dealt(_home(words, pairs, frequent, buckets), buckets, words, pairs, uses.astype("<u4"))))
 
-    Pairs take the least count of their level, and first words the greatest, so what can follow
-    a word never adds up to more than 1.
-    """
-    together = np.where(pair_level > 0, 2.0 ** (pair_level - 1), 0)
-    greatest = np.where(before < 2, 1, before / 0.75)
-    return PAIR_SHARE * together / greatest + (1 - PAIR_SHARE) * (count + SMOOTHING) / whole
+    return run
+
+
+def _count_pairs(buckets: int):
+    def run(table: pa.Table) -> pa.Table:
+        words, pairs, uses = _joined(table, "words", "<u8"), _joined(table, "pairs", "<u8"), _joined(table, "uses", "<u4").astype(np.int64)
+        rare = words > 0
+        known, word_uses = _summed(words[rare], uses[rare])
+        frequent_word, _ = _summed(pairs[~rare], uses[~rare])
+        pairs, uses = _summed(pairs, uses)
+        levels = level_of(uses)
+        least = int(np.ceil(np.log2(max(1.0, uses.sum() * buckets / FREQUENT_PAIRS)))) + 1
+        held = (levels >= least) & (_looked_up(frequent_word, np.ones(len(frequent_word), np.int64), pairs) > 0)
+        size = slice_bits(buckets)
+        bits = np.zeros(size, dtype=bool)
+        for level in range(1, int(levels[held].max(initial=0)) + 1):
+            for place in _places(pairs[held & (levels >= level)], level, size):
+                bits[place] = True
+        row = (table.column("bucket")[0].as_py(), np.packbits(bits).tobytes(), least, known.tobytes(), word_uses.tobytes(), pairs.tobytes(), uses.tobytes())
+        return pa.Table.from_batches([_batch(_COUNTED, [row])])
+
+    return run
 
 
-def _score(shared):
+def _document_sums(owner: np.ndarray, n: int, uses: np.ndarray, count: np.ndarray, level: np.ndarray, total: np.ndarray, whole: float) -> np.ndarray:
+    """The sums of `n` documents over their pairs; the last one is left at zero."""
+    base, score = np.log10((count + SMOOTHING) / whole), np.log10(probabilities(count, level, total, whole))
+    return np.stack([np.bincount(owner, weights=uses * w, minlength=n) for w in (np.ones(len(uses)), count > 0, base, score, np.zeros(len(uses)))], axis=1).astype("<f8")
+
+
+def _score(vocabulary, pair_filter, buckets: int):
+    """Sums over the frequent pairs of each document, and its other pairs for the buckets that know them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: CountFilter = shared.value
-        whole = counts.levelled + SMOOTHING * (counts.distinct + 1)
+        words_known: Vocabulary = vocabulary.value
         for batch in chunks(batches):
             tokens, first = _tokens(batch.column("text"))
-            words, place = np.unique(tokens, return_inverse=True)
-            count = _expected(counts.levels(words, 0))[place]
-            before = np.empty_like(count)
-            before[1:] = count[:-1]
-            before[first[:-1]] = _expected(counts.levels(np.array([END]), 0))[0]
-            pairs, place = np.unique(_pairs(tokens, first), return_inverse=True)
-            chance = probabilities(count, before, counts.levels(pairs, 1)[place], whole)
-            scores = np.add.reduceat(np.log10(chance), first[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(np.diff(first)), pa.array(scores)], names=["key", "id", "n_tokens", "score"])
+            ids, text = batch.column("id").to_numpy(), np.repeat(np.arange(batch.num_rows), np.diff(first))
+            contexts = _contexts(tokens, first)
+            pairs, at, place = np.unique(_pairs(tokens, contexts), return_index=True, return_inverse=True)
+            words, contexts = tokens[at], contexts[at].astype(np.int64)
+            # Each document's use of a pair once.
+            used, uses = np.unique(place * batch.num_rows + text, return_counts=True)
+            place, text = used // batch.num_rows, used % batch.num_rows
+            count, level = words_known.counts(words), np.zeros(len(pairs), np.int64)
+            frequent = count > 0
+            level[frequent] = pair_filter.value.levels(pairs[frequent])
+            here = level[place] > 0
+            p = place[here]
+            sums = _document_sums(text[here], batch.num_rows, uses[here], count[p], level[p], words_known.totals[contexts[p]], words_known.whole)
+            sums[:, -1] = 1
+            p = place[~here]
+            home = _home(words, pairs, frequent, buckets)[p]
+            asked = _dealt(home, buckets, ids[text[~here]], words[p], pairs[p], contexts[p].astype("<u4"), uses[~here].astype("<u4"))
+            parts = (ids % buckets).astype(np.int64)
+            done = ((b, i, None, None, None, None, v) for b, i, v in _dealt(parts, buckets, ids, sums))
+            yield _batch(_ASKED, [*((*row, None) for row in asked), *done])
 
     return run
 
 
+def _answer(vocabulary, buckets: int):
+    def run(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        words_known: Vocabulary = vocabulary.value
+        is_done = np.array([v is not None for v in asked.column("sums").to_pylist()], dtype=bool)
+        done, asked = asked.filter(pa.array(is_done)), asked.filter(pa.array(~is_done))
+        ids, owner = np.unique(_joined(asked, "docs", "<i8"), return_inverse=True)
+        words, pairs = _joined(asked, "words", "<u8"), _joined(asked, "pairs", "<u8")
+        count = words_known.counts(words)
+        count = np.where(count > 0, count, _looked_up(_joined(counted, "words", "<u8"), _joined(counted, "word_uses", "<i8"), words))
+        level = level_of(_looked_up(_joined(counted, "pairs", "<u8"), _joined(counted, "pair_uses", "<i8"), pairs))
+        total = words_known.totals[_joined(asked, "contexts", "<u4")]
+        sums = _document_sums(owner, len(ids), _joined(asked, "uses", "<u4"), count, level, total, words_known.whole)
+        ids = np.concatenate([ids, _joined(done, "docs", "<i8")])
+        sums = np.concatenate([sums, _joined(done, "sums", "<f8").reshape(-1, SUMS)])
+        return pa.Table.from_batches([_batch(_SUMS, list(_dealt((ids % buckets).astype(np.int64), buckets, ids, sums)))])
+
+    return run
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The sums of each document over all buckets."""
+    sums = _joined(table, "sums", "<f8").reshape(-1, SUMS)
+    ids, owner = np.unique(_joined(table, "docs", "<i8"), return_inverse=True)
+    columns = [np.bincount(owner, weights=sums[:, k], minlength=len(ids)).astype("<f8") for k in range(SUMS)]
+    return pa.table([pa.array(ids), *map(pa.array, columns)], names=["id", "tokens", "known", "base", "score", "copies"])
+
+
 def score_texts(docs: DataFrame, held_out: Column, *keep: Column | str) -> DataFrame:
     """The `keep` columns with the log10 probability of each row's `text`.
 
@@ -254,34 +328,30 @@ def score_texts(docs: DataFrame, held_out: Column, *keep: Column | str) -> DataF
     `n_tokens` and `n_known` count a text's tokens and those seen in training, `train_tokens`
     all training tokens, and `base_score` is the score of exact smoothed word counts without
     pairs. Repeated rows count as often as they occur and score alike; an empty table gives an
-    empty result.
+    empty result. A very long text is a chunk of its own and needs memory in proportion.
     """
     spark = docs.sparkSession
-    buckets = groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    identity = F.xxhash64(F.col("doc_id").cast("string"), text, F.coalesce(held_out, F.lit(False)))
-    rows = docs.select(F.struct(*keep).alias("key"), identity.alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"))
-    blocks = rows.select("id", "held_out", "text").mapInArrow(_blocks(buckets), _BLOCK)
-    counted = staged(blocks.groupBy("bucket").applyInArrow(_count(buckets, groups), _COUNTED))
+    learned = docs.where(~F.coalesce(held_out, F.lit(False))).select(text.alias("text"))
+    vocabulary = _fit_vocabulary(learned)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), vocabulary.tokens // BUCKET_TOKENS)
+    shared = spark.sparkContext.broadcast(vocabulary)
+    counted = staged(learned.mapInArrow(_used_pairs(shared, buckets), _PAIRS).groupBy("bucket").applyInArrow(_count_pairs(buckets), _COUNTED))
     size = slice_bits(buckets) // 8
-    bits = np.zeros(size * buckets, dtype=np.uint8)
-    tokens = distinct = 0
-    levelled = 0.0
+    pairs = PairFilter(np.zeros(size * buckets, dtype=np.uint8), np.ones(buckets, dtype=np.int64))
     # One slice per bucket, FILTER_BITS in all whatever the size of the corpus.
-    for r in counted.where("bits is not null").select("bucket", "bits", "tokens", "distinct", "levelled").toLocalIterator():
-        bits[r.bucket * size : (r.bucket + 1) * size] = np.frombuffer(r.bits, np.uint8)
-        tokens, distinct, levelled = tokens + r.tokens, distinct + r.distinct, levelled + r.levelled
-    shared = spark.sparkContext.broadcast(CountFilter(bits, buckets, tokens, distinct, levelled))
-    kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.select("key", "id", "text").mapInArrow(_score(shared), f"key {kind}, id long, n_tokens long, score double")
-    sums = counted.where("docs is not null").groupBy("group").applyInArrow(_document_sums, "id long, log_counts double, known double, uses double")
-    copies = F.col("uses") / F.col("n_tokens")
-    whole = float(np.log10(max(tokens + SMOOTHING * (distinct + 1), SMOOTHING)))
-    return scored.join(sums, "id").select(
+    for r in counted.select("bucket", "bits", "least").toLocalIterator():
+        pairs.bits[r.bucket * size : (r.bucket + 1) * size] = np.frombuffer(r.bits, np.uint8)
+        pairs.least[r.bucket] = r.least
+    rows = docs.select(F.struct(*keep).alias("key"), F.xxhash64(F.col("doc_id").cast("string"), text).alias("id"), text.alias("text"))
+    asked = rows.select("id", "text").mapInArrow(_score(shared, spark.sparkContext.broadcast(pairs), buckets), _ASKED)
+    answers = asked.groupBy("bucket").cogroup(counted.drop("bits", "least").groupBy("bucket")).applyInArrow(_answer(shared, buckets), _SUMS)
+    sums = answers.groupBy("part").applyInArrow(_add_up, "id long, tokens double, known double, base double, score double, copies double")
+    return rows.select("key", "id").join(sums, "id").select(
         "key.*",
-        "n_tokens",
-        F.round(F.col("known") / copies).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") / copies - F.col("n_tokens") * F.lit(whole)).alias("base_score"),
-        "score",
+        F.round(F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
+        F.round(F.col("known") / F.col("copies")).cast("long").alias("n_known"),
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") / F.col("copies")).alias("base_score"),
+        (F.col("score") / F.col("copies")).alias("score"),
     )
