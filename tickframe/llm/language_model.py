@@ -33,6 +33,12 @@ MAX_LEVEL = 40
 FREQUENT_WORDS = 1 << 17
 FREQUENT_PAIRS = 1 << 20
 CONTEXT_BITS = 20
+#: A pair is its word's code in the low 40 bits and the context above. The code of a frequent word is
+#: its place in the vocabulary, marked by the highest bit; that of another is a part of its hash, and
+#: the rest of the hash chooses the partition.
+CODE_BITS = 40
+#: Distinct entries that a task gathers before it sends them on.
+GATHERED = 2_000_000
 #: Training tokens that one partition counts, at most, if there are more than the usual partitions take.
 BUCKET_TOKENS = 20_000_000
 SMOOTHING = 0.1
@@ -43,11 +49,12 @@ END = mix(np.array([0x5EED], dtype=np.uint64))[0]
 
 #: Per document: tokens, known tokens, log10 probabilities without and with pairs, and rows that hold it.
 SUMS = 5
-_WORDS = "bucket int, words binary, uses binary"
+_USED = "bucket int, keys binary, uses binary"
 _VOCABULARY = "bucket int, tokens long, distinct long, totals binary, words binary, uses binary"
-_PAIRS = "bucket int, words binary, pairs binary, uses binary"
-_COUNTED = "bucket int, bits binary, least int, words binary, word_uses binary, pairs binary, pair_uses binary"
-_ASKED = "bucket int, docs binary, words binary, pairs binary, contexts binary, uses binary, sums binary"
+_COUNTED = "bucket int, bits binary, least int, words binary, word_uses binary, pairs binary, levels binary"
+_ASKED = "bucket int, docs binary, pairs binary, uses binary, sums binary"
+_CODE = np.uint64((1 << CODE_BITS) - 1)
+_FREQUENT = np.uint64(1 << (CODE_BITS - 1))
 _SUMS = "part int, docs binary, sums binary"
 
 
@@ -64,9 +71,16 @@ class Vocabulary(NamedTuple):
     def whole(self) -> float:
         return max(self.tokens + SMOOTHING * (self.distinct + 1), SMOOTHING)
 
-    def counts(self, words: np.ndarray) -> np.ndarray:
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """The code of each word, which tells a frequent word by its highest bit."""
+        place = _looked_up(self.words, np.arange(1, len(self.words) + 1), words).astype(np.uint64)
+        return np.where(place > 0, _FREQUENT + place - np.uint64(1), words & (_FREQUENT - np.uint64(1)))
+
+    def counts(self, codes: np.ndarray) -> np.ndarray:
         """Counts of frequent words, and 0 for others."""
-        return _looked_up(self.words, self.uses, words)
+        if not len(self.uses):
+            return np.zeros(len(codes), np.int64)
+        return np.where(codes >= _FREQUENT, self.uses[(codes & (_FREQUENT - np.uint64(1))).astype(np.int64) % len(self.uses)], 0)
 
 
 class PairFilter(NamedTuple):
@@ -78,7 +92,7 @@ class PairFilter(NamedTuple):
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The level of each frequent pair, found by probing rising levels; 0 for others."""
         out, left = np.zeros(len(pairs), dtype=np.int64), np.arange(len(pairs))
-        size, bucket = slice_bits(len(self.least)), (pairs % np.uint64(len(self.least))).astype(np.int64)
+        size, bucket = slice_bits(len(self.least)), (mix(pairs) % np.uint64(len(self.least))).astype(np.int64)
         for level in range(1, MAX_LEVEL + 1):
             found = np.ones(len(left), dtype=bool)
             for place in _places(pairs[left], level, size):
@@ -97,7 +111,7 @@ def slice_bits(buckets: int) -> int:
 
 
 def _places(pairs: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    x = mix((pairs >> np.uint64(24)) + np.uint64(level << 40))
+    x = mix(pairs + np.uint64(level << (CODE_BITS + CONTEXT_BITS - 2)))
     low, high = x & np.uint64(0xFFFFFFFF), (x >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
         yield ((low + np.uint64(k) * high) % np.uint64(size)).astype(np.int64)
@@ -141,10 +155,6 @@ def _context(words: np.ndarray) -> np.ndarray:
     return words >> np.uint64(64 - CONTEXT_BITS)
 
 
-def _pairs(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return mix(words ^ mix(contexts + np.uint64(1)))
-
-
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, sorted, and the sum of each one's values."""
     order = np.argsort(keys, kind="stable")
@@ -158,7 +168,7 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.n
     if not len(keys):
         return np.zeros(len(wanted), dtype=np.int64)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
+    return np.where(keys[at] == wanted, values[at], 0).astype(np.int64)
 
 
 def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -181,19 +191,35 @@ def _joined(table: pa.Table, name: str, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(v for v in table.column(name).to_pylist() if v), dtype=dtype)
 
 
+def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and their uses, summed over many chunks at a time."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part[0])
+        if n >= GATHERED:
+            held = [_summed(*map(np.concatenate, zip(*held, strict=True)))]
+            n = len(held[0][0])
+            if n >= GATHERED // 2:
+                yield held[0]
+                held, n = [], 0
+    if held:
+        yield _summed(*map(np.concatenate, zip(*held, strict=True)))
+
+
 def _used_words(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            words, uses = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
+        parts = (np.unique(_tokens(batch.column("text"))[0], return_counts=True) for batch in chunks(batches))
+        for words, uses in _gathered(parts):
             # By context, so that one bucket knows the whole total of a context.
-            yield _batch(_WORDS, list(_dealt((_context(words) % np.uint64(buckets)).astype(np.int64), buckets, words, uses)))
+            yield _batch(_USED, list(_dealt((_context(words) % np.uint64(buckets)).astype(np.int64), buckets, words, uses)))
 
     return run
 
 
 def _count_words(buckets: int):
     def run(table: pa.Table) -> pa.Table:
-        words, uses = _summed(_joined(table, "words", "<u8"), _joined(table, "uses", "<i8"))
+        words, uses = _summed(_joined(table, "keys", "<u8"), _joined(table, "uses", "<i8"))
         totals = np.bincount((_context(words) // np.uint64(buckets)).astype(np.int64), weights=uses).astype("<i8")
         often = uses * FREQUENT_WORDS >= uses.sum() * buckets
         row = (table.column("bucket")[0].as_py(), int(uses.sum()), len(words), totals.tobytes(), words[often].tobytes(), uses[often].tobytes())
@@ -206,7 +232,7 @@ def _fit_vocabulary(texts: DataFrame) -> Vocabulary:
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tokens = distinct = 0
     totals, words, uses = np.zeros(1 << CONTEXT_BITS, np.int64), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    counted = texts.mapInArrow(_used_words(buckets), _WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), _VOCABULARY)
+    counted = texts.mapInArrow(_used_words(buckets), _USED).groupBy("bucket").applyInArrow(_count_words(buckets), _VOCABULARY)
     # The totals of 2**20 contexts and at most FREQUENT_WORDS words, whatever the size of the corpus.
     for r in counted.collect():
         tokens, distinct = tokens + r.tokens, distinct + r.distinct
@@ -218,39 +244,42 @@ def _fit_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary(tokens, distinct, totals, np.concatenate(words)[order], np.concatenate(uses)[order])
 
 
-def _home(words: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, buckets: int) -> np.ndarray:
+def _home(words: np.ndarray, pairs: np.ndarray, buckets: int) -> np.ndarray:
     """Where a pair is counted: with its word, or apart from it if the word is frequent."""
-    return (np.where(frequent, pairs, words) % np.uint64(buckets)).astype(np.int64)
+    apart = (pairs & _FREQUENT) > 0
+    return (np.where(apart, mix(pairs), words >> np.uint64(CODE_BITS - 1)) % np.uint64(buckets)).astype(np.int64)
 
 
 def _used_pairs(vocabulary, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             tokens, first = _tokens(batch.column("text"))
-            pairs, at, uses = np.unique(_pairs(tokens, _contexts(tokens, first)), return_index=True, return_counts=True)
-            frequent = vocabulary.value.counts(tokens[at]) > 0
-            words = np.where(frequent, np.uint64(0), tokens[at])
-            yield _batch(_PAIRS, list(_dealt(_home(words, pairs, frequent, buckets), buckets, words, pairs, uses.astype("<u4"))))
+            pairs = vocabulary.value.codes(tokens) | _contexts(tokens, first) << np.uint64(CODE_BITS)
+            home = _home(tokens, pairs, buckets)
+            order = np.lexsort((pairs, home))
+            home, pairs = home[order], pairs[order]
+            new = np.flatnonzero(np.concatenate(([True], (pairs[1:] != pairs[:-1]) | (home[1:] != home[:-1]))))
+            uses = np.diff(np.append(new, len(pairs))).astype("<u4")
+            yield _batch(_USED, list(_dealt(home[new], buckets, pairs[new], uses)))
 
     return run
 
 
 def _count_pairs(buckets: int):
     def run(table: pa.Table) -> pa.Table:
-        words, pairs, uses = _joined(table, "words", "<u8"), _joined(table, "pairs", "<u8"), _joined(table, "uses", "<u4").astype(np.int64)
-        rare = words > 0
-        known, word_uses = _summed(words[rare], uses[rare])
-        frequent_word, _ = _summed(pairs[~rare], uses[~rare])
-        pairs, uses = _summed(pairs, uses)
+        pairs, uses = _summed(_joined(table, "keys", "<u8"), _joined(table, "uses", "<u4").astype(np.int64))
+        codes = pairs & _CODE
+        apart = codes >= _FREQUENT
+        words, word_uses = _summed(codes[~apart], uses[~apart])
         levels = level_of(uses)
         least = int(np.ceil(np.log2(max(1.0, uses.sum() * buckets / FREQUENT_PAIRS)))) + 1
-        held = (levels >= least) & (_looked_up(frequent_word, np.ones(len(frequent_word), np.int64), pairs) > 0)
+        held = (levels >= least) & apart
         size = slice_bits(buckets)
         bits = np.zeros(size, dtype=bool)
         for level in range(1, int(levels[held].max(initial=0)) + 1):
             for place in _places(pairs[held & (levels >= level)], level, size):
                 bits[place] = True
-        row = (table.column("bucket")[0].as_py(), np.packbits(bits).tobytes(), least, known.tobytes(), word_uses.tobytes(), pairs.tobytes(), uses.tobytes())
+        row = (table.column("bucket")[0].as_py(), np.packbits(bits).tobytes(), least, words.tobytes(), word_uses.tobytes(), pairs.tobytes(), levels.astype("u1").tobytes())
         return pa.Table.from_batches([_batch(_COUNTED, [row])])
 
     return run
@@ -270,24 +299,23 @@ def _score(vocabulary, pair_filter, buckets: int):
         for batch in chunks(batches):
             tokens, first = _tokens(batch.column("text"))
             ids, text = batch.column("id").to_numpy(), np.repeat(np.arange(batch.num_rows), np.diff(first))
-            contexts = _contexts(tokens, first)
-            pairs, at, place = np.unique(_pairs(tokens, contexts), return_index=True, return_inverse=True)
-            words, contexts = tokens[at], contexts[at].astype(np.int64)
-            # Each document's use of a pair once.
-            used, uses = np.unique(place * batch.num_rows + text, return_counts=True)
-            place, text = used // batch.num_rows, used % batch.num_rows
-            count, level = words_known.counts(words), np.zeros(len(pairs), np.int64)
-            frequent = count > 0
-            level[frequent] = pair_filter.value.levels(pairs[frequent])
-            here = level[place] > 0
-            p = place[here]
-            sums = _document_sums(text[here], batch.num_rows, uses[here], count[p], level[p], words_known.totals[contexts[p]], words_known.whole)
+            used = words_known.codes(tokens) | _contexts(tokens, first) << np.uint64(CODE_BITS)
+            # Rare words may share a code if their partitions differ, so words tell pairs apart too.
+            order = np.lexsort((used, tokens, text))
+            used, tokens, text = used[order], tokens[order], text[order]
+            new = np.flatnonzero(np.concatenate(([True], (used[1:] != used[:-1]) | (tokens[1:] != tokens[:-1]) | (text[1:] != text[:-1]))))
+            uses, used, tokens, text = np.diff(np.append(new, len(used))), used[new], tokens[new], text[new]
+            level = np.zeros(len(used), np.int64)
+            apart = (used & _FREQUENT) > 0
+            level[apart] = pair_filter.value.levels(used[apart])
+            here = level > 0
+            total = words_known.totals[(used[here] >> np.uint64(CODE_BITS)).astype(np.int64)]
+            sums = _document_sums(text[here], batch.num_rows, uses[here], words_known.counts(used[here] & _CODE), level[here], total, words_known.whole)
             sums[:, -1] = 1
-            p = place[~here]
-            home = _home(words, pairs, frequent, buckets)[p]
-            asked = _dealt(home, buckets, ids[text[~here]], words[p], pairs[p], contexts[p].astype("<u4"), uses[~here].astype("<u4"))
+            home = _home(tokens[~here], used[~here], buckets)
+            asked = _dealt(home, buckets, ids[text[~here]], used[~here], uses[~here].astype("<u4"))
             parts = (ids % buckets).astype(np.int64)
-            done = ((b, i, None, None, None, None, v) for b, i, v in _dealt(parts, buckets, ids, sums))
+            done = ((b, i, None, None, v) for b, i, v in _dealt(parts, buckets, ids, sums))
             yield _batch(_ASKED, [*((*row, None) for row in asked), *done])
 
     return run
@@ -299,11 +327,12 @@ def _answer(vocabulary, buckets: int):
         is_done = np.array([v is not None for v in asked.column("sums").to_pylist()], dtype=bool)
         done, asked = asked.filter(pa.array(is_done)), asked.filter(pa.array(~is_done))
         ids, owner = np.unique(_joined(asked, "docs", "<i8"), return_inverse=True)
-        words, pairs = _joined(asked, "words", "<u8"), _joined(asked, "pairs", "<u8")
-        count = words_known.counts(words)
-        count = np.where(count > 0, count, _looked_up(_joined(counted, "words", "<u8"), _joined(counted, "word_uses", "<i8"), words))
-        level = level_of(_looked_up(_joined(counted, "pairs", "<u8"), _joined(counted, "pair_uses", "<i8"), pairs))
-        total = words_known.totals[_joined(asked, "contexts", "<u4")]
+        pairs = _joined(asked, "pairs", "<u8")
+        codes = pairs & _CODE
+        rare = _looked_up(_joined(counted, "words", "<u8"), _joined(counted, "word_uses", "<i8"), codes)
+        count = np.where(codes >= _FREQUENT, words_known.counts(codes), rare)
+        level = _looked_up(_joined(counted, "pairs", "<u8"), _joined(counted, "levels", "u1"), pairs)
+        total = words_known.totals[(pairs >> np.uint64(CODE_BITS)).astype(np.int64)]
         sums = _document_sums(owner, len(ids), _joined(asked, "uses", "<u4"), count, level, total, words_known.whole)
         ids = np.concatenate([ids, _joined(done, "docs", "<i8")])
         sums = np.concatenate([sums, _joined(done, "sums", "<f8").reshape(-1, SUMS)])
@@ -336,7 +365,7 @@ def score_texts(docs: DataFrame, held_out: Column, *keep: Column | str) -> DataF
     vocabulary = _fit_vocabulary(learned)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), vocabulary.tokens // BUCKET_TOKENS)
     shared = spark.sparkContext.broadcast(vocabulary)
-    counted = staged(learned.mapInArrow(_used_pairs(shared, buckets), _PAIRS).groupBy("bucket").applyInArrow(_count_pairs(buckets), _COUNTED))
+    counted = staged(learned.mapInArrow(_used_pairs(shared, buckets), _USED).groupBy("bucket").applyInArrow(_count_pairs(buckets), _COUNTED))
     size = slice_bits(buckets) // 8
     pairs = PairFilter(np.zeros(size * buckets, dtype=np.uint8), np.ones(buckets, dtype=np.int64))
     # One slice per bucket, FILTER_BITS in all whatever the size of the corpus.
