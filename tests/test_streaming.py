@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.compare import canon, close
 from tickframe.operators import messages
 from tickframe.operators.bars import last_price_bars
 from tickframe.operators.records import replay_changes
-from tickframe.plans import message_jobs
-from tickframe.sources.message_log import read_log
+from tickframe.plans import message_jobs, stream_jobs
+from tickframe.sources.message_log import LOG_SCHEMA, read_log
 from tickframe.streaming import bars as bar_stream
 from tickframe.streaming import ingest, records, ticks
 from tickframe.streaming.common import run_to_end
@@ -210,3 +212,31 @@ def test_broker_options_and_message_order(spark):
     for key in ("k0", "k1", "k2"):
         values = [int(r.value) for r in sent if r.key == key]
         assert values == sorted(values) and len({r.task for r in sent if r.key == key}) == 1
+
+
+def _log_of_two_files(spark, folder):
+    """A message log stored as a folder of two files; returns the tick topic's messages."""
+    # Made up for this test: ticks of two instruments, a spoilt payload and a message of another topic.
+    def tick(series, price, time):
+        return f'{{"id":"{series}","sectype":"E","last":"{price}","trading_time":"{time}","trading_date":"03-03-2031"}}'
+
+    payloads = [tick("A", 1, "09:00:00.000"), tick("A", 2, "09:04:00.000"), tick("B", 3, "09:01:00.000"), "{", tick("A", 4, "12:00:00.000")]
+    rows = [(b"k", p.encode(), TOPIC, 0, i, dt.datetime(2031, 3, 3, 9, i), 1) for i, p in enumerate(payloads)]
+    log = spark.createDataFrame([*rows, (b"k", b"x", "other", 0, 0, dt.datetime(2031, 3, 3, 9), 1)], LOG_SCHEMA)
+    for part in (F.col("offset") < 3, F.col("offset") >= 3):
+        log.where(part).coalesce(1).write.mode("append").parquet(message_log_path(folder))
+    return log.where(F.col("topic") == TOPIC)
+
+
+def test_a_log_of_several_files_is_captured_whole(spark, scratch):
+    log = _log_of_two_files(spark, scratch)
+    assert _rows(stream_jobs.scan_message_stream(spark, scratch)) == _rows(log)
+    assert _rows(read_log(spark, message_log_path(scratch), TOPIC)) == _rows(log)
+
+
+def test_a_change_log_of_several_files_is_applied(spark, data_root, scratch):
+    for name in ("books", "book_changes"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    # Keys generated for records without one differ from run to run.
+    got, want = (stream_jobs.stream_apply_record_changes(spark, folder).drop("_id") for folder in (scratch, f"{data_root}/sf0.001"))
+    assert _rows(got) == _rows(want)

@@ -9,8 +9,6 @@ source and sink, which need the Kafka connector on the classpath.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from tickframe.sources.snapshots import read_if_written
+from tickframe.sources.tables import file_source
 
 LOG_SCHEMA = StructType(
     [
@@ -38,17 +37,6 @@ LOG_SCHEMA = StructType(
 )
 
 
-def _file_source(location: str) -> tuple[str, str | None]:
-    """A folder to list and an optional file-name filter for a log location.
-
-    A location naming a single ``.parquet`` file is read through its folder with a
-    name filter, since Spark's streaming file source lists folders.
-    """
-    if location.endswith(".parquet"):
-        return posixpath.dirname(location), posixpath.basename(location)
-    return location, None
-
-
 def read_log(
     spark: SparkSession,
     location: str,
@@ -64,7 +52,7 @@ def read_log(
         reader = spark.read.format("kafka").options(**(options or {})).option("kafka.bootstrap.servers", location)
         reader = reader.option("subscribe" if topic else "subscribePattern", topic or ".*")
         return reader.option("startingOffsets", "earliest").load()
-    folder, name = _file_source(location)
+    folder, name = file_source(spark, location)
     reader = spark.read.schema(LOG_SCHEMA)
     if name:
         reader = reader.option("pathGlobFilter", name)
@@ -113,7 +101,7 @@ def scan_message_stream(
     if fmt == "kafka":
         chosen = kafka_stream_options(location, topic, starting, max_per_trigger, min_partitions, options)
         return spark.readStream.format("kafka").options(**chosen).load()
-    folder, name = _file_source(location)
+    folder, name = file_source(spark, location)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if name:
         reader = reader.option("pathGlobFilter", name)
