@@ -240,3 +240,8 @@ def test_a_change_log_of_several_files_is_applied(spark, data_root, scratch):
     # Keys generated for records without one differ from run to run.
     got, want = (stream_jobs.stream_apply_record_changes(spark, folder).drop("_id") for folder in (scratch, f"{data_root}/sf0.001"))
     assert _rows(got) == _rows(want)
+
+
+def test_a_log_of_several_files_is_ingested_whole(spark, scratch):
+    log = _log_of_two_files(spark, scratch)
+    assert _rows(stream_jobs.stream_ingest(spark, scratch)) == _rows(messages.decode_messages(log))
