@@ -245,3 +245,9 @@ def test_a_change_log_of_several_files_is_applied(spark, data_root, scratch):
 def test_a_log_of_several_files_is_ingested_whole(spark, scratch):
     log = _log_of_two_files(spark, scratch)
     assert _rows(stream_jobs.stream_ingest(spark, scratch)) == _rows(messages.decode_messages(log))
+
+
+def test_bars_come_from_every_file_of_a_log(spark, scratch):
+    _log_of_two_files(spark, scratch)
+    got = stream_jobs.stream_last_price_bars(spark, scratch).select("id", "last", F.col("timestamp").cast("string")).collect()
+    assert sorted(map(tuple, got)) == [("A", 2.0, "2031-03-03 09:04:00"), ("A", 4.0, "2031-03-03 12:00:00"), ("B", 3.0, "2031-03-03 09:01:00")]
