@@ -251,3 +251,9 @@ def test_bars_come_from_every_file_of_a_log(spark, scratch):
     _log_of_two_files(spark, scratch)
     got = stream_jobs.stream_last_price_bars(spark, scratch).select("id", "last", F.col("timestamp").cast("string")).collect()
     assert sorted(map(tuple, got)) == [("A", 2.0, "2031-03-03 09:04:00"), ("A", 4.0, "2031-03-03 12:00:00"), ("B", 3.0, "2031-03-03 09:01:00")]
+
+
+def test_ticks_of_every_file_of_a_log_are_parsed(spark, scratch):
+    _log_of_two_files(spark, scratch)
+    got = stream_jobs.stream_parse_ticks(spark, scratch).select("offset", "id", "last").collect()
+    assert sorted(map(tuple, got)) == [(0, "A", 1.0), (1, "A", 2.0), (2, "B", 3.0), (4, "A", 4.0)]
