@@ -48,3 +48,17 @@ def test_runs_of_odd_texts(spark):
     assert [(r.doc_id, r.word) for r in found if r.doc_id < 5] == [(1, "Étude"), (1, "of"), (1, "Étude"), (1, "x"), (1, "y")]
     assert [len(r.word) for r in found if r.doc_id == 5] == [200_000]
     assert spelling_variants(spark.createDataFrame([], "word string")).collect() == []
+
+
+def test_no_table_is_collected_for_a_join(spark):
+    limit = "spark.sql.maxBroadcastTableSize"
+    # Made up for this test: every tenth word is frequent, and its neighbours are not.
+    words = [f"wörd{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    uses = [w for i, w in enumerate(words) for _ in range(3 if i % 10 else 9)]
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        got = spelling_variants(spark.createDataFrame([(w,) for w in uses], "word string")).collect()
+    finally:
+        spark.conf.set(limit, usual)
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, _expected(uses)))

@@ -10,10 +10,15 @@ States are rows of (word, node, letters still to read). The first step spends th
 leaves out a letter or takes a sibling edge. Every further level joins the states with the
 edges that carry their next letter, and what reaches the end of a word is a neighbour. All
 steps are joins of distributed tables; the frontier shrinks from level to level.
+
+Every table here grows with the vocabulary and is small only while compressed in its files, by
+which Spark would choose to broadcast it through the driver. So all joins are merge joins.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +46,11 @@ def letter_runs(docs: DataFrame, *keep: Column | str) -> DataFrame:
     return docs.select(*keep, F.explode(F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0))).alias("word"))
 
 
+def _joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that never collects one of its tables on the driver."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _at(path: Column, i: Column | int, n: Column | int = 1) -> Column:
     """`n` letters of `path` from place `i`, counted from 0."""
     i, n = (x if isinstance(x, Column) else F.lit(x) for x in (i, n))
@@ -82,7 +92,7 @@ def _one_edit(readings: DataFrame, edges: DataFrame) -> DataFrame:
     letter, rest = _at(F.col("path"), F.col("i")), F.substr("path", (F.col("i") + 2).cast("int"))
     places = places.select("word", "n", _node(F.col("i")).alias("node"), letter.alias("own"), rest.alias("rest"))
     left_out = places.where(~F.startswith("rest", "own") | (F.col("rest") == "")).select("word", "n", "node", "rest")
-    replaced = places.join(edges, "node").where("letter > own").select("word", "n", F.col("child").alias("node"), "rest")
+    replaced = _joined(places, edges, "node").where("letter > own").select("word", "n", F.col("child").alias("node"), "rest")
     return left_out.unionByName(replaced)
 
 
@@ -95,7 +105,7 @@ def _long_pairs(words: DataFrame) -> DataFrame:
         "word", "n", F.explode(F.array(F.xxhash64("half", F.substr("word", F.lit(1), F.col("half").cast("int"))), F.xxhash64(-F.col("half"), F.expr("right(word, half)")))).alias("key")
     )
     other = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return keyed.join(other, "key").where("word < near").select("word", "n", "near", "near_n").distinct()
+    return _joined(keyed, other, "key").where("word < near").select("word", "n", "near", "near_n").distinct()
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -111,13 +121,14 @@ def near_words(words: DataFrame) -> DataFrame:
         while not frontier.isEmpty():
             ended.append(frontier.where("rest = ''").select("word", "n", "node"))
             moving = frontier.where("rest != ''").withColumn("letter", _at(F.col("rest"), 0))
-            frontier = staged(moving.join(levels, ["node", "letter"]).select("word", "n", F.col("child").alias("node"), F.substr("rest", F.lit(2)).alias("rest")))
+            frontier = staged(_joined(moving, levels, ["node", "letter"]).select("word", "n", F.col("child").alias("node"), F.substr("rest", F.lit(2)).alias("rest")))
     finally:
         levels.unpersist()
     leaves = readings.select(F.xxhash64("way", "path").alias("node"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = _long_pairs(words)
-    for states in ended:
-        pairs = pairs.unionByName(states.join(leaves, "node").select("word", "n", "near", "near_n"))
+    if ended:
+        found = _joined(reduce(DataFrame.unionByName, ended), leaves, "node")
+        pairs = pairs.unionByName(found.select("word", "n", "near", "near_n"))
     # Nodes are hashes: a pair counts only if the words themselves are one edit apart.
     pairs = staged(pairs.where(F.levenshtein("word", "near", 1) == 1).distinct())
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
@@ -128,7 +139,7 @@ def _roots(links: DataFrame) -> DataFrame:
     roots = staged(links.select("word", F.col("form").alias("root")))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = staged(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        further = staged(_joined(roots, onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         roots = further.drop("moved")
         if further.where("moved").isEmpty():
             return roots
@@ -149,10 +160,10 @@ def spelling_variants(runs: DataFrame, min_letters: int = MIN_LETTERS, min_count
     best = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best"))
     dominant = -F.col("best.order") >= DOMINANCE * F.col("n")
     formed = staged(
-        words.join(best, "word", "left").select(
+        _joined(words, best, "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(dominant, F.col("best.near")).alias("form"), F.when(dominant, -F.col("best.order")).alias("form_n"),
         )
     )
     roots = _roots(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return _joined(formed, roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
